@@ -1,0 +1,19 @@
+"""Join helpers with a checked broadcast.
+
+A side is broadcast only after counting it against a row limit; beyond the
+limit the join is left to Spark's shuffle join, where adaptive execution can
+still switch to a broadcast at run time and split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
