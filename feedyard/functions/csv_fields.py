@@ -63,7 +63,7 @@ def is_tinyint_text(text: Column) -> Column:
     """An optionally signed run of digits whose value lies in -128..127."""
     digits = F.regexp_replace(text, r"^[+-]", "")
     significant = F.regexp_replace(digits, r"^0+(?=[0-9])", "")
-    value = F.try_cast(text, "int")
+    value = text.try_cast("int")
     return (
         text.rlike(_SIGNED_DIGITS)
         & (F.length(significant) <= 3)
@@ -73,4 +73,4 @@ def is_tinyint_text(text: Column) -> Column:
 
 def as_tinyint(text: Column) -> Column:
     """Score text as tinyint when it is a valid small integer, else NULL."""
-    return F.when(is_tinyint_text(text), F.try_cast(text, "int").cast("tinyint"))
+    return F.when(is_tinyint_text(text), text.try_cast("int").cast("tinyint"))

@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # NULL is written as \N so that an empty string reads back as an empty string.
-CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "emptyValue": "", "escape": '"', "encoding": "UTF-8"}
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": "\\N",
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def publish_parquet(df: DataFrame, path: str) -> None:
@@ -82,6 +89,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV landed by ``write_csv`` under a declared schema; the header must match it."""
     return (
         spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", "true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .schema(schema)
