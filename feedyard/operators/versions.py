@@ -25,3 +25,13 @@ def latest(df: DataFrame, key: list[str] | str, order: list[str] | str) -> DataF
     ordering = F.struct(*orders) if len(orders) > 1 else F.col(orders[0])
     picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), ordering).alias("_row"))
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
+
+
+def earliest(df: DataFrame, key: list[str] | str, order: list[str] | str) -> DataFrame:
+    """One row per ``key``: the row with the smallest ``order`` (compared left to right)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    orders = [order] if isinstance(order, str) else list(order)
+    rest = [c for c in df.columns if c not in keys]
+    ordering = F.struct(*orders) if len(orders) > 1 else F.col(orders[0])
+    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), ordering).alias("_row"))
+    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
