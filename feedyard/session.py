@@ -21,6 +21,8 @@ def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a temporary one only in local mode."""
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
