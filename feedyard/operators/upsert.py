@@ -24,14 +24,14 @@ BUCKET = "bucket"
 
 
 class BucketedTable:
-    def __init__(self, path: str, key: str, order: str, buckets: int = 64):
+    def __init__(self, path: str, key: str | list[str], order: str, buckets: int = 64):
         self.path = path
-        self.key = key
+        self.keys = [key] if isinstance(key, str) else list(key)
         self.order = order
         self.buckets = buckets
 
-    def bucket_of(self, key_col) -> F.Column:
-        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def exists(self, spark: SparkSession) -> bool:
         return sinks.path_exists(spark, self.path)
@@ -40,20 +40,30 @@ class BucketedTable:
         """Upsert ``updates``; returns the buckets that were rewritten."""
         spark = updates.sparkSession
         session.shared_root(spark)
-        newest = latest(updates, self.key, self.order).withColumn(BUCKET, self.bucket_of(F.col(self.key)))
+        newest = latest(updates, self.keys, self.order).withColumn(BUCKET, self.bucket_of())
         newest = newest.checkpoint(eager=True)
         touched = sorted(r[0] for r in newest.select(BUCKET).distinct().collect())
         if not touched:
             return []
         if self.exists(spark):
             current = spark.read.parquet(self.path).where(F.col(BUCKET).isin(*touched))
-            merged = latest(current.unionByName(newest), self.key, self.order)
+            merged = latest(current.unionByName(newest), self.keys, self.order)
         else:
             merged = newest
         merged = merged.checkpoint(eager=True)
         sinks.overwrite_partitions(merged, self.path, BUCKET)
         return touched
 
+    def rows_for(self, spark: SparkSession, keys: DataFrame, buckets: list[int]) -> DataFrame | None:
+        """Current rows of the given keys, reading only ``buckets``; None before the first merge."""
+        if not self.exists(spark) or not buckets:
+            return None
+        current = spark.read.parquet(self.path).where(F.col(BUCKET).isin(*buckets))
+        return current.join(keys.select(*self.keys).distinct(), self.keys, "left_semi").drop(BUCKET)
+
+    def buckets_of(self, keys: DataFrame) -> list[int]:
+        return sorted(r[0] for r in keys.select(self.bucket_of().alias("b")).distinct().collect())
+
     def read(self, spark: SparkSession, columns: list[str] | None = None) -> DataFrame:
         df = spark.read.parquet(self.path).drop(BUCKET)
         return df.select(*columns) if columns else df

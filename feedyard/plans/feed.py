@@ -17,6 +17,7 @@ from feedyard import session
 from feedyard.functions import json_values as jv
 from feedyard.functions import periods
 from feedyard.operators import contract as ct
+from feedyard.operators import incremental
 from feedyard.operators import messages as msg
 from feedyard.operators import products as prod
 from feedyard.operators import shop_api
@@ -315,3 +316,21 @@ def publish_products_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_by_date(recs, path)
     cols = ["date"] + [p for p in ct.PRODUCTS.properties if p != "date"]
     return spark.read.parquet(path).select(*cols)
+
+
+# --- daily runs -------------------------------------------------------------------------------
+
+
+def typed_product_lines(lines: DataFrame) -> DataFrame:
+    """One typed row per product RECORD line, with its file and line number."""
+    return msg.records(lines, "products").select("file_name", "line_no", *prod.typed())
+
+
+def daily_product_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the products table in daily-style incremental runs: two halves, then a no-op run."""
+    lines = _feed(spark, data_dir)
+    target = posixpath.join(session.run_dir(spark, "daily_product_ingest"), "products")
+    ledger = target + "_ledger"
+    for cutoff in (incremental.landing_midpoint(lines), None, None):
+        incremental.run_once(spark, lines, typed_product_lines, target, ledger, cutoff)
+    return incremental.read_target(spark, target)
