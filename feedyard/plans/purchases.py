@@ -176,3 +176,76 @@ def campaign_airtime_by_country(spark: SparkSession, data_dir: str) -> DataFrame
         exact_sum("airtime_in_minutes").alias("airtime_in_minutes"),
         F.count_if(F.col("end_date").isNull()).alias("open_campaigns"),
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+_CURRENT_SQL = """
+current AS (
+  SELECT * FROM purchases
+  QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY recorded_at DESC) = 1
+)"""
+
+SALARY_STATS_SQL = """
+SELECT country,
+       CAST(avg(salary) AS DOUBLE) AS average_salary,
+       CASE WHEN count(salary) = 1 THEN CAST('NaN' AS DOUBLE) ELSE stddev_samp(salary) END AS stddev_salary,
+       max(salary) AS highest_salary
+FROM purchases GROUP BY country
+"""
+
+PURCHASE_LATENESS_SQL = """
+SELECT CAST(floor((epoch_us(recorded_at) - epoch_us(purchased_at)) / 3600000000.0) AS BIGINT) AS lag_hours,
+       count(*) AS rows, count(DISTINCT purchase_id) AS purchases
+FROM purchases WHERE purchased_at IS NOT NULL GROUP BY 1
+"""
+
+PURCHASES_DEDUP_SQL = "SELECT DISTINCT * FROM purchases"
+
+CURRENT_PURCHASES_SQL = "WITH" + _CURRENT_SQL + " SELECT * FROM current"
+
+DAILY_PURCHASE_REPORT_SQL = "WITH" + _CURRENT_SQL + """
+SELECT CAST(timezone('UTC', purchased_at) AS DATE) AS day, currency,
+       count(*) AS purchases, CAST(sum(quantity) AS BIGINT) AS packs, sum(quantity * price) AS revenue
+FROM current WHERE purchased_at >= TIMESTAMPTZ '2023-07-01 00:00:00+00'
+GROUP BY 1, 2
+"""
+
+ODD_DAY_PURCHASE_REPORT_SQL = "WITH" + _CURRENT_SQL + """,
+shifted AS (
+  SELECT *, CAST(timezone('UTC', purchased_at) - INTERVAL 5 HOUR AS DATE) AS d
+  FROM current WHERE purchased_at IS NOT NULL
+)
+SELECT CAST(d - CAST((day(d) - 1) % 2 AS INTEGER) AS TIMESTAMP) + INTERVAL 5 HOUR AS period_start, currency,
+       count(*) AS purchases, CAST(sum(quantity) AS BIGINT) AS packs, sum(quantity * price) AS revenue
+FROM shifted GROUP BY 1, 2
+"""
+
+WEEKLY_EMEA_SALES_SQL = "WITH" + _CURRENT_SQL + """
+SELECT time_bucket(INTERVAL 7 DAY, timezone('UTC', c.purchased_at), TIMESTAMP '2023-01-02 07:00:00') AS week_start,
+       m.country AS country, c.currency,
+       count(*) AS purchases, CAST(sum(c.quantity) AS BIGINT) AS packs, sum(c.quantity * c.price) AS revenue
+FROM current c
+JOIN markets m
+  ON lower(trim(c.country)) = lower(trim(m.country)) OR lower(trim(c.country)) = lower(trim(m.countrycode))
+WHERE c.purchased_at IS NOT NULL AND m.region = 'EMEA'
+GROUP BY 1, 2, 3
+"""
+
+APPROX_DISTINCT_PURCHASES_EXACT_SQL = """
+SELECT CAST(timezone('UTC', purchased_at) AS DATE) AS day, count(DISTINCT purchase_id) AS purchases
+FROM purchases WHERE purchased_at IS NOT NULL GROUP BY 1
+"""
+
+REWRITE_PURCHASE_DAY_SQL = "WITH" + _CURRENT_SQL + """
+SELECT CAST(timezone('UTC', purchased_at) AS DATE) AS purchase_day, *
+FROM current WHERE purchased_at IS NOT NULL
+"""
+
+CAMPAIGN_FRAME_SQL = "SELECT country, utm_campaign, airtime_in_minutes, start_date, end_date FROM campaigns"
+
+CAMPAIGN_AIRTIME_SQL = """
+SELECT country, count(*) AS campaigns, CAST(sum(airtime_in_minutes) AS BIGINT) AS airtime_in_minutes,
+       count(*) FILTER (WHERE end_date IS NULL) AS open_campaigns
+FROM (SELECT DISTINCT * FROM campaigns) GROUP BY country
+"""

@@ -156,3 +156,26 @@ def ingest_clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_clean_report_job(
         spark, _listings(spark, data_dir), _responses(spark, data_dir), session.run_dir(spark, "ingest_clean_report")
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+_OK_REPLY = (
+    "(status_code = 200 AND CASE WHEN json_valid(body) THEN json_type(body, '$.items') = 'ARRAY' ELSE false END)"
+)
+
+SHOP_RESPONSE_STATUS_SUMMARY_SQL = f"""
+SELECT shop_name, count(*) AS calls,
+       count(*) FILTER (WHERE coalesce({_OK_REPLY}, false)) AS ok,
+       count(*) FILTER (WHERE status_code = 200 AND NOT coalesce({_OK_REPLY}, false)) AS broken,
+       count(*) FILTER (WHERE status_code IS NOT NULL AND status_code <> 200) AS errors,
+       count(*) FILTER (WHERE status_code IS NULL) AS timeouts,
+       max(requested_at) FILTER (WHERE coalesce({_OK_REPLY}, false)) AS last_ok
+FROM shop_responses GROUP BY shop_name
+"""
+
+LATEST_SHOP_RESPONSES_SQL = f"""
+SELECT shop_name, response_id, requested_at, CAST(CASE WHEN json_valid(body) THEN json_array_length(body, '$.items') END AS INTEGER) AS items
+FROM shop_responses WHERE coalesce({_OK_REPLY}, false)
+QUALIFY row_number() OVER (PARTITION BY shop_name ORDER BY requested_at DESC, response_id DESC) = 1
+"""
