@@ -34,9 +34,12 @@ def bag_difference(
     cols = left.columns
     lc = left.groupBy(*cols).agg(F.count(F.lit(1)).alias("_l"))
     rc = right.groupBy(*cols).agg(F.count(F.lit(1)).alias("_r"))
-    on = reduce(lambda a, b: a & b, [lc[c].eqNullSafe(rc[c]) for c in cols])
+    # Rename both sides so a table compared with itself is not an ambiguous self-join.
+    lc = lc.select(*[F.col(c).alias(f"_l{i}") for i, c in enumerate(cols)], "_l")
+    rc = rc.select(*[F.col(c).alias(f"_r{i}") for i, c in enumerate(cols)], "_r")
+    on = reduce(lambda a, b: a & b, [F.col(f"_l{i}").eqNullSafe(F.col(f"_r{i}")) for i in range(len(cols))])
     joined = lc.join(rc, on, "full_outer")
-    values = [F.coalesce(lc[c], rc[c]).alias(c) for c in cols]
+    values = [F.coalesce(F.col(f"_l{i}"), F.col(f"_r{i}")).alias(c) for i, c in enumerate(cols)]
     diff = F.coalesce(F.col("_l"), F.lit(0)) - F.coalesce(F.col("_r"), F.lit(0))
     out = joined.select(*values, diff.alias("_d")).where(F.col("_d") != 0)
     return out.select(
