@@ -73,9 +73,19 @@ def extra_keys(contract: ct.Contract):
     return F.array_sort(F.array_except(keys, declared))
 
 
+def may_hold(text: str):
+    """Cheap, exact pre-filter: a line whose JSON holds the string ``text`` has it literally or uses a \\u escape."""
+    return F.col("line").contains(text) | F.col("line").contains("\\u")
+
+
 def schema_messages(lines: DataFrame) -> DataFrame:
-    """SCHEMA messages with a string stream: file_name, stream and a canonical contract text."""
-    parsed = parse_lines(lines).where((F.col("msg_type") == F.lit("SCHEMA")) & F.col("stream").isNotNull())
+    """SCHEMA messages with a string stream: file_name, stream and a canonical contract text.
+
+    Only lines that can hold the word SCHEMA are parsed, so checking the
+    contracts of a feed costs a scan and a substring search, not a full parse.
+    """
+    candidates = lines.select("file_name", "line").where(may_hold("SCHEMA"))
+    parsed = parse_lines(candidates).where((F.col("msg_type") == F.lit("SCHEMA")) & F.col("stream").isNotNull())
     m = F.col(MSG)
     contract = F.to_json(F.struct(
         jv.canonical_json(jv.field(m, "schema")).alias("schema"),

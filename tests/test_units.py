@@ -79,6 +79,11 @@ def test_contract_conflicts(spark):
     assert [tuple(r) for r in msg.contract_conflicts(diff).collect()] == [("s", 2, 2)]
     with pytest.raises(msg.ConflictingContracts):
         msg.require_single_contract(diff, "s")
+    # The same conflict with the type spelled through a JSON escape.
+    escaped = c.replace('"SCHEMA"', '"\\u0053CHEMA"')
+    assert "SCHEMA" not in escaped
+    diff2 = spark.createDataFrame([("f1", a), ("f2", escaped)], "file_name string, line string")
+    assert [tuple(r) for r in msg.contract_conflicts(diff2).collect()] == [("s", 2, 2)]
 
 
 def test_csv_fields_and_scores(spark):
