@@ -45,3 +45,16 @@ def contract_record_json(record: Column) -> Column:
 def record_json(record: Column) -> Column:
     """The whole record object as canonical JSON (keys sorted)."""
     return jv.canonical_json(record)
+
+
+def classify(lines: DataFrame) -> DataFrame:
+    """Each line's outcome (valid, invalid, unparsable or NULL for other messages) with typed values and raw text."""
+    parsed = msg.parse_lines(lines)
+    product = msg.is_record_of("products")
+    valid = product & ct.is_valid(ct.PRODUCTS, F.col(msg.REC))
+    outcome = (
+        F.when(~F.col("is_object"), F.lit("unparsable"))
+        .when(valid, F.lit("valid"))
+        .when(product, F.lit("invalid"))
+    )
+    return parsed.select("file_name", "line_no", outcome.alias("outcome"), *typed(), "line")

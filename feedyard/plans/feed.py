@@ -76,30 +76,24 @@ def quarantine(lines: DataFrame) -> DataFrame:
 def split_feed(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Write valid product records to ``products`` and the quarantine to ``quarantine``.
 
-    Logs the counts of valid, invalid and unparsable lines of the run and
-    returns the written quarantine.
+    Lines are parsed once; only the narrow classified rows are cached for the
+    two writes and the run's counts of valid, invalid and unparsable lines,
+    which are logged.  Returns the written quarantine.
     """
-    parsed = msg.parse_lines(lines).cache()
+    classified = prod.classify(lines).where(F.col("outcome").isNotNull()).cache()
     try:
-        product = msg.is_record_of("products")
-        valid = product & ct.is_valid(ct.PRODUCTS, F.col(msg.REC))
-        counts = parsed.agg(
-            F.count_if(valid).alias("valid"),
-            F.count_if(product & ~valid).alias("invalid"),
-            F.count_if(~F.col("is_object")).alias("unparsable"),
-        ).first()
-        log.info("feed split: %s", counts.asDict())
+        counts = {r["outcome"]: r["n"] for r in classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+        log.info("feed split: %s", counts)
         products_path = posixpath.join(out_dir, "products")
         quarantine_path = posixpath.join(out_dir, "quarantine")
-        parsed.where(valid).select("file_name", "line_no", *prod.typed()).write.parquet(products_path)
-        reason = F.when(~F.col("is_object"), F.lit("unparsable")).when(product & ~valid, F.lit("invalid"))
-        (
-            parsed.select("file_name", "line_no", reason.alias("reason"), "line")
-            .where(F.col("reason").isNotNull())
-            .write.parquet(quarantine_path)
+        classified.where(F.col("outcome") == "valid").select("file_name", "line_no", *ct.PRODUCTS.properties).write.parquet(
+            products_path
         )
+        classified.where(F.col("outcome") != "valid").select(
+            "file_name", "line_no", F.col("outcome").alias("reason"), "line"
+        ).write.parquet(quarantine_path)
     finally:
-        parsed.unpersist()
+        classified.unpersist()
     return spark.read.parquet(quarantine_path)
 
 

@@ -71,8 +71,10 @@ def overwrite_partitions(
             _, p = _hadoop_fs(spark, folder)
             if fs.exists(p):
                 fs.delete(p, True)
+    # Rebalance on the partition column: each partition value is written by one
+    # task (few files), and adaptive execution still splits a skewed value.
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .format(fmt)

@@ -80,16 +80,16 @@ def ingest_products(spark: SparkSession, feed: DataFrame, out_dir: str) -> tuple
     quarantine_path = posixpath.join(out_dir, "quarantine")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        parsed = msg.parse_lines(batch).cache()
+        classified = prod.classify(batch).where(F.col("outcome").isNotNull()).cache()
         try:
-            product = msg.is_record_of("products")
-            valid = product & ct.is_valid(ct.PRODUCTS, F.col(msg.REC))
-            append_batch(parsed.where(valid).select("file_name", "line_no", *prod.typed()), products_path, epoch)
-            reason = F.when(~F.col("is_object"), F.lit("unparsable")).when(product & ~valid, F.lit("invalid"))
-            bad = parsed.select("file_name", "line_no", reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+            valid = classified.where(F.col("outcome") == "valid")
+            append_batch(valid.select("file_name", "line_no", *ct.PRODUCTS.properties), products_path, epoch)
+            bad = classified.where(F.col("outcome") != "valid").select(
+                "file_name", "line_no", F.col("outcome").alias("reason"), "line"
+            )
             append_batch(bad, quarantine_path, epoch)
         finally:
-            parsed.unpersist()
+            classified.unpersist()
 
     run_available(feed, handle, posixpath.join(out_dir, "_checkpoint"))
     return products_path, quarantine_path
