@@ -56,21 +56,19 @@ def overwrite_partitions(
 ) -> None:
     """Replace the partitions of ``partition_col`` that ``df`` holds; keep all others.
 
-    Partitions listed in ``cleared`` that ``df`` has no rows for are deleted, so
-    a period that has become empty does not keep its old rows.  Only partition
-    folders this call is asked to replace are touched.
+    The folders of the partitions listed in ``cleared`` are removed first, so
+    a period rebuilt with no rows does not keep its old ones, without
+    computing ``df`` twice to find which periods it holds.  Only those folders
+    and the partitions ``df`` writes are touched; every other partition stays
+    as it was.  A run that stops half-way is repaired by running it again,
+    so ``df`` must not read the partitions it replaces unless it was
+    checkpointed first.
     """
     spark = df.sparkSession
-    if cleared:
-        present = {r[0] for r in df.select(partition_col).distinct().collect()} if cleared else set()
-        fs, _ = _hadoop_fs(spark, path)
-        for value in cleared:
-            if value in present:
-                continue
-            folder = posixpath.join(path, f"{partition_col}={_partition_value_text(value)}")
-            _, p = _hadoop_fs(spark, folder)
-            if fs.exists(p):
-                fs.delete(p, True)
+    for value in cleared or []:
+        fs, p = _hadoop_fs(spark, posixpath.join(path, f"{partition_col}={_partition_value_text(value)}"))
+        if fs.exists(p):
+            fs.delete(p, True)
     # Rebalance on the partition column: each partition value is written by one
     # task (few files), and adaptive execution still splits a skewed value.
     (
