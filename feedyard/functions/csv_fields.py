@@ -6,8 +6,8 @@ built-in expressions only, so parsing stays in the JVM and the same lines
 survive whichever columns a later step reads.
 
 Field rules: fields are separated by commas; a field wrapped in double quotes
-may hold commas, and a doubled quote inside it stands for one quote.  An
-empty field is NULL.
+may hold commas, and a doubled quote inside it stands for one quote.
+``empty_to_null`` turns an empty field into NULL where a job wants that.
 """
 
 from __future__ import annotations

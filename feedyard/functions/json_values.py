@@ -37,10 +37,6 @@ def json_type(v: Column | str) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_present(v: Column | str) -> Column:
-    return F.col(v).isNotNull() if isinstance(v, str) else v.isNotNull()
-
-
 def is_object(v: Column | str) -> Column:
     """True when the value is a JSON object (cheap: no schema walk)."""
     return F.try_variant_get(v, "$", "struct<>").isNotNull()
@@ -66,7 +62,7 @@ def is_integral(v: Column | str) -> Column:
     dbl = F.try_variant_get(v, "$", "double")
     return (
         t.isin(*INTEGER_TYPES)
-        | (t.startswith("DECIMAL") & (dec == F.floor(dec)))
+        | (t.startswith("DECIMAL") & (t.endswith(",0)") | F.coalesce(dec == F.floor(dec), F.lit(False))))
         | (t.isin(*FLOAT_TYPES) & ~F.isnan(dbl) & (dbl == F.floor(dbl)))
     )
 

@@ -54,8 +54,3 @@ def group_stats(df: DataFrame, keys: list[str], value: str, prefix: str) -> Data
 def group_sum(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Overflow-checked sum of ``value`` per group of ``keys``, keeping the column name."""
     return df.groupBy(*keys).agg(exact_sum(value).alias(value))
-
-
-def sum_or_null(c: Column) -> Column:
-    """Sum of the non-null values, NULL when there are none."""
-    return F.sum(c)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard import session
@@ -66,11 +66,8 @@ def validate_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Unparsable lines and invalid product records, with the raw line and a reason."""
-    parsed = msg.parse_lines(lines)
-    product = msg.is_record_of("products")
-    invalid = product & ~ct.is_valid(ct.PRODUCTS, F.col(msg.REC))
-    reason = F.when(~F.col("is_object"), F.lit("unparsable")).when(invalid, F.lit("invalid"))
-    return parsed.select("file_name", "line_no", reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+    bad = prod.classify(lines).where(F.col("outcome").isin("invalid", "unparsable"))
+    return bad.select("file_name", "line_no", F.col("outcome").alias("reason"), "line")
 
 
 def split_feed(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
@@ -185,7 +182,7 @@ def record_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dated_day(path) -> "F.Column":
+def dated_day(path: Column) -> Column:
     """The first YYYY-MM-DD substring of a path that names a real date."""
     candidates = F.regexp_extract_all(path, F.lit(r"(?=([0-9]{4}-[0-9]{2}-[0-9]{2}))"), 1)
     real = F.filter(candidates, lambda s: F.try_to_date(s, "yyyy-MM-dd").isNotNull())

@@ -13,7 +13,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.operators import contract as ct
@@ -21,7 +21,7 @@ from feedyard.operators import messages as msg
 from feedyard.sources import sinks
 
 
-def record_message(stream: str, record_json) -> "F.Column":
+def record_message(stream: str, record_json: Column) -> Column:
     """A RECORD message line around a record given as JSON text."""
     head = json.dumps({"type": "RECORD", "stream": stream})[:-1] + ', "record": '
     return F.concat(F.lit(head), record_json, F.lit("}"))

@@ -16,6 +16,7 @@ without a network.  Both return ``shop_name, response_id, status_code, body``.
 
 from __future__ import annotations
 
+import json
 import os
 import time
 import urllib.error
@@ -55,8 +56,6 @@ def _urllib_get(url: str, timeout: float) -> tuple[int | None, str | None]:
 def _is_success(status: int | None, body: str | None) -> bool:
     if status != 200 or body is None:
         return False
-    import json
-
     try:
         doc = json.loads(body)
     except ValueError:

@@ -95,8 +95,3 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         .schema(schema)
         .csv(path)
     )
-
-
-def distinct_values(df: DataFrame, col: str) -> list:
-    """The distinct values of a low-cardinality column (for example dates of one batch)."""
-    return [r[0] for r in df.select(F.col(col)).distinct().collect()]

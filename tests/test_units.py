@@ -46,6 +46,9 @@ def _violations(spark, record_json):
         ('{"countrycode": "BE\\n"}', ["countrycode:pattern"]),
         ('{"store_name": 5, "model": true}', ["model:type", "store_name:type"]),
         ('{"extra": [1, 2], "store": "x"}', []),
+        ('{"quantity": 12345678901234567890123}', []),
+        ('{"quantity": 1e3, "price": -2}', []),
+        ('{"quantity": 1.5e0}', ["quantity:type"]),
     ],
 )
 def test_contract_rules(spark, record, expected):
