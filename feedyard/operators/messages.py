@@ -20,7 +20,7 @@ MSG = "_msg"
 REC = "_rec"
 
 
-def _once(expr, name: str):
+def once(expr, name: str):
     """Evaluate ``expr`` once per row as a one-element generator.
 
     A later filter cannot be pushed below a generator, so the optimizer never
@@ -38,7 +38,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``msg_type`` and ``stream`` (JSON strings, else NULL) and ``_rec`` (the
     ``record`` value when it is an object, else NULL).
     """
-    parsed = lines.select(*lines.columns, _once(jv.parse(F.col("line")), MSG))
+    parsed = lines.select(*lines.columns, once(jv.parse(F.col("line")), MSG))
     m = F.col(MSG)
     rec = F.when(jv.is_object(jv.field(m, "record")), jv.field(m, "record"))
     return parsed.select(
@@ -47,7 +47,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.coalesce(jv.is_object(m), F.lit(False)).alias("is_object"),
         jv.as_string(jv.field(m, "type")).alias("msg_type"),
         jv.as_string(jv.field(m, "stream")).alias("stream"),
-        _once(rec, REC),
+        once(rec, REC),
     )
 
 

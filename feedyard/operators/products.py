@@ -17,10 +17,22 @@ from feedyard.operators import messages as msg
 CONTRACT = ct.PRODUCTS
 
 
+def with_violations(parsed: DataFrame) -> DataFrame:
+    """Add the sorted ``violations`` of each record, computed once per row.
+
+    The rules run in one projection behind a one-row generator, so a later
+    validity filter reads the array instead of re-evaluating every rule.
+    """
+    return parsed.select(*parsed.columns, msg.once(ct.violations(CONTRACT, F.col(msg.REC)), "violations"))
+
+
+def is_valid_col() -> Column:
+    return F.size("violations") == 0
+
+
 def product_lines(lines: DataFrame) -> DataFrame:
     """Product record lines with their raw line, record variant and sorted violations."""
-    recs = msg.records(lines, CONTRACT.stream)
-    return recs.withColumn("violations", ct.violations(CONTRACT, F.col(msg.REC)))
+    return with_violations(msg.records(lines, CONTRACT.stream))
 
 
 def typed(record: Column | None = None) -> list[Column]:
@@ -29,8 +41,7 @@ def typed(record: Column | None = None) -> list[Column]:
 
 def valid_typed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of the valid product records, repeats kept."""
-    recs = msg.records(lines, CONTRACT.stream)
-    return recs.where(ct.is_valid(CONTRACT, F.col(msg.REC))).select(*keep, *typed())
+    return product_lines(lines).where(is_valid_col()).select(*keep, *typed())
 
 
 def contract_record_json(record: Column) -> Column:
@@ -49,9 +60,9 @@ def record_json(record: Column) -> Column:
 
 def classify(lines: DataFrame) -> DataFrame:
     """Each line's outcome (valid, invalid, unparsable or NULL for other messages) with typed values and raw text."""
-    parsed = msg.parse_lines(lines)
+    parsed = with_violations(msg.parse_lines(lines))
     product = msg.is_record_of("products")
-    valid = product & ct.is_valid(ct.PRODUCTS, F.col(msg.REC))
+    valid = product & is_valid_col()
     outcome = (
         F.when(~F.col("is_object"), F.lit("unparsable"))
         .when(valid, F.lit("valid"))

@@ -283,7 +283,7 @@ def products_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_valid_records(lines: DataFrame) -> DataFrame:
     """Distinct valid product records as canonical JSON of their non-null contract keys."""
-    recs = msg.records(lines, "products").where(ct.is_valid(ct.PRODUCTS, F.col(msg.REC)))
+    recs = prod.product_lines(lines).where(prod.is_valid_col())
     return recs.select(prod.contract_record_json(F.col(msg.REC)).alias("record")).distinct()
 
 

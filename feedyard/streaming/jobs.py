@@ -102,7 +102,7 @@ def store_daily_counts(spark: SparkSession, feed: DataFrame, out_dir: str) -> Bu
     batch merges them into a result table keyed by (store_name, date).
     Counts only grow, so the newest value of a key is its largest.
     """
-    recs = msg.records(feed, "products").where(ct.is_valid(ct.PRODUCTS, F.col(msg.REC)))
+    recs = prod.product_lines(feed).where(prod.is_valid_col())
     typed = recs.select(*prod.typed()).where(F.col("store_name").isNotNull() & F.col("date").isNotNull())
     counts = typed.groupBy("store_name", "date").agg(F.count(F.lit(1)).alias("records"))
     table = BucketedTable(posixpath.join(out_dir, "store_daily_counts"), ["store_name", "date"], "records")
