@@ -325,3 +325,43 @@ def daily_product_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for cutoff in (incremental.landing_midpoint(lines), None, None):
         incremental.run_once(spark, lines, typed_product_lines, target, ledger, cutoff)
     return incremental.read_target(spark, target)
+
+
+# --- name quality ---------------------------------------------------------------------------------
+
+# Names that differ only in letter case, trailing spaces or Unicode composition compare equal.
+NAME_COLLATION = "UNICODE_CI_RTRIM"
+
+
+def spelling_variants(names: DataFrame, collation: str = NAME_COLLATION) -> DataFrame:
+    """Spellings of the same name under ``collation``, from rows of (field, name).
+
+    Exact spellings are counted first (an aggregate, so a name used by a
+    third of all records is combined on the map side); only the distinct
+    spellings are grouped by their collation key.  Returns field, canonical
+    (the most used spelling of its group; ties to the greater text), spelling
+    and records, for groups with two or more spellings.
+    """
+    spellings = names.where(F.col("name").isNotNull()).groupBy("field", "name").agg(F.count(F.lit(1)).alias("records"))
+    key = F.collate(F.col("name"), collation)
+    groups = (
+        spellings.groupBy("field", key.alias("_key"))
+        .agg(F.max_by("name", F.struct("records", "name")).alias("canonical"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .withColumnRenamed("field", "_field")
+    )
+    joined = spellings.join(groups, (spellings["field"] == groups["_field"]) & (key == groups["_key"]))
+    return joined.select("field", F.col("canonical").cast("string"), F.col("name").alias("spelling"), "records")
+
+
+def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand and shop names of the product records that are spelled more than one way."""
+    recs = msg.records(_feed(spark, data_dir), "products")
+    r = F.col(msg.REC)
+    names = recs.select(
+        F.explode(F.array(
+            F.struct(F.lit("brand").alias("field"), jv.as_string(jv.field(r, "brand")).alias("name")),
+            F.struct(F.lit("store_name").alias("field"), jv.as_string(jv.field(r, "store_name")).alias("name")),
+        )).alias("_n")
+    ).select("_n.field", "_n.name")
+    return spelling_variants(names)
