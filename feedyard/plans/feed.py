@@ -23,6 +23,7 @@ from feedyard.operators import products as prod
 from feedyard.operators import shop_api
 from feedyard.operators.aggregate import mean, sample_stddev
 from feedyard.operators.compare import bag_difference
+from feedyard.operators.joins import broadcast_if_small
 from feedyard.sources import message_io, sinks
 from feedyard.sources.catalog import read_table
 
@@ -365,3 +366,25 @@ def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         )).alias("_n")
     ).select("_n.field", "_n.name")
     return spelling_variants(names)
+
+
+def currency_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product records priced in another currency than their market's.
+
+    Records whose countrycode is exactly a market's code and whose currency
+    differs from that market's currency; one row per (countrycode, currency)
+    with the market's currency and how many record lines there are.  The
+    market list is broadcast after its size is checked.
+    """
+    recs = msg.records(_feed(spark, data_dir), "products")
+    r = F.col(msg.REC)
+    priced = recs.select(
+        jv.as_string(jv.field(r, "countrycode")).alias("countrycode"),
+        jv.as_string(jv.field(r, "currency")).alias("currency"),
+    ).where(F.col("countrycode").isNotNull() & F.col("currency").isNotNull())
+    markets = broadcast_if_small(
+        read_table(spark, data_dir, "markets").select("countrycode", F.col("currency").alias("market_currency")),
+        10_000,
+    )
+    joined = priced.join(markets, "countrycode").where(F.col("currency") != F.col("market_currency"))
+    return joined.groupBy("countrycode", "currency", "market_currency").agg(F.count(F.lit(1)).alias("records"))

@@ -178,6 +178,31 @@ def campaign_airtime_by_country(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+
+def _changed(c: str) -> F.Column:
+    """True when a column holds more than one value among a purchase's versions (NULL counts as a value)."""
+    x = F.col(c)
+    return (F.min(x) != F.max(x)) | ((F.count(x) > 0) & (F.count(x) < F.count(F.lit(1))))
+
+
+def purchase_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases sent in more than one version, with what changed between versions.
+
+    Exact repeats are one version.  Per purchase_id with two or more distinct
+    versions: versions, the first and last recorded_at, and whether quantity
+    or price changed.  Both steps are aggregates, so a purchase re-sent very
+    often is combined on the map side.
+    """
+    versions = _purchases(spark, data_dir).distinct()
+    out = versions.groupBy("purchase_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min("recorded_at").alias("first_recorded_at"),
+        F.max("recorded_at").alias("last_recorded_at"),
+        _changed("quantity").alias("quantity_changed"),
+        _changed("price").alias("price_changed"),
+    )
+    return out.where(F.col("versions") >= 2)
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------------------
 
 _CURRENT_SQL = """
@@ -249,3 +274,11 @@ SELECT country, count(*) AS campaigns, CAST(sum(airtime_in_minutes) AS BIGINT) A
        count(*) FILTER (WHERE end_date IS NULL) AS open_campaigns
 FROM (SELECT DISTINCT * FROM campaigns) GROUP BY country
 """
+
+PURCHASE_CORRECTIONS_SQL = """
+SELECT purchase_id, count(*) AS versions, min(recorded_at) AS first_recorded_at, max(recorded_at) AS last_recorded_at,
+       count(DISTINCT coalesce(CAST(quantity AS VARCHAR), '<null>')) > 1 AS quantity_changed,
+       count(DISTINCT coalesce(CAST(price AS VARCHAR), '<null>')) > 1 AS price_changed
+FROM (SELECT DISTINCT * FROM purchases)
+GROUP BY purchase_id HAVING count(*) >= 2
+"""

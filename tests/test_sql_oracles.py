@@ -17,6 +17,7 @@ CASES = [
     (purchases.weekly_emea_sales_report, purchases.WEEKLY_EMEA_SALES_SQL),
     (purchases.rewrite_purchase_day, purchases.REWRITE_PURCHASE_DAY_SQL),
     (purchases.campaign_frame, purchases.CAMPAIGN_FRAME_SQL),
+    (purchases.purchase_corrections, purchases.PURCHASE_CORRECTIONS_SQL),
     (purchases.campaign_airtime_by_country, purchases.CAMPAIGN_AIRTIME_SQL),
     (shops.shop_response_status_summary, shops.SHOP_RESPONSE_STATUS_SUMMARY_SQL),
     (shops.latest_shop_responses, shops.LATEST_SHOP_RESPONSES_SQL),
