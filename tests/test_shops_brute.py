@@ -162,3 +162,26 @@ def test_products_vs_api_diff(spark, data_dir):
     a = Counter(_api_rows(data_dir))
     want = [("feed_only", *k, n) for k, n in (f - a).items()] + [("api_only", *k, n) for k, n in (a - f).items()]
     assert_same_bag(feed.products_vs_api_diff(spark, data_dir).collect(), want)
+
+
+@pytest.mark.parametrize("retries,delay", [(0, 0.0), (2, 30.0), (5, 3600.0)])
+def test_fanout_with_retries_replays_calls_in_order(spark, data_dir, retries, delay):
+    import datetime as dt
+
+    calls = defaultdict(list)
+    for r in _replies(data_dir):
+        calls[r["shop_name"]].append(r)
+    want = []
+    for s in _listed(data_dir):
+        cs = sorted(calls.get(s, []), key=lambda r: (r["requested_at"], r["response_id"]))
+        if cs:
+            first = cs[0]["requested_at"]
+            cs = [c for c in cs if c["requested_at"] == first or c["requested_at"] - first >= dt.timedelta(seconds=delay)]
+        row = (s, min(len(cs), retries + 1), False, None, None, None)
+        for i, c in enumerate(cs[: retries + 1]):
+            if _ok_items(c) is not None:
+                row = (s, i + 1, True, c["response_id"], c["requested_at"], c["body"])
+                break
+        want.append(row)
+    got = shops.fanout_with_retries(spark, data_dir, retries=retries, delay_seconds=delay).collect()
+    assert_same_bag(got, want)
