@@ -42,19 +42,28 @@ def run_once(
     target: str,
     ledger: str,
     cutoff: dt.datetime | None = None,
+    lookback: dt.timedelta = dt.timedelta(days=7),
 ) -> int:
     """Process files landed up to ``cutoff`` (all when None) that no earlier run took.
 
+    Every earlier run took all files landed up to its own cut-off, so only
+    lines landed after the newest file in the ledger (less ``lookback``, for
+    files registered late) can be new: the scan is bounded below by that
+    time, which lets Parquet statistics and landing-day partitions skip older
+    data.  The ledger anti-join keeps the choice exact.
+
     Returns the number of files the run committed (0 when there were none).
     """
     done = _ledger(spark, ledger)
     run_id = 0
     if done is not None:
-        last = done.agg(F.max(RUN)).first()[0]
+        last, newest = done.agg(F.max(RUN), F.max("landed_at")).first()
         run_id = 0 if last is None else last + 1
-    files = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+        if newest is not None:
+            lines = lines.where(F.col("landed_at") >= F.lit(newest - lookback))
     if cutoff is not None:
-        files = files.where(F.col("landed_at") <= F.lit(cutoff))
+        lines = lines.where(F.col("landed_at") <= F.lit(cutoff))
+    files = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
     if done is not None:
         files = files.join(done.select("file_name"), "file_name", "left_anti")
     files = files.cache()
