@@ -63,7 +63,8 @@ def is_integral(v: Column | str) -> Column:
     return (
         t.isin(*INTEGER_TYPES)
         | (t.startswith("DECIMAL") & (t.endswith(",0)") | F.coalesce(dec == F.floor(dec), F.lit(False))))
-        | (t.isin(*FLOAT_TYPES) & ~F.isnan(dbl) & (dbl == F.floor(dbl)))
+        # floor() of a double is a bigint and saturates beyond 2^63; the remainder does not.
+        | (t.isin(*FLOAT_TYPES) & ~F.isnan(dbl) & ((dbl % F.lit(1.0)) == F.lit(0.0)))
     )
 
 
@@ -77,9 +78,18 @@ def as_double(v: Column | str) -> Column:
     return F.when(is_number(v), F.try_variant_get(v, "$", "double"))
 
 
+TWO_TO_63 = 9.223372036854775808e18
+
+
 def as_long(v: Column | str) -> Column:
-    """An integral JSON number that fits 64 bits, as bigint; else NULL."""
-    return F.when(is_integral(v), F.try_variant_get(v, "$", "bigint"))
+    """An integral JSON number that fits 64 bits, as bigint; else NULL.
+
+    Floating values are range-checked first: casting 2^63 to bigint would
+    saturate to the largest long instead of failing.
+    """
+    dbl = F.try_variant_get(v, "$", "double")
+    fits = ~json_type(v).isin(*FLOAT_TYPES) | ((dbl >= F.lit(-TWO_TO_63)) & (dbl < F.lit(TWO_TO_63)))
+    return F.when(is_integral(v) & fits, F.try_variant_get(v, "$", "bigint"))
 
 
 def as_text(v: Column | str) -> Column:

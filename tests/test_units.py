@@ -49,6 +49,8 @@ def _violations(spark, record_json):
         ('{"quantity": 12345678901234567890123}', []),
         ('{"quantity": 1e3, "price": -2}', []),
         ('{"quantity": 1.5e0}', ["quantity:type"]),
+        ('{"quantity": 9.223372036854778e+18}', []),
+        ('{"quantity": 1e30}', []),
     ],
 )
 def test_contract_rules(spark, record, expected):
@@ -211,3 +213,11 @@ def test_http_fanout_encodes_names_retries_and_hides_key(spark, monkeypatch):
     assert out["Flaky"]["attempts"] == 2 and out["Flaky"]["status_code"] == 200
     assert all("made-up-key" not in str(r) for r in out.values())
     assert item_url("http://h", "k", "A / B").endswith("/items/A%20%2F%20B")
+
+
+def test_whole_numbers_beyond_64_bits_type_to_null(spark):
+    # A float equal to 2^63 must not saturate to the largest long.
+    line = '{"type": "RECORD", "stream": "products", "record": {"quantity": 9.223372036854776e+18, "price": 1e30}}'
+    df = spark.createDataFrame([(line,)], "line string")
+    row = msg.records(df).select(*ct.typed_columns(ct.PRODUCTS, F.col(msg.REC))).first()
+    assert row["quantity"] is None and row["price"] == 1e30
