@@ -32,7 +32,7 @@ RUN = "run_id"
 
 
 def _ledger(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if sinks.path_exists(spark, path) else None
+    return sinks.read_parquet_if_exists(spark, path)
 
 
 def run_once(
@@ -73,8 +73,7 @@ def run_once(
             log.info("run %s: no new files", run_id)
             return 0
         batch = lines.join(files.select("file_name"), "file_name", "left_semi")
-        out = transform(batch).withColumn(RUN, F.lit(run_id))
-        sinks.overwrite_partitions(out, target, RUN, cleared=[run_id])
+        sinks.replace_partition(transform(batch), target, RUN, run_id)
         files.withColumn(RUN, F.lit(run_id)).write.mode("append").parquet(ledger)
         log.info("run %s: committed %s files", run_id, n)
         return n

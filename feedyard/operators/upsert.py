@@ -33,8 +33,8 @@ class BucketedTable:
     def bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def exists(self, spark: SparkSession) -> bool:
-        return sinks.path_exists(spark, self.path)
+    def _stored(self, spark: SparkSession) -> DataFrame | None:
+        return sinks.read_parquet_if_exists(spark, self.path)
 
     def merge(self, updates: DataFrame) -> list[int]:
         """Upsert ``updates``; returns the buckets that were rewritten."""
@@ -45,8 +45,9 @@ class BucketedTable:
         touched = sorted(r[0] for r in newest.select(BUCKET).distinct().collect())
         if not touched:
             return []
-        if self.exists(spark):
-            current = spark.read.parquet(self.path).where(F.col(BUCKET).isin(*touched))
+        stored = self._stored(spark)
+        if stored is not None:
+            current = stored.where(F.col(BUCKET).isin(*touched))
             merged = latest(current.unionByName(newest), self.keys, self.order)
         else:
             merged = newest
@@ -56,9 +57,10 @@ class BucketedTable:
 
     def rows_for(self, spark: SparkSession, keys: DataFrame, buckets: list[int]) -> DataFrame | None:
         """Current rows of the given keys, reading only ``buckets``; None before the first merge."""
-        if not self.exists(spark) or not buckets:
+        stored = self._stored(spark)
+        if stored is None or not buckets:
             return None
-        current = spark.read.parquet(self.path).where(F.col(BUCKET).isin(*buckets))
+        current = stored.where(F.col(BUCKET).isin(*buckets))
         return current.join(keys.select(*self.keys).distinct(), self.keys, "left_semi").drop(BUCKET)
 
     def buckets_of(self, keys: DataFrame) -> list[int]:

@@ -298,7 +298,10 @@ def republish_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_by_date(records: DataFrame, path: str, dates: list | None = None) -> None:
     """Publish typed records partitioned by ``date``; only the dates present (or ``dates``) change."""
-    sinks.overwrite_partitions(records.hint("rebalance", "date"), path, "date", cleared=dates)
+    if dates is None:
+        sinks.overwrite_partitions(records, path, "date")
+    else:
+        sinks.rewrite_partitions(records.where(F.col("date").isin(*dates)).checkpoint(eager=True), path, "date", dates)
 
 
 def publish_products_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

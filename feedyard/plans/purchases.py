@@ -112,7 +112,10 @@ def weekly_emea_sales(current: DataFrame, markets: DataFrame) -> DataFrame:
 def publish_weekly(report: DataFrame, path: str, weeks: list | None = None) -> None:
     """Publish the report with one folder per week; only the weeks in ``report`` (or ``weeks``) change."""
     with_week = report.withColumn("week", periods.utc_day("week_start").cast("string"))
-    sinks.overwrite_partitions(with_week, path, "week", cleared=weeks)
+    if weeks is None:
+        sinks.overwrite_partitions(with_week, path, "week")
+    else:
+        sinks.rewrite_partitions(with_week.checkpoint(eager=True), path, "week", weeks)
 
 
 def weekly_emea_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,9 +141,12 @@ def rewrite_days(purchases: DataFrame, path: str, days: list[dt.date] | None = N
     purchases left has its partition removed.
     """
     rows = day_rows(pu.current_versions(purchases))
-    if days is not None:
-        rows = rows.where(F.col("purchase_day").isin(*days))
-    sinks.overwrite_partitions(rows, path, "purchase_day", cleared=days)
+    if days is None:
+        sinks.overwrite_partitions(rows, path, "purchase_day")
+    else:
+        # Only the rewritten days are materialised (checkpoint), then written.
+        rows = rows.where(F.col("purchase_day").isin(*days)).checkpoint(eager=True)
+        sinks.rewrite_partitions(rows, path, "purchase_day", days)
 
 
 def rewrite_purchase_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,9 +148,10 @@ class RecordedShopApi:
         (no per-shop sort), so a shop called a million times is combined on the
         map side.
         """
+        keys = shops.select("shop_name").distinct()
         body = jv.parse(F.col("body"))
         ok = (F.col("status_code") == 200) & jv.as_array(jv.field(body, "items")).isNotNull()
-        calls = self.responses.select(
+        calls = self.responses.join(keys, "shop_name", "left_semi").select(
             "shop_name", "response_id", "requested_at", "body", F.coalesce(ok, F.lit(False)).alias("ok")
         )
         first = calls.groupBy("shop_name").agg(F.min("requested_at").alias("_first"))
@@ -163,10 +164,10 @@ class RecordedShopApi:
             eligible.where("ok").select("shop_name", "requested_at", "response_id", "body"),
             "shop_name", ["requested_at", "response_id"],
         )
-        before = eligible.join(first_ok.select("shop_name", F.col("requested_at").alias("_ok_t"), F.col("response_id").alias("_ok_id")), "shop_name", "left")
+        ok_at = first_ok.select("shop_name", F.col("requested_at").alias("_ok_t"), F.col("response_id").alias("_ok_id"))
+        before = eligible.join(ok_at, "shop_name", "left")
         earlier = F.col("_ok_t").isNull() | (F.struct("requested_at", "response_id") < F.struct("_ok_t", "_ok_id"))
         failures = before.where(earlier).groupBy("shop_name").agg(F.count(F.lit(1)).alias("_failed"))
-        keys = shops.select("shop_name").distinct()
         out = keys.join(failures, "shop_name", "left").join(first_ok, "shop_name", "left")
         failed = F.coalesce(F.col("_failed"), F.lit(0))
         succeeded = F.col("response_id").isNotNull() & (failed <= F.lit(retries))

@@ -2,17 +2,25 @@
 
 * ``publish_parquet`` stores a new dataset and fails, writing nothing, if the
   path already exists (a rerun never silently doubles or replaces data).
-* ``overwrite_partitions`` replaces only the partitions present in the data
-  (dynamic partition overwrite), and clears partitions the caller names that
-  have become empty, so a retried run of one period is safe.
+* ``overwrite_partitions`` replaces the partitions present in the data
+  (dynamic partition overwrite) and keeps all others.
+* ``rewrite_partitions`` makes a given list of partitions hold exactly the
+  rows of the data for them: present ones are overwritten dynamically, and a
+  listed partition left with no rows is overwritten with an empty file, so a
+  retried run of one period is safe and an emptied period is cleared.
+* ``replace_partition`` overwrites one partition folder with Spark's
+  ``mode("overwrite")``, empty or not.
 * ``write_csv`` / ``read_csv`` share one option set, so NULL and the empty
   string stay distinct through a round trip.
+
+Nothing here deletes files itself: every replacement is a Spark overwrite.
 """
 
 from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,43 +40,31 @@ def publish_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None
+        raise
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_fs(spark, path)
-    return fs.exists(p)
+def partition_folder(path: str, partition_col: str, value) -> str:
+    return posixpath.join(path, f"{partition_col}={value}")
 
 
-def _partition_value_text(value) -> str:
-    return str(value)
+def replace_partition(rows: DataFrame, path: str, partition_col: str, value, fmt: str = "parquet") -> None:
+    """Overwrite the folder of partition ``partition_col=value`` with ``rows``.
 
+    ``rows`` must not hold the partition column.  With no rows the partition
+    is left empty, which clears it for readers of the table.
+    """
+    rows.write.mode("overwrite").format(fmt).save(partition_folder(path, partition_col, value))
 
-def overwrite_partitions(
-    df: DataFrame,
-    path: str,
-    partition_col: str,
-    cleared: list | None = None,
-    fmt: str = "parquet",
-) -> None:
-    """Replace the partitions of ``partition_col`` that ``df`` holds; keep all others.
 
-    The folders of the partitions listed in ``cleared`` are removed first, so
-    a period rebuilt with no rows does not keep its old ones, without
-    computing ``df`` twice to find which periods it holds.  Only those folders
-    and the partitions ``df`` writes are touched; every other partition stays
-    as it was.  A run that stops half-way is repaired by running it again,
-    so ``df`` must not read the partitions it replaces unless it was
-    checkpointed first.
-    """
-    spark = df.sparkSession
-    for value in cleared or []:
-        fs, p = _hadoop_fs(spark, posixpath.join(path, f"{partition_col}={_partition_value_text(value)}"))
-        if fs.exists(p):
-            fs.delete(p, True)
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
+    """Replace the partitions of ``partition_col`` that ``df`` holds; keep all others."""
     # Rebalance on the partition column: each partition value is written by one
     # task (few files), and adaptive execution still splits a skewed value.
     (
@@ -80,6 +76,22 @@ def overwrite_partitions(
     )
 
 
+def rewrite_partitions(df: DataFrame, path: str, partition_col: str, values: list, fmt: str = "parquet") -> None:
+    """Make partitions ``values`` hold exactly ``df``'s rows for them; other partitions stay as they were.
+
+    ``df`` is read twice (for the partitions it holds, then for the write), so
+    pass a checkpointed or cheap DataFrame.
+    """
+    rows = df.where(F.col(partition_col).isin(*values))
+    present = {r[0] for r in rows.select(partition_col).distinct().collect()}
+    if present:
+        overwrite_partitions(rows, path, partition_col, fmt)
+    empty = rows.drop(partition_col).where(F.lit(False))
+    for value in values:
+        if value not in present:
+            replace_partition(empty, path, partition_col, value, fmt)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Land ``df`` as CSV files with a header line; NULL is written distinctly from ''."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)

@@ -60,13 +60,12 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
 
 def append_batch(df: DataFrame, path: str, epoch: int) -> None:
     """Write one micro-batch to its own partition, replacing an earlier attempt of it."""
-    sinks.overwrite_partitions(df.withColumn(BATCH, F.lit(epoch)), path, BATCH, cleared=[epoch])
+    sinks.replace_partition(df, path, BATCH, epoch)
 
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not sinks.path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop(BATCH)
+    df = sinks.read_parquet_if_exists(spark, path)
+    return spark.createDataFrame([], schema) if df is None else df.drop(BATCH)
 
 
 # --- product feed ---------------------------------------------------------------------------------
@@ -132,9 +131,9 @@ def clean_ratings_stream(spark: SparkSession, lines: DataFrame, out_dir: str) ->
         header_rows = batch.where(F.col("line_no") == 1).select("file_name", "line_no", "line", "landed_at")
         headers.merge(header_rows)
         data = batch.where(F.col("line_no") > 1).select("file_name", "line_no", "line", "landed_at")
-        previous = posixpath.join(pending_root, f"epoch={epoch - 1}")
-        if sinks.path_exists(spark, previous):
-            data = data.unionByName(spark.read.parquet(previous))
+        previous = sinks.read_parquet_if_exists(spark, posixpath.join(pending_root, f"epoch={epoch - 1}"))
+        if previous is not None:
+            data = data.unionByName(previous)
         known = headers.read(spark)
         lines_now = known.unionByName(data).checkpoint(eager=True)
         append_batch(rt.well_formed(lines_now), ratings_path, epoch)
@@ -183,27 +182,28 @@ def weekly_emea_stream(spark: SparkSession, feed: DataFrame, markets: DataFrame,
         batch = batch.select(*pu.COLUMNS).checkpoint(eager=True)
         ids = batch.select("purchase_id").distinct()
         intent = posixpath.join(intents, f"epoch={epoch}")
-        if not sinks.path_exists(spark, intent):
+        noted = sinks.read_parquet_if_exists(spark, intent)
+        if noted is None:
             before = current.rows_for(spark, ids, current.buckets_of(ids))
             old_weeks = _week_of(before).select("week") if before is not None else spark.createDataFrame([], "week string")
             old_weeks.distinct().write.mode("overwrite").parquet(intent)
+            noted = spark.read.parquet(intent)
         current.merge(batch)
         now = _week_of(current.rows_for(spark, ids, current.buckets_of(ids)))
-        weeks = sorted(
-            {r[0] for r in spark.read.parquet(intent).collect()} | {r[0] for r in now.select("week").distinct().collect()}
-        )
+        weeks = sorted({r[0] for r in noted.collect()} | {r[0] for r in now.select("week").distinct().collect()})
         if not weeks:
             return
-        kept = None
-        if sinks.path_exists(spark, by_week):
-            kept = spark.read.parquet(by_week).where(F.col("week").isin(*weeks)).join(ids, "purchase_id", "left_anti")
         rows = now.where(F.col("week").isin(*weeks)).select(*pu.COLUMNS, "week")
-        rows = (kept.unionByName(rows) if kept is not None else rows).checkpoint(eager=True)
-        sinks.overwrite_partitions(rows, by_week, "week", cleared=weeks)
+        stored = sinks.read_parquet_if_exists(spark, by_week)
+        if stored is not None:
+            kept = stored.where(F.col("week").isin(*weeks)).join(ids, "purchase_id", "left_anti")
+            rows = kept.unionByName(rows)
+        rows = rows.checkpoint(eager=True)
+        sinks.rewrite_partitions(rows, by_week, "week", weeks)
         report = report_fn(rows.drop("week"), markets).withColumn(
             "week", periods.utc_day("week_start").cast("string")
         )
-        sinks.overwrite_partitions(report, report_path, "week", cleared=weeks)
+        sinks.rewrite_partitions(report.checkpoint(eager=True), report_path, "week", weeks)
 
     run_available(feed, handle, posixpath.join(out_dir, "_checkpoint"))
     return report_path

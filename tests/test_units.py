@@ -221,3 +221,27 @@ def test_whole_numbers_beyond_64_bits_type_to_null(spark):
     df = spark.createDataFrame([(line,)], "line string")
     row = msg.records(df).select(*ct.typed_columns(ct.PRODUCTS, F.col(msg.REC))).first()
     assert row["quantity"] is None and row["price"] == 1e30
+
+
+def _files(folder):
+    out = {}
+    for root, _, names in os.walk(folder):
+        for n in names:
+            p = os.path.join(root, n)
+            with open(p, "rb") as fh:
+                out[os.path.relpath(p, folder)] = fh.read()
+    return out
+
+
+def test_rewrite_partitions_clears_emptied_and_keeps_others(spark, tmp_path):
+    path = str(tmp_path / "t")
+    first = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4)], "day string, v int")
+    sinks.overwrite_partitions(first, path, "day")
+    before_c = _files(os.path.join(path, "day=c"))
+    # Day a has no rows any more; day b changes; day c is not rewritten.
+    update = spark.createDataFrame([("b", 30)], "day string, v int").checkpoint(eager=True)
+    sinks.rewrite_partitions(update, path, "day", ["a", "b"])
+    sinks.rewrite_partitions(update, path, "day", ["a", "b"])  # a retry changes nothing
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("day", "v").collect())
+    assert got == [("b", 30), ("c", 4)]
+    assert _files(os.path.join(path, "day=c")) == before_c
