@@ -11,7 +11,9 @@ result before using it twice.
 
 ``RecordedShopApi`` answers the same calls from a table of recorded replies
 (one row per call made earlier), which is how a run is replayed or tested
-without a network.  Both return ``shop_name, response_id, status_code, body``.
+without a network.  The live fan-out returns ``shop_name, attempts,
+status_code, body``; the replay returns ``shop_name, response_id, body`` (the
+recorded reply's id), or ``fetch_with_retries`` for a replay with retries.
 """
 
 from __future__ import annotations
