@@ -209,7 +209,7 @@ def purchase_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return out.where(F.col("versions") >= 2)
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+# --- the same results in SQL, for DuckDB -------------------------------------------------------
 
 _CURRENT_SQL = """
 current AS (

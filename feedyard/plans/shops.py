@@ -158,7 +158,7 @@ def ingest_clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+# --- the same results in SQL, for DuckDB -------------------------------------------------------
 
 _OK_REPLY = (
     "(status_code = 200 AND CASE WHEN json_valid(body) THEN json_type(body, '$.items') = 'ARRAY' ELSE false END)"

@@ -1,4 +1,4 @@
-"""Each query against reference SQL run by DuckDB over the same Parquet tables."""
+"""Each query against SQL for the same results, run by DuckDB over the same Parquet tables."""
 
 import pytest
 
