@@ -2,17 +2,17 @@
 
 ``write_stream`` writes one text file per task.  Files have no order among
 themselves, so every file starts with the stream's SCHEMA message, followed by
-one RECORD message per row.  The SCHEMA line is put in front of each
-partition by a small ``mapInPandas`` step; the RECORD lines themselves are
-built with ``to_json``/``concat`` in the JVM.
+one RECORD message per row.  RECORD lines are built with ``to_json`` and
+``concat``; the SCHEMA line comes from Spark's CSV writer, which writes a
+header line at the top of every file it creates: the single column is named
+with the SCHEMA message, and quoting is turned off so lines are written as
+they are.  Everything stays in the JVM.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +20,16 @@ from feedyard.operators import contract as ct
 from feedyard.operators import messages as msg
 from feedyard.sources import sinks
 
+# Write each line as it is: no quoting or escaping, a separator JSON text never holds raw.
+LINE_OPTIONS = {
+    "header": "true",
+    "quote": "",
+    "escapeQuotes": "false",
+    "sep": "\u0001",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def record_message(stream: str, record_json: Column) -> Column:
     """A RECORD message line around a record given as JSON text."""
@@ -27,24 +37,10 @@ def record_message(stream: str, record_json: Column) -> Column:
     return F.concat(F.lit(head), record_json, F.lit("}"))
 
 
-def _schema_first(schema_line: str):
-    def prepend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({"value": [schema_line]})
-        for b in batches:
-            yield b
-
-    return prepend
-
-
-def message_lines(records: DataFrame, contract: ct.Contract, record_col: str = "record") -> DataFrame:
-    """Message lines per partition: the SCHEMA message first, then a RECORD line per row."""
-    lines = records.select(record_message(contract.stream, F.col(record_col)).alias("value"))
-    return lines.mapInPandas(_schema_first(contract.schema_message()), "value string")
-
-
-def write_stream(records: DataFrame, contract: ct.Contract, path: str) -> None:
-    """Write a message stream folder: each file holds SCHEMA, then its RECORD lines."""
-    message_lines(records, contract).write.mode("errorifexists").text(path)
+def write_stream(records: DataFrame, contract: ct.Contract, path: str, record_col: str = "record") -> None:
+    """Write a message stream folder: each file holds the SCHEMA line, then its RECORD lines."""
+    lines = records.select(record_message(contract.stream, F.col(record_col)).alias(contract.schema_message()))
+    lines.write.mode("errorifexists").options(**LINE_OPTIONS).csv(path)
 
 
 def land_stream_as_csv(lines: DataFrame, contract: ct.Contract, path: str) -> None:
