@@ -26,7 +26,6 @@ from pyspark.sql.types import StructType
 
 from feedyard.functions import periods
 from feedyard.operators import contract as ct
-from feedyard.operators import messages as msg
 from feedyard.operators import products as prod
 from feedyard.operators import purchases as pu
 from feedyard.operators import ratings as rt
