@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedyard import session
 from feedyard.operators import incremental
+from feedyard.operators import products as prod
 from feedyard.operators import ratings as rt
 from feedyard.sources.catalog import read_table
 
@@ -101,3 +102,25 @@ def incremental_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for cutoff in (incremental.landing_midpoint(lines), None, None):
         incremental.run_once(spark, lines, rt.well_formed, target, ledger, cutoff)
     return incremental.read_target(spark, target)
+
+
+def ratings_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (brand, model), well-formed ratings against valid offers in the product feed.
+
+    Both sides are counted first (aggregates with map-side combining), then
+    joined in full on the exact brand and model text, so products without
+    ratings and rated models nobody offers both show, with 0 on the missing side.
+    """
+    rated = rt.well_formed(_lines(spark, data_dir)).groupBy("brand", "model").agg(F.count(F.lit(1)).alias("ratings"))
+    offered = (
+        prod.valid_typed(read_table(spark, data_dir, "product_messages"))
+        .where(F.col("brand").isNotNull() & F.col("model").isNotNull())
+        .groupBy("brand", "model")
+        .agg(F.count(F.lit(1)).alias("offers"))
+    )
+    both = rated.join(offered, ["brand", "model"], "full_outer")
+    return both.select(
+        "brand", "model",
+        F.coalesce(F.col("ratings"), F.lit(0)).alias("ratings"),
+        F.coalesce(F.col("offers"), F.lit(0)).alias("offers"),
+    )

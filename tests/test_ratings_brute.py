@@ -91,3 +91,16 @@ def test_incremental_ingest_holds_each_line_once(spark, data_dir):
 
 def test_streaming_clean_holds_each_line_once(spark, data_dir):
     assert_same_bag(streams.streaming_ratings_clean(spark, data_dir).collect(), _well_formed(data_dir))
+
+
+def test_ratings_coverage(spark, data_dir):
+    from collections import Counter
+
+    rated = Counter((b, m) for _, _, b, m, _, _ in _well_formed(data_dir))
+    offered = Counter()
+    for _, rec in brute.product_lines(data_dir):
+        t = brute.typed(rec)
+        if not brute.violations(rec) and t[0] is not None and t[1] is not None:
+            offered[(t[0], t[1])] += 1
+    want = [(b, m, rated[(b, m)], offered[(b, m)]) for (b, m) in set(rated) | set(offered)]
+    assert_same_bag(ratings.ratings_coverage(spark, data_dir).collect(), want)
