@@ -391,3 +391,27 @@ def currency_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     joined = priced.join(markets, "countrycode").where(F.col("currency") != F.col("market_currency"))
     return joined.groupBy("countrycode", "currency", "market_currency").agg(F.count(F.lit(1)).alias("records"))
+
+
+def missing_feed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTC days between the first and last landing on which no feed file landed.
+
+    For each such day, late_files counts files dated that day (in their path)
+    that landed on a later day; status is 'late' when there is one, else
+    'missing'.  The calendar is built from the one-row span of landing days,
+    so its size is bounded by the number of days, not by the data.
+    """
+    files = _feed(spark, data_dir).groupBy("file_name").agg(F.min("landed_at").alias("_landed"))
+    files = files.select(periods.utc_day("_landed").alias("landed_day"), dated_day(F.col("file_name")).alias("dated_day"))
+    span = files.agg(F.min("landed_day").alias("lo"), F.max("landed_day").alias("hi"))
+    calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    landed = files.select(F.col("landed_day").alias("day")).distinct()
+    gaps = calendar.join(landed, "day", "left_anti")
+    late = (
+        files.where(F.col("landed_day") > F.col("dated_day"))
+        .groupBy(F.col("dated_day").alias("day"))
+        .agg(F.count(F.lit(1)).alias("late_files"))
+    )
+    out = gaps.join(late, "day", "left").select("day", F.coalesce(F.col("late_files"), F.lit(0)).alias("late_files"))
+    status = F.when(F.col("late_files") > 0, F.lit("late")).otherwise(F.lit("missing"))
+    return out.select("day", "late_files", status.alias("status"))
