@@ -20,7 +20,7 @@ from feedyard.operators import shop_api
 from feedyard.operators.aggregate import mean, sample_stddev
 from feedyard.sources import message_io, sinks
 from feedyard.sources.catalog import read_table
-from feedyard.sources.rest import RecordedShopApi
+from feedyard.sources.rest import HttpShopApi, RecordedShopApi
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,13 +96,19 @@ def fanout_with_retries(spark: SparkSession, data_dir: str, retries: int = 2, de
     return RecordedShopApi(_responses(spark, data_dir)).fetch_with_retries(shops, retries, delay_seconds)
 
 
-def tapped_items(listings: DataFrame, responses: DataFrame) -> DataFrame:
-    """Items of each listed shop's latest successful reply, tagged with the shop.
+def tapped_items(listings: DataFrame, responses: DataFrame | None = None, api: HttpShopApi | None = None) -> DataFrame:
+    """Items of each listed shop's reply, tagged with the shop.
 
-    Columns: store_name, item_index, _record (variant object with store_name set).
+    With ``api`` the items endpoint is called live, one request per listed
+    shop; otherwise each shop's latest successful recorded reply in
+    ``responses`` is used.  Columns: store_name, item_index, _record (variant
+    object with store_name set).
     """
     shops = shop_api.latest_listing_shops(listings)
-    best = shop_api.latest_successful(responses).join(shops, "shop_name", "left_semi")
+    if api is not None:
+        best = shop_api.with_items(api.fetch_items(shops)).where(F.col("ok"))
+    else:
+        best = shop_api.latest_successful(responses).join(shops, "shop_name", "left_semi")
     items = best.select("shop_name", F.posexplode(shop_api.ITEMS).alias("item_index", "_item"))
     items = items.where(jv.is_object(F.col("_item")))
     return items.select(
@@ -112,19 +118,30 @@ def tapped_items(listings: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def shop_products_tap_job(tapped: DataFrame, out_dir: str) -> DataFrame:
+    """Write tapped items as a products message stream (SCHEMA first in every file); return the rows written."""
+    rows = tapped.select("store_name", "item_index", jv.canonical_json(F.col("_record")).alias("record"))
+    path = posixpath.join(out_dir, "products")
+    message_io.write_stream(rows, ct.PRODUCTS, path)
+    return rows
+
+
 def shop_products_tap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the shop API into a products message stream; returns the RECORD rows written."""
     tapped = tapped_items(_listings(spark, data_dir), _responses(spark, data_dir))
-    rows = tapped.select("store_name", "item_index", jv.canonical_json(F.col("_record")).alias("record"))
-    out = session.run_dir(spark, "shop_products_tap")
-    message_io.write_stream(rows, ct.PRODUCTS, posixpath.join(out, "products"))
-    return rows
+    return shop_products_tap_job(tapped, session.run_dir(spark, "shop_products_tap"))
 
 
 REPORT_TYPES = "brand string, model string, price double, currency string, quantity bigint, date date, countrycode string, store_name string, valid boolean"
 
 
-def ingest_clean_report_job(spark: SparkSession, listings: DataFrame, responses: DataFrame, out_dir: str) -> DataFrame:
+def ingest_clean_report_job(
+    spark: SparkSession,
+    listings: DataFrame,
+    responses: DataFrame | None,
+    out_dir: str,
+    api: HttpShopApi | None = None,
+) -> DataFrame:
     """Ingest, clean and report in that order, as one callable job.
 
     1. ingest: fetch each listed shop's latest items, tag them with the shop,
@@ -134,7 +151,7 @@ def ingest_clean_report_job(spark: SparkSession, listings: DataFrame, responses:
        distinct valid records;
     3. report: price statistics per brand, written as Parquet.
     """
-    tapped = tapped_items(listings, responses)
+    tapped = tapped_items(listings, responses, api)
     rec = F.col("_record")
     landed = tapped.select(*ct.typed_columns(ct.PRODUCTS, rec), ct.is_valid(ct.PRODUCTS, rec).alias("valid"))
     landing = posixpath.join(out_dir, "landing", "products")

@@ -185,3 +185,24 @@ def test_fanout_with_retries_replays_calls_in_order(spark, data_dir, retries, de
         want.append(row)
     got = shops.fanout_with_retries(spark, data_dir, retries=retries, delay_seconds=delay).collect()
     assert_same_bag(got, want)
+
+
+def test_live_tap_uses_one_request_per_listed_shop(spark, data_dir, tmp_path, monkeypatch):
+    # A fake transport answers from the recorded replies; the API key is made up for the test.
+    from feedyard.sources.rest import HttpShopApi
+
+    monkeypatch.setenv("TEST_SHOP_KEY", "made-up-key")
+    best = {s: r["body"] for s, (_, r, _) in _latest_ok(data_dir).items()}
+
+    def fake_get(url, timeout):
+        from urllib.parse import unquote
+
+        shop = unquote(url.rsplit("/", 1)[1])
+        return (200, best[shop]) if shop in best else (404, '{"error": "not found"}')
+
+    api = HttpShopApi("http://api.example", api_key_env="TEST_SHOP_KEY", retries=0, delay=0.0, partitions=4, get=fake_get)
+    tapped = shops.tapped_items(spark.read.parquet(f"{data_dir}/shop_listings.parquet"), api=api)
+    rows = shops.shop_products_tap_job(tapped, str(tmp_path / "out")).collect()
+    want = [(s, i, _canon(rec)) for s, i, rec in _tapped(data_dir)]
+    assert_same_bag([(r[0], r[1], _canon(json.loads(r[2]))) for r in rows], want)
+    assert all("made-up-key" not in str(r) for r in rows)
