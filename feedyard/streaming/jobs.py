@@ -45,13 +45,23 @@ def landing_stream(spark: SparkSession, source: str, schema: StructType, max_fil
     return reader.parquet(source)
 
 
-def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything that has landed, batch by batch, then stop."""
+def run_available(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    output_mode: str = "append",
+    trigger: dict | None = None,
+) -> None:
+    """Run the stream with ``trigger`` (default: process everything that has landed, then stop).
+
+    Pass for example ``{"processingTime": "5 minutes"}`` to keep the job
+    running; the call then blocks until the query is stopped.
+    """
     q = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
     q.awaitTermination()
@@ -72,7 +82,7 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
 PRODUCT_ROWS = "file_name string, line_no int, " + ct.PRODUCTS.ddl()
 
 
-def ingest_products(spark: SparkSession, feed: DataFrame, out_dir: str) -> tuple[str, str]:
+def ingest_products(spark: SparkSession, feed: DataFrame, out_dir: str, trigger: dict | None = None) -> tuple[str, str]:
     """Append valid product records to ``products``; send the rest to ``quarantine`` with raw text."""
     products_path = posixpath.join(out_dir, "products")
     quarantine_path = posixpath.join(out_dir, "quarantine")
@@ -89,11 +99,11 @@ def ingest_products(spark: SparkSession, feed: DataFrame, out_dir: str) -> tuple
         finally:
             classified.unpersist()
 
-    run_available(feed, handle, posixpath.join(out_dir, "_checkpoint"))
+    run_available(feed, handle, posixpath.join(out_dir, "_checkpoint"), trigger=trigger)
     return products_path, quarantine_path
 
 
-def store_daily_counts(spark: SparkSession, feed: DataFrame, out_dir: str) -> BucketedTable:
+def store_daily_counts(spark: SparkSession, feed: DataFrame, out_dir: str, trigger: dict | None = None) -> BucketedTable:
     """Running count of valid records per (store_name, date), kept in the state store.
 
     The aggregation emits only the keys a batch changed (update mode); each
@@ -108,14 +118,14 @@ def store_daily_counts(spark: SparkSession, feed: DataFrame, out_dir: str) -> Bu
     def handle(batch: DataFrame, epoch: int) -> None:
         table.merge(batch)
 
-    run_available(counts, handle, posixpath.join(out_dir, "_checkpoint"), output_mode="update")
+    run_available(counts, handle, posixpath.join(out_dir, "_checkpoint"), output_mode="update", trigger=trigger)
     return table
 
 
 # --- ratings --------------------------------------------------------------------------------------
 
 
-def clean_ratings_stream(spark: SparkSession, lines: DataFrame, out_dir: str) -> str:
+def clean_ratings_stream(spark: SparkSession, lines: DataFrame, out_dir: str, trigger: dict | None = None) -> str:
     """Append the well-formed typed rating lines of each batch, bound to their own file's header.
 
     Headers seen so far are kept in a table keyed by file_name.  Data lines
@@ -139,21 +149,21 @@ def clean_ratings_stream(spark: SparkSession, lines: DataFrame, out_dir: str) ->
         waiting = data.join(known.select("file_name"), "file_name", "left_anti")
         waiting.write.mode("overwrite").parquet(posixpath.join(pending_root, f"epoch={epoch}"))
 
-    run_available(lines, handle, posixpath.join(out_dir, "_checkpoint"))
+    run_available(lines, handle, posixpath.join(out_dir, "_checkpoint"), trigger=trigger)
     return ratings_path
 
 
 # --- purchases ------------------------------------------------------------------------------------
 
 
-def purchase_upsert_stream(spark: SparkSession, feed: DataFrame, out_dir: str) -> BucketedTable:
+def purchase_upsert_stream(spark: SparkSession, feed: DataFrame, out_dir: str, trigger: dict | None = None) -> BucketedTable:
     """Merge each batch into the purchases table by purchase_id, newest recorded_at winning."""
     table = BucketedTable(posixpath.join(out_dir, "purchases"), "purchase_id", "recorded_at")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         table.merge(batch.select(*pu.COLUMNS))
 
-    run_available(feed, handle, posixpath.join(out_dir, "_checkpoint"))
+    run_available(feed, handle, posixpath.join(out_dir, "_checkpoint"), trigger=trigger)
     return table
 
 
@@ -163,7 +173,7 @@ def _week_of(df: DataFrame) -> DataFrame:
     )
 
 
-def weekly_emea_stream(spark: SparkSession, feed: DataFrame, markets: DataFrame, out_dir: str, report_fn) -> str:
+def weekly_emea_stream(spark: SparkSession, feed: DataFrame, markets: DataFrame, out_dir: str, report_fn, trigger: dict | None = None) -> str:
     """Keep the weekly EMEA report current as purchases stream in, corrections and late rows included.
 
     Per batch: note the weeks the batch's purchases sat in before the batch
@@ -204,5 +214,5 @@ def weekly_emea_stream(spark: SparkSession, feed: DataFrame, markets: DataFrame,
         )
         sinks.rewrite_partitions(report.checkpoint(eager=True), report_path, "week", weeks)
 
-    run_available(feed, handle, posixpath.join(out_dir, "_checkpoint"))
+    run_available(feed, handle, posixpath.join(out_dir, "_checkpoint"), trigger=trigger)
     return report_path
