@@ -27,10 +27,12 @@ def strip_line_ending(line: Column) -> Column:
 
 
 def strip_bom(text: Column) -> Column:
+    """Drop a leading byte-order mark."""
     return F.regexp_replace(text, f"^{BYTE_ORDER_MARK}", "")
 
 
 def is_blank(line: Column) -> Column:
+    """True for an empty line (after its line ending is removed)."""
     return line == F.lit("")
 
 
@@ -51,6 +53,7 @@ def fields(line: Column) -> Column:
 
 
 def empty_to_null(text: Column) -> Column:
+    """An empty field as NULL; other text unchanged."""
     return F.when(text != F.lit(""), text)
 
 

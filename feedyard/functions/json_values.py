@@ -43,14 +43,17 @@ def is_object(v: Column | str) -> Column:
 
 
 def is_array(v: Column | str) -> Column:
+    """True when the value is a JSON array."""
     return F.try_variant_get(v, "$", "array<variant>").isNotNull()
 
 
 def is_string(v: Column | str) -> Column:
+    """True when the value is a JSON string."""
     return json_type(v) == F.lit("STRING")
 
 
 def is_number(v: Column | str) -> Column:
+    """True when the value is a JSON number (integer, decimal or floating)."""
     t = json_type(v)
     return t.isin(*INTEGER_TYPES, *FLOAT_TYPES) | t.startswith("DECIMAL")
 

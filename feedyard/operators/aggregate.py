@@ -30,6 +30,7 @@ def exact_sum(c: Column | str) -> Column:
 
 
 def mean(c: Column | str) -> Column:
+    """Mean as double; NULL when there are no values."""
     return F.avg(_col(c)).cast("double")
 
 

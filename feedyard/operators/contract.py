@@ -50,6 +50,7 @@ class UnsupportedContract(ValueError):
 
 @dataclass(frozen=True)
 class Contract:
+    """A stream's record contract: its name, JSON Schema properties and key properties."""
     stream: str
     schema: dict
     key_properties: tuple[str, ...] = ()

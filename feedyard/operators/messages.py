@@ -52,6 +52,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def is_record_of(stream: str):
+    """True for RECORD messages of ``stream`` whose ``record`` is an object."""
     return (F.col("msg_type") == F.lit("RECORD")) & (F.col("stream") == F.lit(stream)) & F.col(REC).isNotNull()
 
 

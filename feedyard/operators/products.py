@@ -27,6 +27,7 @@ def with_violations(parsed: DataFrame) -> DataFrame:
 
 
 def is_valid_col() -> Column:
+    """True when the record's ``violations`` array is empty."""
     return F.size("violations") == 0
 
 
@@ -36,6 +37,7 @@ def product_lines(lines: DataFrame) -> DataFrame:
 
 
 def typed(record: Column | None = None) -> list[Column]:
+    """The contract's properties as typed columns of a record (default: the parsed ``record``)."""
     return ct.typed_columns(CONTRACT, F.col(msg.REC) if record is None else record)
 
 

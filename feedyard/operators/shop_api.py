@@ -26,6 +26,7 @@ def with_items(responses: DataFrame) -> DataFrame:
 
 
 def successful(responses: DataFrame) -> DataFrame:
+    """Replies with status 200 whose body is a JSON object with an ``items`` array."""
     return with_items(responses).where(F.col("ok"))
 
 

@@ -24,6 +24,7 @@ BUCKET = "bucket"
 
 
 class BucketedTable:
+    """A keyed Parquet table, bucketed by key hash, that takes upserts where the newest version wins."""
     def __init__(self, path: str, key: str | list[str], order: str, buckets: int = 64):
         self.path = path
         self.keys = [key] if isinstance(key, str) else list(key)

@@ -46,11 +46,13 @@ def regional_totals_job(spark: SparkSession, catalog: Catalog, country: str = "c
 
 
 def regional_totals(spark: SparkSession, data_dir: str, country: str = "china") -> DataFrame:
+    """One country's census totals per (country, province), published once to business/chinese_demographics and read back."""
     catalog = lake_catalog(data_dir, session.run_dir(spark, "regional_totals"))
     return regional_totals_job(spark, catalog, country)
 
 
 def province_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inhabitants summed per (country, province) over all census rows."""
     return aggregate_inhabitants_by_province(read_table(spark, data_dir, "demographics"))
 
 

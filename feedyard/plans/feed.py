@@ -96,6 +96,7 @@ def split_feed(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame
 
 
 def quarantine_invalid_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write valid records and the quarantine for the feed; return the quarantine (unparsable lines and invalid records with reasons)."""
     return split_feed(spark, _feed(spark, data_dir), session.run_dir(spark, "quarantine_invalid_products"))
 
 

@@ -88,6 +88,7 @@ def daily_report(purchases: DataFrame, start: dt.date | str) -> DataFrame:
 
 
 def daily_purchase_report(spark: SparkSession, data_dir: str, start: str = "2023-07-01") -> DataFrame:
+    """Per UTC day from ``start`` and currency: purchases, packs and revenue over current purchase versions."""
     return daily_report(_purchases(spark, data_dir), start)
 
 
@@ -119,6 +120,7 @@ def publish_weekly(report: DataFrame, path: str, weeks: list | None = None) -> N
 
 
 def weekly_emea_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly EMEA sales per market country and currency, published with one folder per week and read back."""
     report = weekly_emea_sales(_current_with_time(spark, data_dir), read_table(spark, data_dir, "markets"))
     path = posixpath.join(session.run_dir(spark, "weekly_emea_sales_report"), "report")
     publish_weekly(report, path)
@@ -129,6 +131,7 @@ def weekly_emea_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day_rows(current: DataFrame) -> DataFrame:
+    """Current versions with a purchase time, keyed by their UTC purchase day."""
     return current.where(F.col("purchased_at").isNotNull()).select(
         periods.utc_day("purchased_at").alias("purchase_day"), *pu.COLUMNS
     )

@@ -170,6 +170,7 @@ def ingest_clean_report_job(
 
 
 def ingest_clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price statistics per brand over the distinct valid items of the listed shops, after landing them as CSV."""
     return ingest_clean_report_job(
         spark, _listings(spark, data_dir), _responses(spark, data_dir), session.run_dir(spark, "ingest_clean_report")
     )

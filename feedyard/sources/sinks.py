@@ -51,6 +51,7 @@ def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def partition_folder(path: str, partition_col: str, value) -> str:
+    """The folder of partition ``partition_col=value`` below ``path``."""
     return posixpath.join(path, f"{partition_col}={value}")
 
 

@@ -73,6 +73,7 @@ def append_batch(df: DataFrame, path: str, epoch: int) -> None:
 
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows a streaming job appended, without the batch column (empty before the first batch)."""
     df = sinks.read_parquet_if_exists(spark, path)
     return spark.createDataFrame([], schema) if df is None else df.drop(BATCH)
 
