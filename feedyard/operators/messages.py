@@ -61,7 +61,11 @@ def records(lines: DataFrame, stream: str = "products") -> DataFrame:
     return parse_lines(lines).where(is_record_of(stream))
 
 
-def typed_records(lines: DataFrame, contract: ct.Contract = ct.PRODUCTS, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+def typed_records(
+    lines: DataFrame,
+    contract: ct.Contract = ct.PRODUCTS,
+    keep: tuple[str, ...] = ("file_name", "line_no"),
+) -> DataFrame:
     """One typed row per RECORD line of the contract's stream, repeats kept."""
     recs = records(lines, contract.stream)
     return recs.select(*keep, *ct.typed_columns(contract, F.col(REC)))

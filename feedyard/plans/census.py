@@ -46,7 +46,10 @@ def regional_totals_job(spark: SparkSession, catalog: Catalog, country: str = "c
 
 
 def regional_totals(spark: SparkSession, data_dir: str, country: str = "china") -> DataFrame:
-    """One country's census totals per (country, province), published once to business/chinese_demographics and read back."""
+    """One country's census totals per (country, province), published once and read back.
+
+    The totals go to the catalog entry business/chinese_demographics.
+    """
     catalog = lake_catalog(data_dir, session.run_dir(spark, "regional_totals"))
     return regional_totals_job(spark, catalog, country)
 

@@ -80,13 +80,13 @@ def split_feed(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame
     """
     classified = prod.classify(lines).where(F.col("outcome").isNotNull()).cache()
     try:
-        counts = {r["outcome"]: r["n"] for r in classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+        per_outcome = classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
+        counts = {r["outcome"]: r["n"] for r in per_outcome.collect()}
         log.info("feed split: %s", counts)
         products_path = posixpath.join(out_dir, "products")
         quarantine_path = posixpath.join(out_dir, "quarantine")
-        classified.where(F.col("outcome") == "valid").select("file_name", "line_no", *ct.PRODUCTS.properties).write.parquet(
-            products_path
-        )
+        valid = classified.where(F.col("outcome") == "valid")
+        valid.select("file_name", "line_no", *ct.PRODUCTS.properties).write.parquet(products_path)
         classified.where(F.col("outcome") != "valid").select(
             "file_name", "line_no", F.col("outcome").alias("reason"), "line"
         ).write.parquet(quarantine_path)
@@ -96,7 +96,10 @@ def split_feed(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame
 
 
 def quarantine_invalid_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write valid records and the quarantine for the feed; return the quarantine (unparsable lines and invalid records with reasons)."""
+    """Write valid records and the quarantine for the feed; return the quarantine.
+
+    The quarantine holds unparsable lines and invalid records, with reasons.
+    """
     return split_feed(spark, _feed(spark, data_dir), session.run_dir(spark, "quarantine_invalid_products"))
 
 
@@ -302,7 +305,8 @@ def publish_by_date(records: DataFrame, path: str, dates: list | None = None) ->
     if dates is None:
         sinks.overwrite_partitions(records, path, "date")
     else:
-        sinks.rewrite_partitions(records.where(F.col("date").isin(*dates)).checkpoint(eager=True), path, "date", dates)
+        rows = records.where(F.col("date").isin(*dates)).checkpoint(eager=True)
+        sinks.rewrite_partitions(rows, path, "date", dates)
 
 
 def publish_products_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,7 +351,8 @@ def spelling_variants(names: DataFrame, collation: str = NAME_COLLATION) -> Data
     (the most used spelling of its group; ties to the greater text), spelling
     and records, for groups with two or more spellings.
     """
-    spellings = names.where(F.col("name").isNotNull()).groupBy("field", "name").agg(F.count(F.lit(1)).alias("records"))
+    named = names.where(F.col("name").isNotNull())
+    spellings = named.groupBy("field", "name").agg(F.count(F.lit(1)).alias("records"))
     key = F.collate(F.col("name"), collation)
     groups = (
         spellings.groupBy("field", key.alias("_key"))
@@ -403,7 +408,9 @@ def missing_feed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     so its size is bounded by the number of days, not by the data.
     """
     files = _feed(spark, data_dir).groupBy("file_name").agg(F.min("landed_at").alias("_landed"))
-    files = files.select(periods.utc_day("_landed").alias("landed_day"), dated_day(F.col("file_name")).alias("dated_day"))
+    files = files.select(
+        periods.utc_day("_landed").alias("landed_day"), dated_day(F.col("file_name")).alias("dated_day")
+    )
     span = files.agg(F.min("landed_day").alias("lo"), F.max("landed_day").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     landed = files.select(F.col("landed_day").alias("day")).distinct()

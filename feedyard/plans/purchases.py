@@ -61,7 +61,8 @@ def purchases_dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchases_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into a persistent purchases table in two batches, then merge a batch again."""
     feed = _purchases(spark, data_dir)
-    table = BucketedTable(posixpath.join(session.run_dir(spark, "purchases_upsert"), "purchases"), "purchase_id", "recorded_at")
+    path = posixpath.join(session.run_dir(spark, "purchases_upsert"), "purchases")
+    table = BucketedTable(path, "purchase_id", "recorded_at")
     lo, hi = feed.agg(F.min("recorded_at"), F.max("recorded_at")).first()
     if lo is not None:
         middle = lo + (hi - lo) / 2

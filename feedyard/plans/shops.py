@@ -40,7 +40,8 @@ def latest_shop_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_items_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per item of every successful reply, the item kept as JSON text."""
     flat = shop_api.items_flat(_responses(spark, data_dir))
-    return flat.select("response_id", "shop_name", F.col("item_index").cast("int"), jv.canonical_json(F.col("_item")).alias("item"))
+    item = jv.canonical_json(F.col("_item")).alias("item")
+    return flat.select("response_id", "shop_name", F.col("item_index").cast("int"), item)
 
 
 def first_item_per_shop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +91,22 @@ def rest_fanout_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return RecordedShopApi(_responses(spark, data_dir)).fetch_items(shops).select("shop_name", "response_id", "body")
 
 
-def fanout_with_retries(spark: SparkSession, data_dir: str, retries: int = 2, delay_seconds: float = 30.0) -> DataFrame:
+def fanout_with_retries(
+    spark: SparkSession,
+    data_dir: str,
+    retries: int = 2,
+    delay_seconds: float = 30.0,
+) -> DataFrame:
     """Fetch every listed shop, retrying failed calls after a delay up to ``retries`` times."""
     shops = shop_api.latest_listing_shops(_listings(spark, data_dir))
     return RecordedShopApi(_responses(spark, data_dir)).fetch_with_retries(shops, retries, delay_seconds)
 
 
-def tapped_items(listings: DataFrame, responses: DataFrame | None = None, api: HttpShopApi | None = None) -> DataFrame:
+def tapped_items(
+    listings: DataFrame,
+    responses: DataFrame | None = None,
+    api: HttpShopApi | None = None,
+) -> DataFrame:
     """Items of each listed shop's reply, tagged with the shop.
 
     With ``api`` the items endpoint is called live, one request per listed
@@ -132,7 +142,7 @@ def shop_products_tap(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop_products_tap_job(tapped, session.run_dir(spark, "shop_products_tap"))
 
 
-REPORT_TYPES = "brand string, model string, price double, currency string, quantity bigint, date date, countrycode string, store_name string, valid boolean"
+REPORT_TYPES = ct.PRODUCTS.ddl() + ", valid boolean"
 
 
 def ingest_clean_report_job(
@@ -193,7 +203,8 @@ FROM shop_responses GROUP BY shop_name
 """
 
 LATEST_SHOP_RESPONSES_SQL = f"""
-SELECT shop_name, response_id, requested_at, CAST(CASE WHEN json_valid(body) THEN json_array_length(body, '$.items') END AS INTEGER) AS items
+SELECT shop_name, response_id, requested_at,
+       CAST(CASE WHEN json_valid(body) THEN json_array_length(body, '$.items') END AS INTEGER) AS items
 FROM shop_responses WHERE coalesce({_OK_REPLY}, false)
 QUALIFY row_number() OVER (PARTITION BY shop_name ORDER BY requested_at DESC, response_id DESC) = 1
 """

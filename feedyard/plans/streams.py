@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedyard import session
 from feedyard.operators import purchases as pu
+from feedyard.operators import ratings as rt
 from feedyard.plans.purchases import weekly_emea_sales
 from feedyard.sources.catalog import read_table
 from feedyard.streaming import jobs
@@ -42,7 +43,7 @@ def streaming_ratings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed typed rating lines appended as their files land."""
     out = session.run_dir(spark, "streaming_ratings_clean")
     path = jobs.clean_ratings_stream(spark, _stream(spark, data_dir, "rating_lines"), out)
-    return jobs.read_appended(spark, path, "file_name string, line_no int, brand string, model string, absorption_rate tinyint, comfort tinyint")
+    return jobs.read_appended(spark, path, rt.TYPED_SCHEMA)
 
 
 def streaming_purchase_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,7 +166,9 @@ class RecordedShopApi:
             eligible.where("ok").select("shop_name", "requested_at", "response_id", "body"),
             "shop_name", ["requested_at", "response_id"],
         )
-        ok_at = first_ok.select("shop_name", F.col("requested_at").alias("_ok_t"), F.col("response_id").alias("_ok_id"))
+        ok_at = first_ok.select(
+            "shop_name", F.col("requested_at").alias("_ok_t"), F.col("response_id").alias("_ok_id")
+        )
         before = eligible.join(ok_at, "shop_name", "left")
         earlier = F.col("_ok_t").isNull() | (F.struct("requested_at", "response_id") < F.struct("_ok_t", "_ok_id"))
         failures = before.where(earlier).groupBy("shop_name").agg(F.count(F.lit(1)).alias("_failed"))

@@ -37,7 +37,12 @@ log = logging.getLogger(__name__)
 BATCH = "batch_id"
 
 
-def landing_stream(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+def landing_stream(
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """A streaming DataFrame over the Parquet files of a landing folder or glob."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -83,7 +88,12 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
 PRODUCT_ROWS = "file_name string, line_no int, " + ct.PRODUCTS.ddl()
 
 
-def ingest_products(spark: SparkSession, feed: DataFrame, out_dir: str, trigger: dict | None = None) -> tuple[str, str]:
+def ingest_products(
+    spark: SparkSession,
+    feed: DataFrame,
+    out_dir: str,
+    trigger: dict | None = None,
+) -> tuple[str, str]:
     """Append valid product records to ``products``; send the rest to ``quarantine`` with raw text."""
     products_path = posixpath.join(out_dir, "products")
     quarantine_path = posixpath.join(out_dir, "quarantine")
@@ -104,7 +114,12 @@ def ingest_products(spark: SparkSession, feed: DataFrame, out_dir: str, trigger:
     return products_path, quarantine_path
 
 
-def store_daily_counts(spark: SparkSession, feed: DataFrame, out_dir: str, trigger: dict | None = None) -> BucketedTable:
+def store_daily_counts(
+    spark: SparkSession,
+    feed: DataFrame,
+    out_dir: str,
+    trigger: dict | None = None,
+) -> BucketedTable:
     """Running count of valid records per (store_name, date), kept in the state store.
 
     The aggregation emits only the keys a batch changed (update mode); each
@@ -157,7 +172,12 @@ def clean_ratings_stream(spark: SparkSession, lines: DataFrame, out_dir: str, tr
 # --- purchases ------------------------------------------------------------------------------------
 
 
-def purchase_upsert_stream(spark: SparkSession, feed: DataFrame, out_dir: str, trigger: dict | None = None) -> BucketedTable:
+def purchase_upsert_stream(
+    spark: SparkSession,
+    feed: DataFrame,
+    out_dir: str,
+    trigger: dict | None = None,
+) -> BucketedTable:
     """Merge each batch into the purchases table by purchase_id, newest recorded_at winning."""
     table = BucketedTable(posixpath.join(out_dir, "purchases"), "purchase_id", "recorded_at")
 
@@ -174,7 +194,14 @@ def _week_of(df: DataFrame) -> DataFrame:
     )
 
 
-def weekly_emea_stream(spark: SparkSession, feed: DataFrame, markets: DataFrame, out_dir: str, report_fn, trigger: dict | None = None) -> str:
+def weekly_emea_stream(
+    spark: SparkSession,
+    feed: DataFrame,
+    markets: DataFrame,
+    out_dir: str,
+    report_fn,
+    trigger: dict | None = None,
+) -> str:
     """Keep the weekly EMEA report current as purchases stream in, corrections and late rows included.
 
     Per batch: note the weeks the batch's purchases sat in before the batch
@@ -195,7 +222,10 @@ def weekly_emea_stream(spark: SparkSession, feed: DataFrame, markets: DataFrame,
         noted = sinks.read_parquet_if_exists(spark, intent)
         if noted is None:
             before = current.rows_for(spark, ids, current.buckets_of(ids))
-            old_weeks = _week_of(before).select("week") if before is not None else spark.createDataFrame([], "week string")
+            if before is None:
+                old_weeks = spark.createDataFrame([], "week string")
+            else:
+                old_weeks = _week_of(before).select("week")
             old_weeks.distinct().write.mode("overwrite").parquet(intent)
             noted = spark.read.parquet(intent)
         current.merge(batch)
