@@ -42,7 +42,7 @@ class BucketedTable:
         spark = updates.sparkSession
         session.shared_root(spark)
         newest = latest(updates, self.keys, self.order).withColumn(BUCKET, self.bucket_of())
-        newest = newest.checkpoint(eager=True)
+        newest = session.checkpointed(newest)
         touched = sorted(r[0] for r in newest.select(BUCKET).distinct().collect())
         if not touched:
             return []
@@ -52,7 +52,7 @@ class BucketedTable:
             merged = latest(current.unionByName(newest), self.keys, self.order)
         else:
             merged = newest
-        merged = merged.checkpoint(eager=True)
+        merged = session.checkpointed(merged)
         sinks.overwrite_partitions(merged, self.path, BUCKET)
         return touched
 

@@ -305,7 +305,7 @@ def publish_by_date(records: DataFrame, path: str, dates: list | None = None) ->
     if dates is None:
         sinks.overwrite_partitions(records, path, "date")
     else:
-        rows = records.where(F.col("date").isin(*dates)).checkpoint(eager=True)
+        rows = session.checkpointed(records.where(F.col("date").isin(*dates)))
         sinks.rewrite_partitions(rows, path, "date", dates)
 
 

@@ -117,7 +117,7 @@ def publish_weekly(report: DataFrame, path: str, weeks: list | None = None) -> N
     if weeks is None:
         sinks.overwrite_partitions(with_week, path, "week")
     else:
-        sinks.rewrite_partitions(with_week.checkpoint(eager=True), path, "week", weeks)
+        sinks.rewrite_partitions(session.checkpointed(with_week), path, "week", weeks)
 
 
 def weekly_emea_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def rewrite_days(purchases: DataFrame, path: str, days: list[dt.date] | None = N
         sinks.overwrite_partitions(rows, path, "purchase_day")
     else:
         # Only the rewritten days are materialised (checkpoint), then written.
-        rows = rows.where(F.col("purchase_day").isin(*days)).checkpoint(eager=True)
+        rows = session.checkpointed(rows.where(F.col("purchase_day").isin(*days)))
         sinks.rewrite_partitions(rows, path, "purchase_day", days)
 
 

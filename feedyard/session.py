@@ -12,7 +12,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -44,3 +44,9 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def state_dir(spark: SparkSession, job: str, name: str) -> str:
     """A stable folder for state that must outlive a run, such as a ledger or checkpoint."""
     return posixpath.join(shared_root(spark), "feedyard", job, name)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, with its lineage cut."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedyard import session
 from feedyard.functions import json_values as jv
 from feedyard.operators.versions import earliest, latest
 
@@ -141,44 +142,51 @@ class RecordedShopApi:
         return keys.join(replies, "shop_name", "left")
 
     def fetch_with_retries(self, shops: DataFrame, retries: int, delay_seconds: float = 0.0) -> DataFrame:
-        """Replay each shop's calls in time order as a first attempt and its retries.
-
-        A call counts as a retry only if it came at least ``delay_seconds``
-        after the shop's first call.  The shop succeeds at the first successful
-        call among its first ``1 + retries`` attempts.  Columns: shop_name,
-        attempts, succeeded, response_id, requested_at, body.  Aggregates only
-        (no per-shop sort), so a shop called a million times is combined on the
-        map side.
+        """Replay each listed shop's calls as a first attempt and up to ``retries`` retries.
+
+        The first attempt is the shop's first recorded call.  After a failed
+        attempt, the retry is the next recorded call made at least
+        ``delay_seconds`` later.  The shop succeeds at the first successful
+        attempt.  Columns: shop_name, attempts, succeeded, response_id,
+        requested_at, body (the reply of the successful attempt).
+
+        Each attempt is one round of a join and an earliest-per-shop
+        aggregate (combined on the map side, so a shop called a million
+        times is no hot spot); there are at most ``1 + retries`` rounds.
         """
         keys = shops.select("shop_name").distinct()
         body = jv.parse(F.col("body"))
         ok = (F.col("status_code") == 200) & jv.as_array(jv.field(body, "items")).isNotNull()
         calls = self.responses.join(keys, "shop_name", "left_semi").select(
-            "shop_name", "response_id", "requested_at", "body", F.coalesce(ok, F.lit(False)).alias("ok")
-        )
-        first = calls.groupBy("shop_name").agg(F.min("requested_at").alias("_first"))
-        calls = calls.join(first, "shop_name")
-        eligible = calls.where(
-            (F.col("requested_at") == F.col("_first"))
-            | (F.unix_micros("requested_at") - F.unix_micros("_first") >= F.lit(int(delay_seconds * 1_000_000)))
-        )
-        first_ok = earliest(
-            eligible.where("ok").select("shop_name", "requested_at", "response_id", "body"),
-            "shop_name", ["requested_at", "response_id"],
-        )
-        ok_at = first_ok.select(
-            "shop_name", F.col("requested_at").alias("_ok_t"), F.col("response_id").alias("_ok_id")
+            "shop_name", "requested_at", "response_id", F.coalesce(ok, F.lit(False)).alias("ok"), "body"
         )
-        before = eligible.join(ok_at, "shop_name", "left")
-        earlier = F.col("_ok_t").isNull() | (F.struct("requested_at", "response_id") < F.struct("_ok_t", "_ok_id"))
-        failures = before.where(earlier).groupBy("shop_name").agg(F.count(F.lit(1)).alias("_failed"))
-        out = keys.join(failures, "shop_name", "left").join(first_ok, "shop_name", "left")
-        failed = F.coalesce(F.col("_failed"), F.lit(0))
-        succeeded = F.col("response_id").isNotNull() & (failed <= F.lit(retries))
-        attempts = F.least(failed + F.when(succeeded, 1).otherwise(0), F.lit(retries + 1))
+        delay = int(delay_seconds * 1_000_000)
+        attempt = earliest(calls, "shop_name", ["requested_at", "response_id"]).withColumn("attempts", F.lit(1))
+        settled = None
+        for n in range(2, retries + 2):
+            done = attempt.where("ok")
+            settled = done if settled is None else settled.unionByName(done)
+            failed = attempt.where(~F.col("ok")).select(
+                "shop_name", F.col("requested_at").alias("_t"), F.col("response_id").alias("_id"), "attempts"
+            )
+            later = calls.join(failed, "shop_name").where(
+                (F.unix_micros("requested_at") >= F.unix_micros("_t") + F.lit(delay))
+                & (F.struct("requested_at", "response_id") > F.struct("_t", "_id"))
+            )
+            retried = earliest(later.select(*calls.columns), "shop_name", ["requested_at", "response_id"])
+            # Shops with no later call stay at their failed attempt.
+            stuck = failed.join(retried.select("shop_name"), "shop_name", "left_anti").select(
+                "shop_name", F.col("_t").alias("requested_at"), F.col("_id").alias("response_id"),
+                F.lit(False).alias("ok"), F.lit(None).cast("string").alias("body"), "attempts",
+            )
+            settled = settled.unionByName(stuck)
+            attempt = session.checkpointed(retried.withColumn("attempts", F.lit(n)))
+        last = attempt if settled is None else settled.unionByName(attempt)
+        out = keys.join(last, "shop_name", "left")
+        succeeded = F.coalesce(F.col("ok"), F.lit(False))
         return out.select(
             "shop_name",
-            attempts.cast("int").alias("attempts"),
+            F.coalesce(F.col("attempts"), F.lit(0)).cast("int").alias("attempts"),
             succeeded.alias("succeeded"),
             F.when(succeeded, F.col("response_id")).alias("response_id"),
             F.when(succeeded, F.col("requested_at")).alias("requested_at"),

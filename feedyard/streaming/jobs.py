@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedyard import session
 from feedyard.functions import periods
 from feedyard.operators import contract as ct
 from feedyard.operators import products as prod
@@ -160,7 +161,7 @@ def clean_ratings_stream(spark: SparkSession, lines: DataFrame, out_dir: str, tr
         if previous is not None:
             data = data.unionByName(previous)
         known = headers.read(spark)
-        lines_now = known.unionByName(data).checkpoint(eager=True)
+        lines_now = session.checkpointed(known.unionByName(data))
         append_batch(rt.well_formed(lines_now), ratings_path, epoch)
         waiting = data.join(known.select("file_name"), "file_name", "left_anti")
         waiting.write.mode("overwrite").parquet(posixpath.join(pending_root, f"epoch={epoch}"))
@@ -216,7 +217,7 @@ def weekly_emea_stream(
     intents = posixpath.join(out_dir, "_intents")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch = batch.select(*pu.COLUMNS).checkpoint(eager=True)
+        batch = session.checkpointed(batch.select(*pu.COLUMNS))
         ids = batch.select("purchase_id").distinct()
         intent = posixpath.join(intents, f"epoch={epoch}")
         noted = sinks.read_parquet_if_exists(spark, intent)
@@ -238,12 +239,12 @@ def weekly_emea_stream(
         if stored is not None:
             kept = stored.where(F.col("week").isin(*weeks)).join(ids, "purchase_id", "left_anti")
             rows = kept.unionByName(rows)
-        rows = rows.checkpoint(eager=True)
+        rows = session.checkpointed(rows)
         sinks.rewrite_partitions(rows, by_week, "week", weeks)
         report = report_fn(rows.drop("week"), markets).withColumn(
             "week", periods.utc_day("week_start").cast("string")
         )
-        sinks.rewrite_partitions(report.checkpoint(eager=True), report_path, "week", weeks)
+        sinks.rewrite_partitions(session.checkpointed(report), report_path, "week", weeks)
 
     run_available(feed, handle, posixpath.join(out_dir, "_checkpoint"), trigger=trigger)
     return report_path

@@ -174,14 +174,19 @@ def test_fanout_with_retries_replays_calls_in_order(spark, data_dir, retries, de
     want = []
     for s in _listed(data_dir):
         cs = sorted(calls.get(s, []), key=lambda r: (r["requested_at"], r["response_id"]))
-        if cs:
-            first = cs[0]["requested_at"]
-            cs = [c for c in cs if c["requested_at"] == first or c["requested_at"] - first >= dt.timedelta(seconds=delay)]
-        row = (s, min(len(cs), retries + 1), False, None, None, None)
-        for i, c in enumerate(cs[: retries + 1]):
-            if _ok_items(c) is not None:
-                row = (s, i + 1, True, c["response_id"], c["requested_at"], c["body"])
+        row = (s, 0, False, None, None, None)
+        prev, n = None, 0
+        while n < retries + 1:
+            nxt = next((c for c in cs if prev is None or (
+                (c["requested_at"], c["response_id"]) > (prev["requested_at"], prev["response_id"])
+                and c["requested_at"] - prev["requested_at"] >= dt.timedelta(seconds=delay))), None)
+            if nxt is None:
                 break
+            n, prev = n + 1, nxt
+            if _ok_items(nxt) is not None:
+                row = (s, n, True, nxt["response_id"], nxt["requested_at"], nxt["body"])
+                break
+            row = (s, n, False, None, None, None)
         want.append(row)
     got = shops.fanout_with_retries(spark, data_dir, retries=retries, delay_seconds=delay).collect()
     assert_same_bag(got, want)
