@@ -92,6 +92,7 @@ def test_contract_conflicts(spark):
 
 
 def test_csv_fields_and_scores(spark):
+    # Made-up ratings lines for the test: quoted commas, doubled quotes, bad scores.
     rows = [('"Niño, Ltd",3m,2,4',), ('a,"say ""hi""",,x',), ("a,b,300,-128",), ("a,b, 4,+5",), ("a,b,0003,3.5",)]
     df = spark.createDataFrame(rows, "line string").select(cf.fields(F.col("line")).alias("f"))
     got = [r[0] for r in df.collect()]
