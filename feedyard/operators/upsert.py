@@ -37,24 +37,22 @@ class BucketedTable:
     def _stored(self, spark: SparkSession) -> DataFrame | None:
         return sinks.read_parquet_if_exists(spark, self.path)
 
-    def merge(self, updates: DataFrame) -> list[int]:
-        """Upsert ``updates``; returns the buckets that were rewritten."""
+    def merge(self, updates: DataFrame) -> None:
+        """Upsert ``updates``: per key the row with the greatest ordering column wins."""
         spark = updates.sparkSession
-        session.shared_root(spark)
         newest = latest(updates, self.keys, self.order).withColumn(BUCKET, self.bucket_of())
+        stored = self._stored(spark)
+        if stored is None:
+            # First merge: nothing to combine with, so the newest rows are the table.
+            sinks.overwrite_partitions(newest, self.path, BUCKET)
+            return
         newest = session.checkpointed(newest)
         touched = sorted(r[0] for r in newest.select(BUCKET).distinct().collect())
         if not touched:
-            return []
-        stored = self._stored(spark)
-        if stored is not None:
-            current = stored.where(F.col(BUCKET).isin(*touched))
-            merged = latest(current.unionByName(newest), self.keys, self.order)
-        else:
-            merged = newest
-        merged = session.checkpointed(merged)
+            return
+        current = stored.where(F.col(BUCKET).isin(*touched))
+        merged = session.checkpointed(latest(current.unionByName(newest), self.keys, self.order))
         sinks.overwrite_partitions(merged, self.path, BUCKET)
-        return touched
 
     def rows_for(self, spark: SparkSession, keys: DataFrame, buckets: list[int]) -> DataFrame | None:
         """Current rows of the given keys, reading only ``buckets``; None before the first merge."""
