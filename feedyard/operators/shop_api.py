@@ -65,25 +65,33 @@ def api_typed(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return flat.select(*keep, *cols)
 
 
-def listed_shops(listings: DataFrame) -> DataFrame:
-    """One row per (successful listing, distinct string name): position of first occurrence and copies."""
+def successful_listings(listings: DataFrame) -> DataFrame:
+    """Listings with status 200 whose body is a JSON object with a ``shops`` array (as ``_shops``)."""
     body = jv.parse(F.col("body"))
     shops = F.when(F.col("status_code") == 200, jv.as_array(jv.field(body, "shops")))
-    ok = listings.select("listing_id", "requested_at", shops.alias("_shops")).where(F.col("_shops").isNotNull())
+    return listings.select("listing_id", "requested_at", shops.alias("_shops")).where(F.col("_shops").isNotNull())
+
+
+def _names(ok: DataFrame) -> DataFrame:
     names = ok.select("listing_id", "requested_at", F.posexplode("_shops").alias("pos", "_name"))
-    names = names.where(jv.is_string(F.col("_name"))).withColumn("shop_name", jv.as_string(F.col("_name")))
-    return names.groupBy("listing_id", "requested_at", "shop_name").agg(
+    return names.where(jv.is_string(F.col("_name"))).withColumn("shop_name", jv.as_string(F.col("_name")))
+
+
+def listed_shops(listings: DataFrame) -> DataFrame:
+    """One row per (successful listing, distinct string name): position of first occurrence and copies."""
+    return _names(successful_listings(listings)).groupBy("listing_id", "requested_at", "shop_name").agg(
         F.min("pos").cast("int").alias("first_position"), F.count(F.lit(1)).cast("int").alias("copies")
     )
 
 
 def latest_listing_shops(listings: DataFrame) -> DataFrame:
-    """Distinct shop names of the latest successful listing (all listings tied on requested_at)."""
-    shops = listed_shops(listings)
-    newest = shops.agg(F.max("requested_at").alias("_t"))
+    """Distinct shop names of the latest successful listing (all listings tied on requested_at).
+
+    The latest listing is chosen among all successful ones, so a latest
+    listing with an empty array lists no shops.
+    """
+    ok = successful_listings(listings)
+    newest = ok.agg(F.max("requested_at").alias("_t"))
     # One-row aggregate joined on equality: planned as a broadcast of a single row.
-    return (
-        shops.join(F.broadcast(newest), shops["requested_at"] == newest["_t"])
-        .select("shop_name")
-        .distinct()
-    )
+    latest = ok.join(F.broadcast(newest), ok["requested_at"] == newest["_t"]).drop("_t")
+    return _names(latest).select("shop_name").distinct()

@@ -246,3 +246,22 @@ def test_rewrite_partitions_clears_emptied_and_keeps_others(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("day", "v").collect())
     assert got == [("b", 30), ("c", 4)]
     assert _files(os.path.join(path, "day=c")) == before_c
+
+
+def test_latest_listing_with_empty_array_lists_no_shops(spark):
+    import datetime as dt
+
+    from feedyard.operators import shop_api
+
+    # Made-up listings: the newest successful one is empty; a newer failed one is ignored.
+    rows = [
+        (1, dt.datetime(2024, 1, 1), 200, '{"shops": ["A", "B", 5, "A"]}'),
+        (2, dt.datetime(2024, 2, 1), 200, '{"shops": []}'),
+        (3, dt.datetime(2024, 3, 1), 502, "<html>bad gateway</html>"),
+    ]
+    listings = spark.createDataFrame(rows, "listing_id bigint, requested_at timestamp, status_code int, body string")
+    assert shop_api.latest_listing_shops(listings).count() == 0
+    first = shop_api.latest_listing_shops(listings.where("listing_id = 1")).collect()
+    assert sorted(r[0] for r in first) == ["A", "B"]
+    got = {r["shop_name"]: (r["first_position"], r["copies"]) for r in shop_api.listed_shops(listings).collect()}
+    assert got == {"A": (0, 2), "B": (1, 1)}
