@@ -21,11 +21,23 @@ COLUMNS = [
 MARKET_LOOKUP_MAX_ROWS = 10_000
 
 
-def current_versions(purchases: DataFrame) -> DataFrame:
-    """Per purchase_id the row with the greatest recorded_at (rows tied on it are identical)."""
+def current_versions(purchases: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per purchase_id the row with the greatest recorded_at (rows tied on it are identical).
+
+    With ``columns``, only those columns (plus the key and recorded_at) are
+    kept before the pick, so the scan reads and the shuffle moves only what a
+    report uses; this gives the same rows because tied rows are identical.
+    """
+    if columns is not None:
+        keep = ["purchase_id", "recorded_at"] + [c for c in columns if c not in ("purchase_id", "recorded_at")]
+        purchases = purchases.select(*keep)
     return latest(purchases, "purchase_id", "recorded_at")
 
 
+# The columns the sales reports read.
+REPORT_COLUMNS = ["purchased_at", "country", "quantity", "price", "currency"]
+
+
 def sales_measures() -> list[Column]:
     """purchases (rows), packs (sum of quantity) and revenue (sum of quantity * price)."""
     return [

@@ -77,12 +77,14 @@ def purchases_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_with_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pu.current_versions(_purchases(spark, data_dir)).where(F.col("purchased_at").isNotNull())
+    """Current versions with a purchase time, reduced to the columns the sales reports read."""
+    cur = pu.current_versions(_purchases(spark, data_dir), pu.REPORT_COLUMNS)
+    return cur.where(F.col("purchased_at").isNotNull())
 
 
 def daily_report(purchases: DataFrame, start: dt.date | str) -> DataFrame:
     """Per UTC day from ``start`` and currency: purchases, packs and revenue over current versions."""
-    cur = pu.current_versions(purchases).where(
+    cur = pu.current_versions(purchases, pu.REPORT_COLUMNS).where(
         F.unix_micros("purchased_at") >= F.lit(periods.date_start_micros(start))
     )
     return cur.groupBy(periods.utc_day("purchased_at").alias("day"), "currency").agg(*pu.sales_measures())

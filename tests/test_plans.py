@@ -55,3 +55,10 @@ def test_market_lookup_is_broadcast(spark, sf01):
     cur = pu.current_versions(spark.read.parquet(f"{sf01}/purchases.parquet"))
     p = plan_of(pu.match_markets(cur, spark.read.parquet(f"{sf01}/markets.parquet")))
     assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
+
+
+def test_period_reports_read_only_the_columns_they_use(spark, sf01):
+    for job in (purchases.daily_purchase_report, purchases.odd_day_purchase_report):
+        p = plan_of(job(spark, sf01))
+        schema = p.split("ReadSchema: ")[1].split("\n")[0]
+        assert "store_name" not in schema and "salary" not in schema and "brand" not in schema, schema
