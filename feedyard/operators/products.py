@@ -61,7 +61,7 @@ def record_json(record: Column) -> Column:
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Each line's outcome (valid, invalid, unparsable or NULL for other messages) with typed values and raw text."""
+    """Each line's outcome (valid, invalid, unparsable or NULL for other messages), typed values and raw text."""
     parsed = with_violations(msg.parse_lines(lines))
     product = msg.is_record_of("products")
     valid = product & is_valid_col()
@@ -70,4 +70,6 @@ def classify(lines: DataFrame) -> DataFrame:
         .when(valid, F.lit("valid"))
         .when(product, F.lit("invalid"))
     )
-    return parsed.select("file_name", "line_no", outcome.alias("outcome"), *typed(), "line")
+    # Raw text is kept only where a quarantine needs it, not for valid records.
+    line = F.when(outcome != F.lit("valid"), F.col("line")).alias("line")
+    return parsed.select("file_name", "line_no", outcome.alias("outcome"), *typed(), line)
