@@ -305,7 +305,8 @@ def publish_by_date(records: DataFrame, path: str, dates: list | None = None) ->
     if dates is None:
         sinks.overwrite_partitions(records, path, "date")
     else:
-        rows = session.checkpointed(records.where(F.col("date").isin(*dates)))
+        wanted = [str(d) for d in dates]
+        rows = session.checkpointed(records.where(F.col("date").cast("string").isin(*wanted)))
         sinks.rewrite_partitions(rows, path, "date", dates)
 
 

@@ -151,7 +151,8 @@ def rewrite_days(purchases: DataFrame, path: str, days: list[dt.date] | None = N
         sinks.overwrite_partitions(rows, path, "purchase_day")
     else:
         # Only the rewritten days are materialised (checkpoint), then written.
-        rows = session.checkpointed(rows.where(F.col("purchase_day").isin(*days)))
+        wanted = [str(d) for d in days]
+        rows = session.checkpointed(rows.where(F.col("purchase_day").cast("string").isin(*wanted)))
         sinks.rewrite_partitions(rows, path, "purchase_day", days)
 
 

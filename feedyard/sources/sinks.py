@@ -83,14 +83,16 @@ def rewrite_partitions(df: DataFrame, path: str, partition_col: str, values: lis
     ``df`` is read twice (for the partitions it holds, then for the write), so
     pass a checkpointed or cheap DataFrame.
     """
-    rows = df.where(F.col(partition_col).isin(*values))
-    present = {r[0] for r in rows.select(partition_col).distinct().collect()}
+    # Values compare as their folder text, so a date and its ISO text name the same partition.
+    texts = sorted({str(v) for v in values})
+    rows = df.where(F.col(partition_col).cast("string").isin(*texts))
+    present = {str(r[0]) for r in rows.select(partition_col).distinct().collect()}
     if present:
         overwrite_partitions(rows, path, partition_col, fmt)
     empty = rows.drop(partition_col).where(F.lit(False))
-    for value in values:
-        if value not in present:
-            replace_partition(empty, path, partition_col, value, fmt)
+    for text in texts:
+        if text not in present:
+            replace_partition(empty, path, partition_col, text, fmt)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
