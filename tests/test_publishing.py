@@ -51,3 +51,18 @@ def test_rerun_one_week_of_the_report(spark, sf001, tmp_path):
     assert spark.read.parquet(path).where(F.col("week") == F.lit(week)).count() == 0
     purchases.publish_weekly(report, path, [week])
     assert_same_bag(spark.read.parquet(path).drop("week").collect(), first)
+
+
+def test_rewriting_days_in_any_order_or_twice(spark, sf001, tmp_path):
+    feed_rows = read_table(spark, sf001, "purchases")
+    days = sorted(r[0] for r in purchases.day_rows(pu.current_versions(feed_rows)).select("purchase_day").distinct().collect())
+    a, b = str(tmp_path / "a"), str(tmp_path / "b")
+    purchases.rewrite_days(feed_rows, a)
+    purchases.rewrite_days(feed_rows, b)
+    purchases.rewrite_days(feed_rows, a, [days[0], days[-1]])
+    purchases.rewrite_days(feed_rows, a, [days[-1]])
+    purchases.rewrite_days(feed_rows, b, [days[-1]])
+    purchases.rewrite_days(feed_rows, b, [str(days[0])])  # a day given as text names the same partition
+    want = purchases.day_rows(pu.current_versions(feed_rows)).collect()
+    for path in (a, b):
+        assert_same_bag(spark.read.parquet(path).select("purchase_day", *pu.COLUMNS).collect(), want)
