@@ -18,7 +18,7 @@ import math
 import os
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -146,18 +146,37 @@ class PrefixTable:
         return out[::-1]
 
 
-class Encoder(dict):
-    """Encodes whole texts; remembers the packed ids of pieces, by piece."""
+class Memory(dict):
+    """Results by piece of text, in bounded room.
 
-    def __init__(self, vocabulary: Vocabulary):
+    When it is full, entries not used since it was last full are dropped.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
-        self.vocabulary = vocabulary
-        self.split = regex.compile(SPLIT)
-        self.words = _Words(self)
+        self.encode = encode
+        self.before: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(PrefixTable(self.vocabulary, piece.encode()).ids(), ID).tobytes()
-        return _remember(self, piece, ids)
+        ids = self.before.get(piece)
+        if ids is None:
+            ids = self.encode(piece)
+        if len(piece) <= 64:
+            if len(self) >= REMEMBERED:
+                self.before = dict(self)
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
+class Encoder:
+    """Encodes whole texts into packed ids."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.split = regex.compile(SPLIT)
+        self.pieces = Memory(lambda piece: np.array(PrefixTable(vocabulary, piece.encode()).ids(), ID).tobytes())
+        self.words = Memory(lambda word: self.encode_pieces(" " + word))
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers.
@@ -166,37 +185,20 @@ class Encoder(dict):
         beside its spaces is encoded by what stands between them.
         """
         if not text or BROAD_SPACE.search(text):
-            return self.pieces(text)
+            return self.encode_pieces(text)
         first, *words = text.split(" ")
-        return b"".join([self.pieces(first), *[self.words[word] for word in words]])
+        known = self.words
+        return b"".join([self.encode_pieces(first), *[known[word] for word in words]])
 
-    def pieces(self, text: str) -> bytes:
-        return b"".join([self[piece] for piece in self.split.findall(text)])
+    def encode_pieces(self, text: str) -> bytes:
+        pieces = self.pieces
+        return b"".join([pieces[piece] for piece in self.split.findall(text)])
 
     def decode(self, ids: bytes) -> bytes:
         tokens = self.vocabulary.tokens
         return b"".join([tokens[i] for i in np.frombuffer(ids, ID).tolist()])
 
 
-class _Words(dict):
-    """Packed ids of a space and what follows it up to the next."""
-
-    def __init__(self, encoder: Encoder):
-        super().__init__()
-        self.encoder = encoder
-
-    def __missing__(self, word: str) -> bytes:
-        return _remember(self, word, self.encoder.pieces(" " + word))
-
-
-def _remember(memory: dict[str, bytes], piece: str, ids: bytes) -> bytes:
-    if len(memory) >= REMEMBERED:
-        memory.clear()
-    if len(piece) <= 64:
-        memory[piece] = ids
-    return ids
-
-
 class EncodedText:
     """A text with the ids of its pieces; an edit encodes only the pieces around it."""
 
@@ -208,7 +210,7 @@ class EncodedText:
             self.pieces.append(ids)
 
     def _from(self, text: str, at: int) -> Iterator[tuple[int, bytes]]:
-        return ((m.start(), self.encoder[m[0]]) for m in self.encoder.split.finditer(text, at))
+        return ((m.start(), self.encoder.pieces[m[0]]) for m in self.encoder.split.finditer(text, at))
 
     def ids(self) -> bytes:
         return b"".join(self.pieces)
