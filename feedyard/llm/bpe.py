@@ -46,7 +46,9 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in ranks.items()}
         #: The token that each ending of a token is, or -1 if it is none itself.
         self.endings = {token[i:]: -1 for token in ranks for i in range(len(token))} | ranks
-        self.known_pairs: dict[int, bool] = {}
+        #: For each token, which tokens are known to fit after it or not.
+        self.known_after: list[dict[int, bool]] = [{} for _ in range(max(self.tokens) + 1)]
+        self.known_pairs = 0
         self._edges: dict[tuple[int, int], list[tuple[bytes, int, float]]] = {}
 
     @classmethod
@@ -68,10 +70,13 @@ class Vocabulary:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether ``right`` can follow ``left`` in an encoding."""
-        if len(self.known_pairs) >= REMEMBERED:
-            self.known_pairs.clear()
-        known = self.known_pairs[left << 32 | right] = not self._merge_across(left, right)
-        return known
+        if self.known_pairs >= REMEMBERED:
+            for known in self.known_after:
+                known.clear()
+            self.known_pairs = 0
+        self.known_pairs += 1
+        fits = self.known_after[left][right] = not self._merge_across(left, right)
+        return fits
 
     def _merge_across(self, left: int, right: int) -> bool:
         """Whether merging by rank would join the end of ``left`` with the start of ``right``.
@@ -115,7 +120,7 @@ class PrefixTable:
         """Add bytes at the end; the prefixes that are there keep their tokens."""
         data = self.data = self.data + more
         last, vocabulary = self.last, self.vocabulary
-        token_of, known = vocabulary.endings.get, vocabulary.known_pairs.get
+        token_of, known_after = vocabulary.endings.get, vocabulary.known_after
         for end in range(len(last) + 1, len(data) + 1):
             start = end - 1
             while (token := token_of(data[start:end])) is not None:
@@ -123,7 +128,7 @@ class PrefixTable:
                     if not start:
                         break
                     left = last[start - 1]
-                    fits = known(left << 32 | token)
+                    fits = known_after[left].get(token)
                     if vocabulary.fits(left, token) if fits is None else fits:
                         break
                 start -= 1
@@ -176,7 +181,7 @@ class Encoder:
         self.vocabulary = vocabulary
         self.split = regex.compile(SPLIT)
         self.pieces = Memory(lambda piece: np.array(PrefixTable(vocabulary, piece.encode()).ids(), ID).tobytes())
-        self.words = Memory(lambda word: self.encode_pieces(" " + word))
+        self.words = Memory(self._encode_word)
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers.
@@ -190,6 +195,10 @@ class Encoder:
         known = self.words
         return b"".join([self.encode_pieces(first), *[known[word] for word in words]])
 
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a space and ``word``, which are one piece if the word has only letters."""
+        return self.pieces.encode(" " + word) if word.isalpha() else self.encode_pieces(" " + word)
+
     def encode_pieces(self, text: str) -> bytes:
         pieces = self.pieces
         return b"".join([pieces[piece] for piece in self.split.findall(text)])
