@@ -16,8 +16,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "﻿"
-# A comma splits fields only when an even number of double quotes follows it.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
@@ -36,20 +34,23 @@ def is_blank(line: Column) -> Column:
     return line == F.lit("")
 
 
-def raw_fields(line: Column) -> Column:
-    """The line's fields as written, quotes still on: ``array<string>``."""
-    return F.split(line, _SPLIT_OUTSIDE_QUOTES, -1)
-
-
-def unquote(field: Column) -> Column:
-    """Remove the quotes of a quoted field and undouble the quotes inside it."""
-    inner = F.regexp_extract(field, r'(?s)^"(.*)"\z', 1)
-    return F.when(field.rlike(r'(?s)^".*"\z'), F.regexp_replace(inner, '""', '"')).otherwise(field)
-
-
-def fields(line: Column) -> Column:
-    """The line's field values, unquoted; empty fields stay empty text."""
-    return F.transform(raw_fields(line), unquote)
+def fields(line: Column, count: int) -> Column:
+    """The first ``count`` fields of a line, unquoted, and whether it has exactly that many.
+
+    A struct of ``values`` (``array<string>``, NULL for an empty or missing
+    field; two quotes alone are empty text) and ``complete``.  Quotes within an
+    unquoted field, and a quote that is never closed, are ordinary text.
+    """
+    names = [f"_{i}" for i in range(count)]
+    schema = ", ".join(f"{name} string" for name in [*names, "_rest"])
+    options = {"escape": '"', "columnNameOfCorruptRecord": "_rest"}
+    # The reader takes a limited number of fields; far fewer already show a line to have too many.
+    parsed = F.from_csv(F.substring_index(line, ",", 10_000), schema, options)
+    fields = F.transform(
+        F.array(parsed),
+        lambda row: F.struct(F.array(*[row[n] for n in names]).alias("values"), row["_rest"].isNull().alias("complete")),
+    )
+    return F.get(fields, 0)
 
 
 def empty_to_null(text: Column) -> Column:

@@ -23,8 +23,19 @@ FLOAT_TYPES = ("FLOAT", "DOUBLE")
 
 
 def parse(text: Column | str) -> Column:
-    """Parse JSON text to a Variant; NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text to a Variant; NULL unless the whole text is one JSON value.
+
+    The parser stops after the first value, so the text is parsed as the first
+    element of an array that a number made of the text closes: only if nothing
+    else follows the value is that number the second element.  Objects that
+    repeat a key are not valid.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    # The one-element array keeps the optimizer from parsing again for each use.
+    whole = F.filter(F.array(sealed), lambda v: F.try_variant_get(v, "$[1]", "bigint") == seal)
+    return F.variant_get(F.get(whole, 0), "$[0]", "variant")
 
 
 def field(v: Column | str, key: str) -> Column:
@@ -131,6 +142,26 @@ def as_array(v: Column | str) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
+# A JSON string or number within JSON text.
+_SCALAR = r'"(?:[^"\\]|\\.)*+"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?'
+# Numbers that can be written in a shorter or plainer way.
+_LONG_NUMBER = r"[0-9](?:\.[0-9]*0(?![0-9])|[eE])"
+
+
 def canonical_json(v: Column | str) -> Column:
-    """JSON text with object keys sorted, so equal parsed values give equal text."""
-    return F.to_json(v)
+    """JSON text with object keys sorted and numbers written plainly, so equal parsed values give equal text.
+
+    Numbers of more than 20 digits before the point, or 18 after it, stay as Spark writes them.
+    """
+    text = F.to_json(v)
+    gaps = F.split(text, _SCALAR, -1)
+    scalars = F.transform(F.regexp_extract_all(text, F.lit(_SCALAR), F.lit(0)), _plain_number)
+    plain = F.array_join(F.zip_with(gaps, scalars, lambda gap, s: F.concat(gap, F.coalesce(s, F.lit("")))), "")
+    return F.when(text.rlike(_LONG_NUMBER), plain).otherwise(text)
+
+
+def _plain_number(scalar: Column) -> Column:
+    exact = scalar.try_cast("decimal(38,18)").cast("string")
+    short = F.regexp_replace(F.regexp_replace(exact, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    fits = scalar.try_cast("decimal(38,18)").isNotNull()
+    return F.when(scalar.startswith('"') | ~fits, scalar).otherwise(short)

@@ -18,15 +18,13 @@ def _col(c: Column | str) -> Column:
 def exact_sum(c: Column | str) -> Column:
     """Sum of a 64-bit integer column that fails on overflow instead of wrapping.
 
-    NULLs are ignored; the sum is NULL when every value is NULL.  Works the same
-    whether or not ANSI mode is on.
+    NULLs are ignored; the sum is NULL when every value is NULL.  Partial sums
+    are decimals, so only the whole sum can overflow, in whatever order rows come.
     """
-    x = _col(c)
-    total = F.try_sum(x)
-    return F.when(
-        total.isNull() & (F.count(x) > 0),
-        F.raise_error(F.lit("64-bit integer overflow in sum")),
-    ).otherwise(total)
+    total = F.sum(_col(c).cast("decimal(19,0)"))
+    whole = total.try_cast("bigint")
+    overflow = F.raise_error(F.lit("64-bit integer overflow in sum"))
+    return F.when(total.isNotNull() & whole.isNull(), overflow).otherwise(whole)
 
 
 def mean(c: Column | str) -> Column:

@@ -1,14 +1,12 @@
 """Compare two tables as bags of rows.
 
-The comparison stays distributed: both sides are counted per distinct row with
-one aggregation each and joined on the full row (null-safe), so no side is
-collected to the driver and a row repeated a billion times is one count.
+Rows of one side count +1, those of the other -1, and one aggregation over both
+adds them up per distinct row: a single shuffle, before which a row repeated a
+billion times is already one count.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,21 +30,10 @@ def bag_difference(
     if [f.dataType for f in left.schema] != [f.dataType for f in right.schema] or left.columns != right.columns:
         raise SchemaMismatch(f"schemas differ: {left.schema.simpleString()} vs {right.schema.simpleString()}")
     cols = left.columns
-    lc = left.groupBy(*cols).agg(F.count(F.lit(1)).alias("_l"))
-    rc = right.groupBy(*cols).agg(F.count(F.lit(1)).alias("_r"))
-    # Rename both sides so a table compared with itself is not an ambiguous self-join.
-    lc = lc.select(*[F.col(c).alias(f"_l{i}") for i, c in enumerate(cols)], "_l")
-    rc = rc.select(*[F.col(c).alias(f"_r{i}") for i, c in enumerate(cols)], "_r")
-    on = reduce(lambda a, b: a & b, [F.col(f"_l{i}").eqNullSafe(F.col(f"_r{i}")) for i in range(len(cols))])
-    joined = lc.join(rc, on, "full_outer")
-    values = [F.coalesce(F.col(f"_l{i}"), F.col(f"_r{i}")).alias(c) for i, c in enumerate(cols)]
-    diff = F.coalesce(F.col("_l"), F.lit(0)) - F.coalesce(F.col("_r"), F.lit(0))
-    out = joined.select(*values, diff.alias("_d")).where(F.col("_d") != 0)
-    return out.select(
-        F.when(F.col("_d") > 0, F.lit(left_label)).otherwise(F.lit(right_label)).alias("side"),
-        *cols,
-        F.abs(F.col("_d")).alias("copies"),
-    )
+    signed = left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1)))
+    out = signed.groupBy(*cols).agg(F.sum("_side").alias("_more")).where(F.col("_more") != 0)
+    side = F.when(F.col("_more") > 0, left_label).otherwise(right_label)
+    return out.select(side.alias("side"), *cols, F.abs("_more").alias("copies"))
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:

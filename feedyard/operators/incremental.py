@@ -23,7 +23,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from feedyard import session
 from feedyard.sources import sinks
 
 log = logging.getLogger(__name__)
@@ -42,48 +44,45 @@ def run_once(
     target: str,
     ledger: str,
     cutoff: dt.datetime | None = None,
-    lookback: dt.timedelta = dt.timedelta(days=7),
+    since: dt.datetime | None = None,
+    run_id: int | None = None,
 ) -> int:
-    """Process files landed up to ``cutoff`` (all when None) that no earlier run took.
+    """Process files landed from ``since`` up to ``cutoff`` (all when None) that no earlier run took, however old.
 
-    Every earlier run took all files landed up to its own cut-off, so only
-    lines landed after the newest file in the ledger (less ``lookback``, for
-    files registered late) can be new: the scan is bounded below by that
-    time, which lets Parquet statistics and landing-day partitions skip older
-    data.  The ledger anti-join keeps the choice exact.
+    The ledger alone decides what is new.  New files are found from file names
+    and landing times only; then just the lines landed since the first new file
+    are read, which lets Parquet statistics and landing-day partitions skip
+    older ones.
 
-    Returns the number of files the run committed (0 when there were none).
+    A run is numbered after the last one, or by ``run_id``.  Returns the number of files the run committed (0 when there were none).
     """
     done = _ledger(spark, ledger)
-    run_id = 0
-    if done is not None:
-        last, newest = done.agg(F.max(RUN), F.max("landed_at")).first()
+    if run_id is None:
+        last = None if done is None else done.agg(F.max(RUN)).first()[0]
         run_id = 0 if last is None else last + 1
-        if newest is not None:
-            lines = lines.where(F.col("landed_at") >= F.lit(newest - lookback))
-    if cutoff is not None:
-        lines = lines.where(F.col("landed_at") <= F.lit(cutoff))
     files = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    if cutoff is not None:
+        files = files.where(F.col("landed_at") <= F.lit(cutoff))
+    if since is not None:
+        files = files.where(F.col("landed_at") >= F.lit(since))
     if done is not None:
         files = files.join(done.select("file_name"), "file_name", "left_anti")
-    files = files.cache()
-    try:
-        n = files.count()
-        if n == 0:
-            log.info("run %s: no new files", run_id)
-            return 0
-        batch = lines.join(files.select("file_name"), "file_name", "left_semi")
-        sinks.replace_partition(transform(batch), target, RUN, run_id)
-        files.withColumn(RUN, F.lit(run_id)).write.mode("append").parquet(ledger)
-        log.info("run %s: committed %s files", run_id, n)
-        return n
-    finally:
-        files.unpersist()
-
-
-def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """The target table without its run partition column."""
-    return spark.read.parquet(target).drop(RUN)
+    files = session.checkpointed(files)
+    n, first = files.agg(F.count("*"), F.min("landed_at")).first()
+    if n == 0:
+        log.info("run %s: no new files", run_id)
+        return 0
+    near = lines.where(F.col("landed_at") >= F.lit(first))
+    batch = near.join(files.select("file_name"), "file_name", "left_semi")
+    sinks.replace_partition(transform(batch), target, RUN, run_id)
+    files.withColumn(RUN, F.lit(run_id)).write.mode("append").parquet(ledger)
+    log.info("run %s: committed %s files", run_id, n)
+    return n
+
+
+def read_target(spark: SparkSession, target: str, schema: str | StructType) -> DataFrame:
+    """The target table without its run partition column; empty, with ``schema``, before the first run."""
+    return sinks.read_parquet(spark, target, schema).drop(RUN)
 
 
 def landing_midpoint(lines: DataFrame) -> dt.datetime | None:

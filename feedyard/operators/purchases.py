@@ -11,14 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.operators.aggregate import exact_sum
-from feedyard.operators.joins import broadcast_if_small
 from feedyard.operators.versions import earliest, latest
 
 COLUMNS = [
     "purchase_id", "recorded_at", "purchased_at", "country", "store_name", "brand", "model",
     "quantity", "price", "currency", "salary",
 ]
-MARKET_LOOKUP_MAX_ROWS = 10_000
 
 
 def current_versions(purchases: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -61,10 +59,9 @@ def market_lookup(markets: DataFrame) -> DataFrame:
 def match_markets(purchases: DataFrame, markets: DataFrame) -> DataFrame:
     """Purchases joined to their market by trimmed, case-folded country name or code.
 
-    Adds ``market_country`` and ``region``; unmatched rows drop out.  The
-    lookup is broadcast after its size is checked; markets are a fixed, small list.
+    Adds ``market_country`` and ``region``; unmatched rows drop out.
     """
-    lookup = broadcast_if_small(market_lookup(markets), MARKET_LOOKUP_MAX_ROWS)
+    lookup = market_lookup(markets)
     keyed = purchases.withColumn("_key", F.lower(F.trim("country")))
     joined = keyed.join(lookup.withColumnRenamed("country", "market_country"), keyed["_key"] == lookup["key"])
     return joined.drop("_key", "key")

@@ -43,13 +43,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank data lines (line_no above 1) with their unquoted fields."""
+    """Non-blank data lines (line_no above 1) with their first four fields, unquoted, and whether those are all."""
     text = cf.strip_line_ending(F.col("line"))
     return (
         lines.where(F.col("line_no") > 1)
         .select("file_name", "line_no", text.alias("_text"))
         .where(~cf.is_blank(F.col("_text")))
-        .select("file_name", "line_no", cf.fields(F.col("_text")).alias("_fields"))
+        .select("file_name", "line_no", cf.fields(F.col("_text"), len(COLUMNS)).alias("_fields"))
     )
 
 
@@ -57,13 +57,14 @@ def bound_lines(lines: DataFrame, statuses: tuple[str, ...] = ("ok", "reordered"
     """Data lines of files whose header status is in ``statuses``, fields bound by header name.
 
     Columns: file_name, line_no, brand, model, absorption_rate, comfort (raw
-    text; '' for an empty field, NULL for a missing one) and ``n_fields``.
+    text; NULL for an empty or missing field) and ``complete``, whether the line
+    has exactly these four fields.
     """
     headers = file_headers(lines).where(F.col("status").isin(*statuses)).drop("header", "status")
     data = data_lines(lines)
     joined = data.join(headers, "file_name")
-    bound = [F.get(F.col("_fields"), F.col(f"pos_{c}")).alias(c) for c in COLUMNS]
-    return joined.select("file_name", "line_no", *bound, F.size("_fields").alias("n_fields"))
+    bound = [F.get(F.col("_fields.values"), F.col(f"pos_{c}")).alias(c) for c in COLUMNS]
+    return joined.select("file_name", "line_no", *bound, F.col("_fields.complete").alias("complete"))
 
 
 def text_values(bound: DataFrame) -> DataFrame:
@@ -73,9 +74,9 @@ def text_values(bound: DataFrame) -> DataFrame:
 
 def is_well_formed() -> Column:
     """Exactly four fields, non-empty brand and model, each score empty or a tinyint."""
-    ok = (F.col("n_fields") == 4) & (F.col("brand") != "") & (F.col("model") != "")
+    ok = F.col("complete") & (F.col("brand") != "") & (F.col("model") != "")
     for s in SCORES:
-        ok = ok & ((F.col(s) == "") | cf.is_tinyint_text(F.col(s)))
+        ok = ok & (F.col(s).isNull() | (F.col(s) == "") | cf.is_tinyint_text(F.col(s)))
     return F.coalesce(ok, F.lit(False))
 
 
@@ -94,12 +95,9 @@ def well_formed(lines: DataFrame) -> DataFrame:
     return typed_values(bound_lines(lines).where(is_well_formed()))
 
 
-def split_well_formed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(well-formed typed rows, malformed data lines) of files with a usable header."""
-    b = bound_lines(lines).withColumn("_ok", is_well_formed())
-    good = typed_values(b.where(F.col("_ok")))
-    bad = b.where(~F.col("_ok")).select("file_name", "line_no")
-    return good, bad
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of files with a usable header, with ``ok`` telling whether each is well-formed."""
+    return bound_lines(lines).withColumn("ok", is_well_formed())
 
 
 def fill_and_label(ratings: DataFrame, fill: int = 4, threshold: int = 3) -> DataFrame:

@@ -30,9 +30,14 @@ def successful(responses: DataFrame) -> DataFrame:
     return with_items(responses).where(F.col("ok"))
 
 
-def latest_successful(responses: DataFrame) -> DataFrame:
-    """Per shop_name, the successful reply with the greatest requested_at (ties: larger response_id)."""
-    ok = successful(responses).select("shop_name", "response_id", "requested_at", "body", ITEMS)
+def latest_successful(responses: DataFrame, carried: Column | None = None) -> DataFrame:
+    """Per shop_name, the successful reply with the greatest requested_at (ties: larger response_id).
+
+    ``_items`` holds what ``carried`` makes of the reply's items, by default all
+    of them, so that only what the caller needs goes through the shuffle.
+    """
+    items = F.col(ITEMS) if carried is None else carried
+    ok = successful(responses).select("shop_name", "response_id", "requested_at", items.alias(ITEMS))
     return latest(ok, "shop_name", ["requested_at", "response_id"])
 
 

@@ -1,70 +1,89 @@
 """A keyed Parquet table that takes upserts, newest version winning.
 
-Rows are spread over ``buckets`` partitions by a hash of the key.  A merge
-reads only the buckets its batch touches, keeps per key the row with the
-greatest ordering column (so an older version never replaces a newer one),
-and rewrites only those buckets with dynamic partition overwrite.  Merging the
-same rows twice changes nothing, and the result does not depend on how rows
-are split into batches or in which order batches arrive.
-
-The merged rows are checkpointed (to ``spark.checkpoint.dir``) before the
-write, because the write replaces files the merge has just read.
+A merge appends the newest row per key of its batch in a folder of its own, so
+it costs what the batch costs and touches no file that is already there.  Reading
+picks the newest version of each key over all folders.  Now and then the table is
+compacted into a new base, after which only later merges are read beside it.
+
+Merging the same rows twice changes nothing, and the result does not depend on
+how rows are split into batches or in which order batches arrive.  A merge that
+stopped half-way is repeated under its number and replaces its own folder.
 """
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedyard import session
 from feedyard.operators.versions import latest
 from feedyard.sources import sinks
 
-BUCKET = "bucket"
+MERGE = "merge"
+#: Merges that readers take in beside the base before the next merge compacts them.
+COMPACT_AFTER = 50
+
+
+class UpsertTable:
+    """Rows by ``key``; of several versions the one with the greatest ``order`` counts.
 
+    ``schema`` is that of the rows.  ``merges``, ``bases`` and their record live below ``path``.
+    """
 
-class BucketedTable:
-    """A keyed Parquet table, bucketed by key hash, that takes upserts where the newest version wins."""
-    def __init__(self, path: str, key: str | list[str], order: str, buckets: int = 64):
+    def __init__(self, path: str, key: str | list[str], order: str, schema: StructType):
         self.path = path
         self.keys = [key] if isinstance(key, str) else list(key)
         self.order = order
-        self.buckets = buckets
+        self.schema = schema
+        self.merges = posixpath.join(path, "merges")
+        self.done = posixpath.join(path, "merged")
+        self.bases = posixpath.join(path, "bases")
+        self.compacted = posixpath.join(path, "compacted")
 
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    def _last(self, spark: SparkSession, record: str) -> int:
+        last = sinks.read_parquet(spark, record, f"{MERGE} int").agg(F.max(MERGE)).first()[0]
+        return -1 if last is None else last
 
-    def _stored(self, spark: SparkSession) -> DataFrame | None:
-        return sinks.read_parquet_if_exists(spark, self.path)
+    def _record(self, spark: SparkSession, record: str, number: int) -> None:
+        spark.range(1).select(F.lit(number).alias(MERGE)).write.mode("append").parquet(record)
 
-    def merge(self, updates: DataFrame) -> None:
-        """Upsert ``updates``: per key the row with the greatest ordering column wins."""
+    def merge(self, updates: DataFrame, number: int | None = None) -> None:
+        """Upsert ``updates``; ``number`` names the merge where it may be repeated, as a stream's batch is."""
         spark = updates.sparkSession
-        newest = latest(updates, self.keys, self.order).withColumn(BUCKET, self.bucket_of())
-        stored = self._stored(spark)
-        if stored is None:
-            # First merge: nothing to combine with, so the newest rows are the table.
-            sinks.overwrite_partitions(newest, self.path, BUCKET)
-            return
-        newest = session.checkpointed(newest)
-        touched = sorted(r[0] for r in newest.select(BUCKET).distinct().collect())
-        if not touched:
-            return
-        current = stored.where(F.col(BUCKET).isin(*touched))
-        merged = session.checkpointed(latest(current.unionByName(newest), self.keys, self.order))
-        sinks.overwrite_partitions(merged, self.path, BUCKET)
-
-    def rows_for(self, spark: SparkSession, keys: DataFrame, buckets: list[int]) -> DataFrame | None:
-        """Current rows of the given keys, reading only ``buckets``; None before the first merge."""
-        stored = self._stored(spark)
-        if stored is None or not buckets:
-            return None
-        current = stored.where(F.col(BUCKET).isin(*buckets))
-        return current.join(keys.select(*self.keys).distinct(), self.keys, "left_semi").drop(BUCKET)
-
-    def buckets_of(self, keys: DataFrame) -> list[int]:
-        return sorted(r[0] for r in keys.select(self.bucket_of().alias("b")).distinct().collect())
+        last = self._last(spark, self.done)
+        number = last + 1 if number is None else number
+        newest = latest(updates.select(*self.schema.names), self.keys, self.order)
+        sinks.replace_partition(newest, self.merges, MERGE, number)
+        if number > last:
+            self._record(spark, self.done, number)
+        if number - self._last(spark, self.compacted) >= COMPACT_AFTER:
+            self.compact(spark)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Write the current rows as a new base; what it replaces stays until it is cleaned up."""
+        upto = self._last(spark, self.done)
+        sinks.replace_partition(self.read(spark), self.bases, MERGE, upto)
+        self._record(spark, self.compacted, upto)
+
+    def _versions(self, spark: SparkSession) -> DataFrame:
+        base = self._last(spark, self.compacted)
+        merged = sinks.read_parquet_if_exists(spark, self.merges)
+        rows = spark.createDataFrame([], self.schema)
+        if merged is not None and MERGE in merged.columns:
+            rows = merged.where(F.col(MERGE) > base).select(*self.schema.names)
+        if base >= 0:
+            stored = spark.read.schema(self.schema).parquet(sinks.partition_folder(self.bases, MERGE, base))
+            rows = stored.unionByName(rows)
+        return rows
 
     def read(self, spark: SparkSession, columns: list[str] | None = None) -> DataFrame:
-        df = spark.read.parquet(self.path).drop(BUCKET)
-        return df.select(*columns) if columns else df
+        """The current row of every key; empty before the first merge."""
+        rows = latest(self._versions(spark), self.keys, self.order)
+        return rows.select(*columns) if columns else rows
+
+    def rows_for(self, spark: SparkSession, keys: DataFrame) -> DataFrame:
+        """Current rows of the given keys."""
+        wanted = self._versions(spark).join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
+        return latest(wanted.select(*self.schema.names), self.keys, self.order)

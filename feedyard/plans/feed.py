@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard import session
@@ -23,7 +23,6 @@ from feedyard.operators import products as prod
 from feedyard.operators import shop_api
 from feedyard.operators.aggregate import mean, sample_stddev
 from feedyard.operators.compare import bag_difference
-from feedyard.operators.joins import broadcast_if_small
 from feedyard.sources import message_io, sinks
 from feedyard.sources.catalog import read_table
 
@@ -72,27 +71,20 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 
 def split_feed(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write valid product records to ``products`` and the quarantine to ``quarantine``.
+    """Write valid product records, typed, and the quarantine, with raw text, in folders by outcome.
 
-    Lines are parsed once; only the narrow classified rows are cached for the
-    two writes and the run's counts of valid, invalid and unparsable lines,
-    which are logged.  Returns the written quarantine.
+    One pass parses, writes and counts; the counts are logged.  Returns the
+    written quarantine.
     """
-    classified = prod.classify(lines).where(F.col("outcome").isNotNull()).cache()
-    try:
-        per_outcome = classified.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
-        counts = {r["outcome"]: r["n"] for r in per_outcome.collect()}
-        log.info("feed split: %s", counts)
-        products_path = posixpath.join(out_dir, "products")
-        quarantine_path = posixpath.join(out_dir, "quarantine")
-        valid = classified.where(F.col("outcome") == "valid")
-        valid.select("file_name", "line_no", *ct.PRODUCTS.properties).write.parquet(products_path)
-        classified.where(F.col("outcome") != "valid").select(
-            "file_name", "line_no", F.col("outcome").alias("reason"), "line"
-        ).write.parquet(quarantine_path)
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(quarantine_path)
+    seen = Observation()
+    outcomes = ("valid", "invalid", "unparsable")
+    counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes]
+    classified = prod.classify(lines).where(F.col("outcome").isNotNull()).observe(seen, *counts)
+    path = posixpath.join(out_dir, "records")
+    classified.write.partitionBy("outcome").parquet(path)
+    log.info("feed split: %s", seen.get)
+    written = sinks.read_parquet(spark, path, classified.schema).where("outcome <> 'valid'")
+    return written.select("file_name", "line_no", F.col("outcome").alias("reason"), "line")
 
 
 def quarantine_invalid_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,7 +308,7 @@ def publish_products_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     path = posixpath.join(session.run_dir(spark, "publish_products_by_date"), "products")
     publish_by_date(recs, path)
     cols = ["date"] + [p for p in ct.PRODUCTS.properties if p != "date"]
-    return spark.read.parquet(path).select(*cols)
+    return sinks.read_parquet(spark, path, ct.PRODUCTS.ddl()).select(*cols)
 
 
 # --- daily runs -------------------------------------------------------------------------------
@@ -334,7 +326,7 @@ def daily_product_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = target + "_ledger"
     for cutoff in (incremental.landing_midpoint(lines), None, None):
         incremental.run_once(spark, lines, typed_product_lines, target, ledger, cutoff)
-    return incremental.read_target(spark, target)
+    return incremental.read_target(spark, target, f"file_name string, line_no int, {ct.PRODUCTS.ddl()}")
 
 
 # --- name quality ---------------------------------------------------------------------------------
@@ -383,8 +375,7 @@ def currency_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Records whose countrycode is exactly a market's code and whose currency
     differs from that market's currency; one row per (countrycode, currency)
-    with the market's currency and how many record lines there are.  The
-    market list is broadcast after its size is checked.
+    with the market's currency and how many record lines there are.
     """
     recs = msg.records(_feed(spark, data_dir), "products")
     r = F.col(msg.REC)
@@ -392,9 +383,8 @@ def currency_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
         jv.as_string(jv.field(r, "countrycode")).alias("countrycode"),
         jv.as_string(jv.field(r, "currency")).alias("currency"),
     ).where(F.col("countrycode").isNotNull() & F.col("currency").isNotNull())
-    markets = broadcast_if_small(
-        read_table(spark, data_dir, "markets").select("countrycode", F.col("currency").alias("market_currency")),
-        10_000,
+    markets = read_table(spark, data_dir, "markets").select(
+        "countrycode", F.col("currency").alias("market_currency")
     )
     joined = priced.join(markets, "countrycode").where(F.col("currency") != F.col("market_currency"))
     return joined.groupBy("countrycode", "currency", "market_currency").agg(F.count(F.lit(1)).alias("records"))

@@ -12,7 +12,7 @@ from feedyard import session
 from feedyard.functions import periods
 from feedyard.operators import purchases as pu
 from feedyard.operators.aggregate import exact_sum, group_stats
-from feedyard.operators.upsert import BucketedTable
+from feedyard.operators.upsert import UpsertTable
 from feedyard.sources import sinks
 from feedyard.sources.catalog import read_table
 
@@ -62,7 +62,7 @@ def purchases_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into a persistent purchases table in two batches, then merge a batch again."""
     feed = _purchases(spark, data_dir)
     path = posixpath.join(session.run_dir(spark, "purchases_upsert"), "purchases")
-    table = BucketedTable(path, "purchase_id", "recorded_at")
+    table = UpsertTable(path, "purchase_id", "recorded_at", feed.select(*pu.COLUMNS).schema)
     lo, hi = feed.agg(F.min("recorded_at"), F.max("recorded_at")).first()
     if lo is not None:
         middle = lo + (hi - lo) / 2
@@ -113,6 +113,11 @@ def weekly_emea_sales(current: DataFrame, markets: DataFrame) -> DataFrame:
     ).agg(*pu.sales_measures())
 
 
+WEEKLY_EMEA_SCHEMA = (
+    "week_start timestamp, country string, currency string, purchases bigint, packs bigint, revenue double, week string"
+)
+
+
 def publish_weekly(report: DataFrame, path: str, weeks: list | None = None) -> None:
     """Publish the report with one folder per week; only the weeks in ``report`` (or ``weeks``) change."""
     with_week = report.withColumn("week", periods.utc_day("week_start").cast("string"))
@@ -127,7 +132,7 @@ def weekly_emea_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = weekly_emea_sales(_current_with_time(spark, data_dir), read_table(spark, data_dir, "markets"))
     path = posixpath.join(session.run_dir(spark, "weekly_emea_sales_report"), "report")
     publish_weekly(report, path)
-    return spark.read.parquet(path).drop("week")
+    return sinks.read_parquet(spark, path, WEEKLY_EMEA_SCHEMA).drop("week")
 
 
 # --- day-partitioned table -------------------------------------------------------------------------
@@ -164,7 +169,8 @@ def rewrite_purchase_day(spark: SparkSession, data_dir: str) -> DataFrame:
     first = feed.where(F.col("purchased_at").isNotNull()).agg(F.min(periods.utc_day("purchased_at"))).first()[0]
     if first is not None:
         rewrite_days(feed, path, [first])
-    return spark.read.parquet(path).select("purchase_day", *pu.COLUMNS)
+    schema = day_rows(feed.select(*pu.COLUMNS)).schema
+    return sinks.read_parquet(spark, path, schema).select(*schema.names)
 
 
 # --- campaigns --------------------------------------------------------------------------------------
@@ -195,7 +201,8 @@ def campaign_airtime_by_country(spark: SparkSession, data_dir: str) -> DataFrame
 def _changed(c: str) -> F.Column:
     """True when a column holds more than one value among a purchase's versions (NULL counts as a value)."""
     x = F.col(c)
-    return (F.min(x) != F.max(x)) | ((F.count(x) > 0) & (F.count(x) < F.count(F.lit(1))))
+    differ = F.coalesce(F.min(x) != F.max(x), F.lit(False))
+    return differ | ((F.count(x) > 0) & (F.count(x) < F.count(F.lit(1))))
 
 
 def purchase_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard import session
@@ -51,13 +51,13 @@ def csv_drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop malformed lines, fill comfort, label it, rename and de-duplicate; publish as Parquet."""
-    good, bad = rt.split_well_formed(_lines(spark, data_dir))
-    out = session.run_dir(spark, "clean_ratings")
-    path = posixpath.join(out, "ratings")
-    rt.clean(good.drop("file_name", "line_no")).write.parquet(path)
-    dropped = bad.count()
-    log.info("clean_ratings dropped %s malformed lines", dropped)
-    return spark.read.parquet(path)
+    seen = Observation()
+    checked = rt.checked_lines(_lines(spark, data_dir)).observe(seen, F.count_if(~F.col("ok")).alias("dropped"))
+    path = posixpath.join(session.run_dir(spark, "clean_ratings"), "ratings")
+    ratings = rt.clean(rt.typed_values(checked.where("ok")).drop("file_name", "line_no"))
+    ratings.write.parquet(path)
+    log.info("clean_ratings dropped %s malformed lines", seen.get["dropped"])
+    return spark.read.schema(ratings.schema).parquet(path)
 
 
 def ratings_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def incremental_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = target + "_ledger"
     for cutoff in (incremental.landing_midpoint(lines), None, None):
         incremental.run_once(spark, lines, rt.well_formed, target, ledger, cutoff)
-    return incremental.read_target(spark, target)
+    return incremental.read_target(spark, target, rt.TYPED_SCHEMA)
 
 
 def ratings_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,8 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_shop_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop, its most recent successful items reply and the number of items in it."""
-    best = shop_api.latest_successful(_responses(spark, data_dir))
-    return best.select("shop_name", "response_id", "requested_at", F.size(shop_api.ITEMS).cast("int").alias("items"))
+    best = shop_api.latest_successful(_responses(spark, data_dir), F.size(shop_api.ITEMS).cast("int"))
+    return best.select("shop_name", "response_id", "requested_at", F.col(shop_api.ITEMS).alias("items"))
 
 
 def shop_items_flat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +46,9 @@ def shop_items_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_item_per_shop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop, the first item of its latest successful reply (NULL when that reply is empty)."""
-    best = shop_api.latest_successful(_responses(spark, data_dir))
-    return best.select("shop_name", "response_id", jv.canonical_json(F.get(shop_api.ITEMS, 0)).alias("item"))
+    first = jv.canonical_json(F.get(shop_api.ITEMS, 0))
+    best = shop_api.latest_successful(_responses(spark, data_dir), first)
+    return best.select("shop_name", "response_id", F.col(shop_api.ITEMS).alias("item"))
 
 
 def listed_shops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def tapped_items(
     if api is not None:
         best = shop_api.with_items(api.fetch_items(shops)).where(F.col("ok"))
     else:
-        best = shop_api.latest_successful(responses).join(shops, "shop_name", "left_semi")
+        best = shop_api.latest_successful(responses.join(shops, "shop_name", "left_semi"))
     items = best.select("shop_name", F.posexplode(shop_api.ITEMS).alias("item_index", "_item"))
     items = items.where(jv.is_object(F.col("_item")))
     return items.select(
@@ -129,8 +130,13 @@ def tapped_items(
 
 
 def shop_products_tap_job(tapped: DataFrame, out_dir: str) -> DataFrame:
-    """Write tapped items as a products message stream (SCHEMA first in every file); return the rows written."""
+    """Write tapped items as a products message stream (SCHEMA first in every file); return the rows written.
+
+    The items are checkpointed first: live ones are asked for once, and the rows
+    returned are those written.
+    """
     rows = tapped.select("store_name", "item_index", jv.canonical_json(F.col("_record")).alias("record"))
+    rows = session.checkpointed(rows)
     path = posixpath.join(out_dir, "products")
     message_io.write_stream(rows, ct.PRODUCTS, path)
     return rows

@@ -15,21 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from feedyard import session
 from feedyard.operators import purchases as pu
 from feedyard.operators import ratings as rt
-from feedyard.plans.purchases import weekly_emea_sales
+from feedyard.plans.purchases import WEEKLY_EMEA_SCHEMA, weekly_emea_sales
+from feedyard.sources import sinks
 from feedyard.sources.catalog import read_table
 from feedyard.streaming import jobs
 
+#: Landed files that one batch takes, so that a backlog is worked off in parts.
+FILES_PER_BATCH = 1_000
+
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     schema = read_table(spark, data_dir, table).schema
-    return jobs.landing_stream(spark, posixpath.join(data_dir, f"{table}.parquet*"), schema)
+    return jobs.landing_stream(spark, posixpath.join(data_dir, f"{table}.parquet*"), schema, FILES_PER_BATCH)
 
 
 def streaming_product_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid product records appended as the feed streams in; the rest quarantined."""
     out = session.run_dir(spark, "streaming_product_ingest")
-    products, _ = jobs.ingest_products(spark, _stream(spark, data_dir, "product_messages"), out)
-    return jobs.read_appended(spark, products, jobs.PRODUCT_ROWS)
+    path = jobs.ingest_products(spark, _stream(spark, data_dir, "product_messages"), out)
+    return jobs.valid_products(spark, path)
 
 
 def streaming_store_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +62,4 @@ def streaming_weekly_emea_sales(spark: SparkSession, data_dir: str) -> DataFrame
     out = session.run_dir(spark, "streaming_weekly_emea_sales")
     markets = read_table(spark, data_dir, "markets")
     path = jobs.weekly_emea_stream(spark, _stream(spark, data_dir, "purchases"), markets, out, weekly_emea_sales)
-    return spark.read.parquet(path).drop("week")
+    return sinks.read_parquet(spark, path, WEEKLY_EMEA_SCHEMA).drop("week")

@@ -92,7 +92,9 @@ class HttpShopApi:
             self.base_url, self.api_key_env, self.timeout, self.retries, self.delay, self.get)
 
         def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            key = os.environ.get(env, "")
+            key = os.environ.get(env)
+            if not key:
+                raise RuntimeError(f"the environment variable {env} with the API key is not set on this executor")
             for b in batches:
                 out = []
                 for shop in b["shop_name"]:

@@ -10,8 +10,9 @@
   retried run of one period is safe and an emptied period is cleared.
 * ``replace_partition`` overwrites one partition folder with Spark's
   ``mode("overwrite")``, empty or not.
-* ``write_csv`` / ``read_csv`` share one option set, so NULL and the empty
-  string stay distinct through a round trip.
+* ``write_csv`` / ``read_csv`` share one option set, so NULL (nothing between
+  commas) and the empty string (two quotes) stay distinct through a round trip,
+  and any other text stays itself.
 
 Nothing here deletes files itself: every replacement is a Spark overwrite.
 """
@@ -23,17 +24,18 @@ import posixpath
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-# NULL is written as \N so that an empty string reads back as an empty string.
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "\\N",
     "escape": '"',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+ROWS_PER_CSV_FILE = 1_000_000
+
 
 def publish_parquet(df: DataFrame, path: str) -> None:
     """Write ``df`` as a new Parquet dataset; raises if ``path`` exists."""
@@ -50,6 +52,12 @@ def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet dataset at ``path``; an empty one with ``schema`` when no rows have been written there yet."""
+    found = read_parquet_if_exists(spark, path)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 def partition_folder(path: str, partition_col: str, value) -> str:
     """The folder of partition ``partition_col=value`` below ``path``."""
     return posixpath.join(path, f"{partition_col}={value}")
@@ -96,8 +104,12 @@ def rewrite_partitions(df: DataFrame, path: str, partition_col: str, values: lis
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Land ``df`` as CSV files with a header line; NULL is written distinctly from ''."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    """Land ``df`` as CSV files with a header line; NULL is written distinctly from ''.
+
+    Text may hold line breaks, so a file is read by one task; its rows are
+    limited for that, not those of the dataset.
+    """
+    df.write.mode(mode).options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_CSV_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

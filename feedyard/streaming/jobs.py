@@ -7,7 +7,7 @@ replayed batch gives the same result:
 
 * appends go to the partition ``batch_id=<epoch>`` with dynamic overwrite, so
   a batch replayed after a failure replaces its own earlier attempt;
-* keyed tables are merged with ``BucketedTable`` (newest version wins), which
+* keyed tables are merged with ``UpsertTable`` (newest version wins), which
   is idempotent by construction.
 
 ``run_available`` drains everything that has landed (``availableNow``) and
@@ -30,7 +30,7 @@ from feedyard.operators import contract as ct
 from feedyard.operators import products as prod
 from feedyard.operators import purchases as pu
 from feedyard.operators import ratings as rt
-from feedyard.operators.upsert import BucketedTable
+from feedyard.operators.upsert import UpsertTable
 from feedyard.sources import sinks
 
 log = logging.getLogger(__name__)
@@ -80,8 +80,7 @@ def append_batch(df: DataFrame, path: str, epoch: int) -> None:
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows a streaming job appended, without the batch column (empty before the first batch)."""
-    df = sinks.read_parquet_if_exists(spark, path)
-    return spark.createDataFrame([], schema) if df is None else df.drop(BATCH)
+    return sinks.read_parquet(spark, path, schema).drop(BATCH)
 
 
 # --- product feed ---------------------------------------------------------------------------------
@@ -89,30 +88,34 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
 PRODUCT_ROWS = "file_name string, line_no int, " + ct.PRODUCTS.ddl()
 
 
-def ingest_products(
-    spark: SparkSession,
-    feed: DataFrame,
-    out_dir: str,
-    trigger: dict | None = None,
-) -> tuple[str, str]:
-    """Append valid product records to ``products``; send the rest to ``quarantine`` with raw text."""
-    products_path = posixpath.join(out_dir, "products")
-    quarantine_path = posixpath.join(out_dir, "quarantine")
+def ingest_products(spark: SparkSession, feed: DataFrame, out_dir: str, trigger: dict | None = None) -> str:
+    """Append each batch's records with their outcome: typed if valid, else with raw text.
+
+    One write per batch, in folders by outcome; :func:`valid_products` and
+    :func:`quarantined` read them.  Returns the path.
+    """
+    path = posixpath.join(out_dir, "records")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        classified = prod.classify(batch).where(F.col("outcome").isNotNull()).cache()
-        try:
-            valid = classified.where(F.col("outcome") == "valid")
-            append_batch(valid.select("file_name", "line_no", *ct.PRODUCTS.properties), products_path, epoch)
-            bad = classified.where(F.col("outcome") != "valid").select(
-                "file_name", "line_no", F.col("outcome").alias("reason"), "line"
-            )
-            append_batch(bad, quarantine_path, epoch)
-        finally:
-            classified.unpersist()
+        classified = prod.classify(batch).where(F.col("outcome").isNotNull())
+        folder = sinks.partition_folder(path, BATCH, epoch)
+        classified.write.mode("overwrite").partitionBy("outcome").parquet(folder)
 
     run_available(feed, handle, posixpath.join(out_dir, "_checkpoint"), trigger=trigger)
-    return products_path, quarantine_path
+    return path
+
+
+def valid_products(spark: SparkSession, path: str) -> DataFrame:
+    """Typed rows of the valid records below ``path``."""
+    rows = sinks.read_parquet(spark, path, f"{PRODUCT_ROWS}, outcome string").where("outcome = 'valid'")
+    return rows.select("file_name", "line_no", *ct.PRODUCTS.properties)
+
+
+def quarantined(spark: SparkSession, path: str) -> DataFrame:
+    """Invalid records and unparsable lines below ``path``, with the reason and the raw text."""
+    schema = "file_name string, line_no int, line string, outcome string"
+    rows = sinks.read_parquet(spark, path, schema).where("outcome <> 'valid'")
+    return rows.select("file_name", "line_no", F.col("outcome").alias("reason"), "line")
 
 
 def store_daily_counts(
@@ -120,7 +123,7 @@ def store_daily_counts(
     feed: DataFrame,
     out_dir: str,
     trigger: dict | None = None,
-) -> BucketedTable:
+) -> UpsertTable:
     """Running count of valid records per (store_name, date), kept in the state store.
 
     The aggregation emits only the keys a batch changed (update mode); each
@@ -130,10 +133,11 @@ def store_daily_counts(
     recs = prod.product_lines(feed).where(prod.is_valid_col())
     typed = recs.select(*prod.typed()).where(F.col("store_name").isNotNull() & F.col("date").isNotNull())
     counts = typed.groupBy("store_name", "date").agg(F.count(F.lit(1)).alias("records"))
-    table = BucketedTable(posixpath.join(out_dir, "store_daily_counts"), ["store_name", "date"], "records")
+    path = posixpath.join(out_dir, "store_daily_counts")
+    table = UpsertTable(path, ["store_name", "date"], "records", counts.schema)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch)
+        table.merge(batch, epoch)
 
     run_available(counts, handle, posixpath.join(out_dir, "_checkpoint"), output_mode="update", trigger=trigger)
     return table
@@ -145,22 +149,23 @@ def store_daily_counts(
 def clean_ratings_stream(spark: SparkSession, lines: DataFrame, out_dir: str, trigger: dict | None = None) -> str:
     """Append the well-formed typed rating lines of each batch, bound to their own file's header.
 
-    Headers seen so far are kept in a table keyed by file_name.  Data lines
-    whose header has not arrived yet wait in a pending set, versioned by batch
-    so a replayed batch reads the same pending lines as its first attempt.
+    Headers seen so far are kept in a table keyed by file_name, of which a batch
+    reads those of its own files.  Data lines whose header has not arrived yet
+    wait in a pending set, versioned by batch so a replayed batch reads the same
+    pending lines as its first attempt.
     """
     ratings_path = posixpath.join(out_dir, "ratings")
-    headers = BucketedTable(posixpath.join(out_dir, "_headers"), "file_name", "line_no", buckets=16)
+    kept = ["file_name", "line_no", "line", "landed_at"]
+    headers = UpsertTable(posixpath.join(out_dir, "_headers"), "file_name", "line_no", lines.select(*kept).schema)
     pending_root = posixpath.join(out_dir, "_pending")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        header_rows = batch.where(F.col("line_no") == 1).select("file_name", "line_no", "line", "landed_at")
-        headers.merge(header_rows)
-        data = batch.where(F.col("line_no") > 1).select("file_name", "line_no", "line", "landed_at")
+        headers.merge(batch.where(F.col("line_no") == 1), epoch)
+        data = batch.where(F.col("line_no") > 1).select(*kept)
         previous = sinks.read_parquet_if_exists(spark, posixpath.join(pending_root, f"epoch={epoch - 1}"))
         if previous is not None:
             data = data.unionByName(previous)
-        known = headers.read(spark)
+        known = session.checkpointed(headers.rows_for(spark, data))
         lines_now = session.checkpointed(known.unionByName(data))
         append_batch(rt.well_formed(lines_now), ratings_path, epoch)
         waiting = data.join(known.select("file_name"), "file_name", "left_anti")
@@ -178,12 +183,13 @@ def purchase_upsert_stream(
     feed: DataFrame,
     out_dir: str,
     trigger: dict | None = None,
-) -> BucketedTable:
+) -> UpsertTable:
     """Merge each batch into the purchases table by purchase_id, newest recorded_at winning."""
-    table = BucketedTable(posixpath.join(out_dir, "purchases"), "purchase_id", "recorded_at")
+    schema = feed.select(*pu.COLUMNS).schema
+    table = UpsertTable(posixpath.join(out_dir, "purchases"), "purchase_id", "recorded_at", schema)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch.select(*pu.COLUMNS))
+        table.merge(batch, epoch)
 
     run_available(feed, handle, posixpath.join(out_dir, "_checkpoint"), trigger=trigger)
     return table
@@ -211,7 +217,8 @@ def weekly_emea_stream(
     current versions for the affected weeks only, and republish the report
     for those weeks.
     """
-    current = BucketedTable(posixpath.join(out_dir, "current"), "purchase_id", "recorded_at")
+    schema = feed.select(*pu.COLUMNS).schema
+    current = UpsertTable(posixpath.join(out_dir, "current"), "purchase_id", "recorded_at", schema)
     by_week = posixpath.join(out_dir, "current_by_week")
     report_path = posixpath.join(out_dir, "report")
     intents = posixpath.join(out_dir, "_intents")
@@ -222,15 +229,11 @@ def weekly_emea_stream(
         intent = posixpath.join(intents, f"epoch={epoch}")
         noted = sinks.read_parquet_if_exists(spark, intent)
         if noted is None:
-            before = current.rows_for(spark, ids, current.buckets_of(ids))
-            if before is None:
-                old_weeks = spark.createDataFrame([], "week string")
-            else:
-                old_weeks = _week_of(before).select("week")
-            old_weeks.distinct().write.mode("overwrite").parquet(intent)
-            noted = spark.read.parquet(intent)
-        current.merge(batch)
-        now = _week_of(current.rows_for(spark, ids, current.buckets_of(ids)))
+            old_weeks = _week_of(current.rows_for(spark, ids)).select("week").distinct()
+            old_weeks.write.mode("overwrite").parquet(intent)
+            noted = spark.read.schema("week string").parquet(intent)
+        current.merge(batch, epoch)
+        now = _week_of(current.rows_for(spark, ids))
         weeks = sorted({r[0] for r in noted.collect()} | {r[0] for r in now.select("week").distinct().collect()})
         if not weeks:
             return

@@ -24,7 +24,9 @@ def _line(fields):
 def test_fields_match_python_csv(spark, rows):
     lines = [_line(r) for r in rows]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
-    got = {r["i"]: r["f"] for r in df.select("i", cf.fields(F.col("line")).alias("f")).collect()}
+    got = {r["i"]: r["f"] for r in df.select("i", cf.fields(F.col("line"), 3).alias("f")).collect()}
     for i, line in enumerate(lines):
-        want = next(csv.reader([line])) if line else []
-        assert (got[i] if line else []) == want, (line, got[i], want)
+        if line:
+            want = next(csv.reader([line]))
+            assert [v or "" for v in got[i]["values"]] == (want + ["", ""])[:3], (line, got[i], want)
+            assert got[i]["complete"] == (len(want) == 3), line

@@ -65,10 +65,10 @@ def test_product_ingest_stream_exactly_once(spark, sf001, tmp_path):
     out = str(tmp_path / "out")
     jobs.ingest_products(spark, jobs.landing_stream(spark, landing, lines.schema, 1), out)
     _land(lines.where(F.to_date("landed_at") >= F.lit(mid)), landing, "b")
-    products, quarantine = jobs.ingest_products(spark, jobs.landing_stream(spark, landing, lines.schema, 1), out)
+    path = jobs.ingest_products(spark, jobs.landing_stream(spark, landing, lines.schema, 1), out)
     want = [(r["file_name"], r["line_no"], *brute.typed(rec)) for r, rec in brute.product_lines(sf001) if not brute.violations(rec)]
-    assert_same_bag(jobs.read_appended(spark, products, jobs.PRODUCT_ROWS).collect(), want)
-    reasons = spark.read.parquet(quarantine).groupBy("reason").count().collect()
+    assert_same_bag(jobs.valid_products(spark, path).collect(), want)
+    reasons = jobs.quarantined(spark, path).groupBy("reason").count().collect()
     assert {r["reason"] for r in reasons} <= {"invalid", "unparsable"}
 
 
@@ -93,4 +93,4 @@ def test_incremental_run_repairs_an_interrupted_run(spark, sf001, tmp_path):
     assert incremental.run_once(spark, lines, rt.well_formed, target, ledger, incremental.landing_midpoint(lines)) > 0
     incremental.run_once(spark, lines, rt.well_formed, target, ledger)
     assert incremental.run_once(spark, lines, rt.well_formed, target, ledger) == 0
-    assert_same_bag(incremental.read_target(spark, target).collect(), rt.well_formed(lines).collect())
+    assert_same_bag(incremental.read_target(spark, target, rt.TYPED_SCHEMA).collect(), rt.well_formed(lines).collect())

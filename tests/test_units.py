@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedyard.functions import csv_fields as cf
+from feedyard.functions import json_values as jv
 from feedyard.functions import periods
 from feedyard.operators import contract as ct
 from feedyard.operators import messages as msg
+from feedyard.operators.aggregate import exact_sum
 from feedyard.operators.compare import bag_difference, same_rows
-from feedyard.operators.upsert import BucketedTable
+from feedyard.operators.upsert import UpsertTable
 from feedyard.operators.versions import latest
 from feedyard.sources import message_io, sinks
 from feedyard.sources.rest import HttpShopApi, item_url
@@ -94,10 +96,10 @@ def test_contract_conflicts(spark):
 def test_csv_fields_and_scores(spark):
     # Made-up ratings lines for the test: quoted commas, doubled quotes, bad scores.
     rows = [('"Niño, Ltd",3m,2,4',), ('a,"say ""hi""",,x',), ("a,b,300,-128",), ("a,b, 4,+5",), ("a,b,0003,3.5",)]
-    df = spark.createDataFrame(rows, "line string").select(cf.fields(F.col("line")).alias("f"))
-    got = [r[0] for r in df.collect()]
+    df = spark.createDataFrame(rows, "line string").select(cf.fields(F.col("line"), 4).alias("f"))
+    got = [r[0]["values"] for r in df.collect()]
     assert got[0] == ["Niño, Ltd", "3m", "2", "4"]
-    assert got[1] == ["a", 'say "hi"', "", "x"]
+    assert got[1] == ["a", 'say "hi"', None, "x"]
     scores = spark.createDataFrame([("300",), ("-128",), (" 4",), ("+5",), ("0003",), ("3.5",), ("x",), ("127",)], "s string")
     ok = [r[0] for r in scores.select(cf.is_tinyint_text(F.col("s"))).collect()]
     assert ok == [False, True, False, True, True, False, False, True]
@@ -146,20 +148,41 @@ def test_latest_keeps_newest_and_is_order_free(spark):
     assert sorted(tuple(r) for r in latest(df, "k", "t").collect()) == [(1, 3, "c"), (2, 5, "x")]
 
 
-def test_bucketed_upsert_laws(spark, tmp_path):
-    schema = "purchase_id bigint, recorded_at int, v string"
-    a = spark.createDataFrame([(1, 1, "old"), (2, 1, "b1")], schema)
-    b = spark.createDataFrame([(1, 2, "new"), (3, 1, "c1")], schema)
-    t1 = BucketedTable(str(tmp_path / "t1"), "purchase_id", "recorded_at", buckets=4)
-    t1.merge(a)
-    t1.merge(b)
-    t1.merge(a)  # replaying an older batch never overwrites newer versions
-    t2 = BucketedTable(str(tmp_path / "t2"), "purchase_id", "recorded_at", buckets=4)
-    t2.merge(b)
-    t2.merge(a)
+UPSERT_SCHEMA = "purchase_id bigint, recorded_at int, v string"
+
+
+def _upserts(spark, path):
+    empty = spark.createDataFrame([], UPSERT_SCHEMA)
+    return UpsertTable(str(path), "purchase_id", "recorded_at", empty.schema)
+
+
+def test_upsert_laws(spark, tmp_path):
+    a = spark.createDataFrame([(1, 1, "old"), (2, 1, "b1")], UPSERT_SCHEMA)
+    b = spark.createDataFrame([(1, 2, "new"), (3, 1, "c1")], UPSERT_SCHEMA)
     want = [(1, 2, "new"), (2, 1, "b1"), (3, 1, "c1")]
-    assert sorted(tuple(r) for r in t1.read(spark).collect()) == want
-    assert sorted(tuple(r) for r in t2.read(spark).collect()) == want
+    for name, batches in (("t1", (a, b, a)), ("t2", (b, a)), ("t3", (a.union(b),))):
+        table = _upserts(spark, tmp_path / name)
+        assert table.read(spark).count() == 0
+        for batch in batches:
+            table.merge(batch)
+        assert sorted(map(tuple, table.read(spark).collect())) == want
+        table.compact(spark)
+        table.merge(a)
+        assert sorted(map(tuple, table.read(spark).collect())) == want
+        assert sorted(map(tuple, table.rows_for(spark, a.select("purchase_id")).collect())) == want[:2]
+
+
+def test_a_merge_leaves_existing_files_alone_and_can_be_repeated(spark, tmp_path):
+    table = _upserts(spark, tmp_path / "t")
+    table.merge(spark.range(500).selectExpr("id AS purchase_id", "1 AS recorded_at", "'a' AS v"), 0)
+    before = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("part-*.parquet")}
+    late = spark.createDataFrame([(7, 2, "b"), (900, 1, "c")], UPSERT_SCHEMA)
+    # The first attempt writes half of its rows and stops before it is recorded.
+    late.limit(1).write.parquet(str(tmp_path / "t" / "merges" / "merge=1"))
+    table.merge(late, 1)
+    assert all(p.stat().st_mtime_ns == at for p, at in before.items())
+    rows = {r.purchase_id: r.v for r in table.read(spark).collect()}
+    assert len(rows) == 501 and rows[7] == "b" and rows[900] == "c" and rows[8] == "a"
 
 
 def test_bag_difference(spark):
@@ -265,3 +288,44 @@ def test_latest_listing_with_empty_array_lists_no_shops(spark):
     assert sorted(r[0] for r in first) == ["A", "B"]
     got = {r["shop_name"]: (r["first_position"], r["copies"]) for r in shop_api.listed_shops(listings).collect()}
     assert got == {"A": (0, 2), "B": (1, 1)}
+
+
+def test_only_whole_json_texts_parse(spark):
+    texts = ['{"a": 1}', ' {"a": 1} ', '{"a": 1}{"a": 2}', '{"a": 1} junk', '{"a": 1}}', "[1, 2]", "", None, "1,2", '{"a": 1},2', '{"a": 1, "a": 2}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    parsed = df.select("i", F.to_json(jv.parse(F.col("t"))).alias("j")).orderBy("i").collect()
+    assert [r.j for r in parsed] == ['{"a":1}', '{"a":1}', None, None, None, "[1,2]", None, None, None, None, None]
+
+
+def test_stray_quotes_and_very_long_lines(spark):
+    # Made-up ratings lines for the test.
+    lines = ['12" wide,6" x,4,4', '"Pampers,3m,4,4', ",".join(['"x"'] * 100_000), "a,b,4", "a,b,4,4,5"]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = [r.f for r in df.select("i", cf.fields(F.col("line"), 4).alias("f")).orderBy("i").collect()]
+    assert got[0]["values"] == ['12" wide', '6" x', "4", "4"] and got[0]["complete"]
+    assert got[1]["values"][1:] == ["3m", "4", "4"] and got[1]["complete"]
+    assert got[2]["values"] == ["x"] * 4
+    assert [g["complete"] for g in got[2:]] == [False, False, False]
+
+
+def test_sums_overflow_only_as_a_whole(spark):
+    top = 2**63 - 1
+    for values in ([top, 5, -10], [5, -10, top], [-10, top, 5]):
+        df = spark.createDataFrame([(v,) for v in values], "x bigint").coalesce(1)
+        assert df.agg(exact_sum("x")).first()[0] == top - 5
+    with pytest.raises(Exception, match="overflow"):
+        spark.createDataFrame([(top,), (1,)], "x bigint").agg(exact_sum("x")).collect()
+    assert spark.createDataFrame([(None,)], "x bigint").agg(exact_sum("x")).first()[0] is None
+
+
+def test_table_comparison_shuffles_once(spark):
+    a = spark.range(10).selectExpr("id", "id % 3 AS m")
+    plan = bag_difference(a, a.limit(3))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 1
+
+
+def test_equal_numbers_give_equal_text(spark):
+    texts = ["10", "10.0", "1e1", "1.00E+1", "0.5", "5e-1", '{"b": [1e1, "1e1"], "a": -0.0}', '{"a": 0, "b": [10, "1e1"]}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.j for r in df.select("i", jv.canonical_json(jv.parse(F.col("t"))).alias("j")).orderBy("i").collect()]
+    assert len(set(got[:4])) == 1 and got[4] == got[5] and got[6] == got[7]
