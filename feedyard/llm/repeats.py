@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,8 @@ class Reading:
     window: symbols of the stretches sought.  run: symbols whose name can be an
     anchor.  symbols: random-looking codes of a text's symbols.  names: of all
     runs in them.  cut: the symbols from one place to another as bytes, which
-    ``symbols`` reads again.  cells: windows judged together, in turn.
+    ``symbols`` reads again.  size: how many symbols such bytes have.  between:
+    what joins them.  cells: windows judged together, in turn.
     """
 
     window: int
@@ -69,6 +71,8 @@ class Reading:
     symbols: Callable[[bytes], np.ndarray]
     names: Callable[[np.ndarray], np.ndarray]
     cut: Callable[[bytes, Sequence[tuple[int, int]]], list[bytes]]
+    size: Callable[[bytes], int]
+    between: bytes
     cells: tuple[int, ...] = (1,)
 
 
@@ -83,15 +87,13 @@ def _unpacked(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return first, first + (packed >> 16 & 0xFFFF), first + (packed & 0xFFFF)
 
 
-def _lists(arrays: Sequence[dict[str, np.ndarray]], names: Sequence[str]) -> pa.Array:
-    """An Arrow array of lists of structs, a list for each entry of ``arrays``."""
-    sizes = [len(entry[names[0]]) for entry in arrays]
-    columns = [np.concatenate([entry[name] for entry in arrays] or [[]]).astype(np.uint64).view(np.int64) for name in names]
-    structs = pa.StructArray.from_arrays([pa.array(column) for column in columns], names=list(names))
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), structs)
+def _lists(counts: Sequence[int], values: dict[str, np.ndarray]) -> pa.Array:
+    """An Arrow array of lists of structs with the fields ``values``, each list as long as ``counts`` says."""
+    columns = [pa.array(value.astype(np.uint64).view(np.int64)) for value in values.values()]
+    structs = pa.StructArray.from_arrays(columns, names=list(values))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), structs)
 
 
-_PARTS = ("core", "whole", "at")
 _PART_TYPE = "array<struct<core:bigint,whole:bigint,at:bigint>>"
 
 
@@ -104,30 +106,46 @@ def text_blocks(text: bytes, reading: Reading) -> dict[str, np.ndarray]:
     return {"core": names[place], "whole": whole, "at": _packed(first, place, last)}
 
 
-def cells(
-    key: int, context: bytes, start: int, packed: np.ndarray, width: int, reading: Reading
-) -> dict[str, np.ndarray]:
-    """The cells of ``width`` windows that make up the blocks or cells ``packed`` of the text ``key``.
+class Surroundings(NamedTuple):
+    """Blocks or cells with the stretch of text around each.
 
-    ``context`` holds the text from ``start`` on.  Cells are counted from the
-    anchor, so that equal windows are in equal cells.  A cell's core is what all
-    its windows share, its whole what any of them reaches; a cell that the text's
-    ends cut off has a whole of its own.
+    keys: of their texts.  starts: where each stretch starts in its text.
+    stretches: what ``Reading.cut`` made of them.  packed: the blocks or cells.
     """
-    symbols = reading.symbols(context)
-    first, anchor, last = _unpacked(packed)
+
+    keys: np.ndarray
+    starts: np.ndarray
+    packed: np.ndarray
+    stretches: Sequence[bytes]
+
+
+def cells(around: Surroundings, width: int, reading: Reading) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The cells of ``width`` windows that make up blocks or cells, and how many each has.
+
+    Cells are counted from the anchor, so that equal windows are in equal cells.
+    A cell's core is what all its windows share, its whole what any of them
+    reaches; a cell that the text's ends cut off has a whole of its own.
+    """
+    # All stretches are read as one; ``moved`` leads from places in a text to places there.
+    sizes = np.array([reading.size(stretch) for stretch in around.stretches], np.int64)
+    ends = np.cumsum(sizes)
+    moved = ends - sizes - around.starts
+    first, anchor, last = _unpacked(around.packed)
     low, high = (anchor - last) // width, (anchor - first) // width
-    of = np.repeat(np.arange(len(packed)), high - low + 1)
-    number = np.arange(len(of)) - np.repeat(np.cumsum(high - low + 1) - (high - low + 1), high - low + 1) + low[of]
+    counts = high - low + 1
+    of = np.repeat(np.arange(len(counts)), counts)
+    number = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts) + low[of]
     final = anchor[of] - number * width
     begin = final - width + 1
-    inside = (begin >= start) & (final + reading.window <= start + len(symbols))
-    stretches = Stretches(symbols)
-    core = stretches.codes(np.clip(final - start, 0, len(symbols)), np.clip(begin + reading.window - start, 0, len(symbols)), number)
-    reach = stretches.codes(np.maximum(begin - start, 0), np.minimum(final + reading.window - start, len(symbols)), number)
     at = _packed(np.maximum(begin, first[of]), anchor[of], np.minimum(final, last[of]))
-    own = mixed(mixed(core + at.astype(np.uint64)) + np.int64(key).view(np.uint64))
-    return {"core": core, "whole": np.where(inside, reach, own), "at": at}
+    begin, final = begin + moved[of], final + moved[of]
+    lowest, highest = (ends - sizes)[of], ends[of]
+    inside = (begin >= lowest) & (final + reading.window <= highest)
+    stretches = Stretches(reading.symbols(reading.between.join(around.stretches)))
+    core = stretches.codes(final, begin + reading.window, number)
+    reach = stretches.codes(np.maximum(begin, lowest), np.minimum(final + reading.window, highest), number)
+    own = mixed(mixed(core + at.astype(np.uint64)) + around.keys.view(np.uint64)[of])
+    return counts, {"core": core, "whole": np.where(inside, reach, own), "at": at}
 
 
 def _judged(parts: DataFrame, twice: Column) -> DataFrame:
@@ -137,6 +155,7 @@ def _judged(parts: DataFrame, twice: Column) -> DataFrame:
     whose whole does is repeated.  Of each whole one part is to be looked into,
     if others share its core.
     """
+    parts = kept(parts, "parts")
     shared = parts.groupBy("core").agg(twice.alias("_twice")).where("_twice").select("core")
     again = kept(parts.join(shared, "core"), "shared_parts")
     place = F.xxhash64("key", "at")
@@ -159,7 +178,9 @@ def repeated_windows(texts: DataFrame, reading: Reading) -> DataFrame:
 
     @F.arrow_udf(_PART_TYPE)
     def blocks(column: pa.Array) -> pa.Array:
-        return _lists([text_blocks(text.as_py() or b"", reading) for text in column], _PARTS)
+        found = [text_blocks(text.as_py() or b"", reading) for text in column]
+        values = {name: np.concatenate([entry[name] for entry in found] or [[]]) for name in ("core", "whole", "at")}
+        return _lists([len(entry["at"]) for entry in found], values)
 
     parts = texts.select("key", F.explode(blocks("text")).alias("_p")).select("key", "_p.*")
     judged = _judged(parts, F.count("*") > 1)
@@ -199,13 +220,11 @@ def _anchor(packed: str) -> Column:
 
 def _cells(around: DataFrame, width: int, reading: Reading) -> DataFrame:
     @F.arrow_udf(_PART_TYPE)
-    def parts(*columns: pa.Array) -> pa.Array:
-        rows = ([value.as_py() for value in row] for row in zip(*columns))
-        return _lists(
-            [cells(key, text, start, np.array([at], np.int64), width, reading) for key, text, start, at in rows], _PARTS
-        )
+    def parts(keys: pa.Array, starts: pa.Array, at: pa.Array, context: pa.Array) -> pa.Array:
+        numbers = (column.to_numpy() for column in (keys, starts, at))
+        return _lists(*cells(Surroundings(*numbers, context.to_pylist()), width, reading))
 
-    found = parts("key", "context", "start", "at")
+    found = parts("key", "start", "at", "context")
     return around.select("key", F.explode(found).alias("_p")).select("key", "_p.*")
 
 

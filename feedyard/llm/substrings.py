@@ -37,7 +37,11 @@ def cut_words(text: bytes, places: list[tuple[int, int]]) -> list[bytes]:
     return [b" ".join(words[start:end]) for start, end in places]
 
 
-READING = Reading(WINDOW, 8, word_codes, edge_names, cut_words)
+def count_words(cut: bytes) -> int:
+    return cut.count(b" ") + 1
+
+
+READING = Reading(WINDOW, 8, word_codes, edge_names, cut_words, count_words, b" ")
 REST = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
 
 

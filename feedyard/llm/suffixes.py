@@ -45,7 +45,7 @@ def cut_bytes(text: bytes, places: list[tuple[int, int]]) -> list[bytes]:
     return [text[start:end] for start, end in places]
 
 
-READING = Reading(WINDOW, NAMED, byte_codes, suffix_names, cut_bytes, cells=(8, 1))
+READING = Reading(WINDOW, NAMED, byte_codes, suffix_names, cut_bytes, len, b"", cells=(8, 1))
 REST = pa.struct(
     [("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("bytes", pa.binary())]
 )
