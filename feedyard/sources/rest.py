@@ -154,14 +154,17 @@ class RecordedShopApi:
 
         Each attempt is one round of a join and an earliest-per-shop
         aggregate (combined on the map side, so a shop called a million
-        times is no hot spot); there are at most ``1 + retries`` rounds.
+        times is no hot spot); there are at most ``1 + retries`` rounds.  They
+        read narrow rows in which bodies are already judged; the bodies of
+        successful attempts are joined at the end.
         """
         keys = shops.select("shop_name").distinct()
         body = jv.parse(F.col("body"))
         ok = (F.col("status_code") == 200) & jv.as_array(jv.field(body, "items")).isNotNull()
         calls = self.responses.join(keys, "shop_name", "left_semi").select(
-            "shop_name", "requested_at", "response_id", F.coalesce(ok, F.lit(False)).alias("ok"), "body"
+            "shop_name", "requested_at", "response_id", F.coalesce(ok, F.lit(False)).alias("ok")
         )
+        calls = session.checkpointed(calls)
         delay = int(delay_seconds * 1_000_000)
         attempt = earliest(calls, "shop_name", ["requested_at", "response_id"]).withColumn("attempts", F.lit(1))
         settled = None
@@ -179,12 +182,14 @@ class RecordedShopApi:
             # Shops with no later call stay at their failed attempt.
             stuck = failed.join(retried.select("shop_name"), "shop_name", "left_anti").select(
                 "shop_name", F.col("_t").alias("requested_at"), F.col("_id").alias("response_id"),
-                F.lit(False).alias("ok"), F.lit(None).cast("string").alias("body"), "attempts",
+                F.lit(False).alias("ok"), "attempts",
             )
             settled = settled.unionByName(stuck)
             attempt = session.checkpointed(retried.withColumn("attempts", F.lit(n)))
         last = attempt if settled is None else settled.unionByName(attempt)
-        out = keys.join(last, "shop_name", "left")
+        bodies = self.responses.select(F.col("response_id").alias("_answer"), "body")
+        answer = F.when(F.col("ok"), F.col("response_id")) == F.col("_answer")
+        out = keys.join(last, "shop_name", "left").join(bodies, answer, "left")
         succeeded = F.coalesce(F.col("ok"), F.lit(False))
         return out.select(
             "shop_name",

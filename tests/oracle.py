@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "product_messages", "shop_responses", "shop_listings", "rating_lines",
-    "demographics", "purchases", "campaigns", "markets",
+    "demographics", "purchases", "campaigns", "markets", "exchange_rates",
 )
 
 
