@@ -33,6 +33,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: A space next to other white space, or at the end.
 BROAD_SPACE = re.compile(r"\s |\ \s| \Z")
+STOPS = (",", ".")
 #: Entries that each of a task's memories of encodings may hold before it starts afresh.
 REMEMBERED = 400_000
 ID = np.dtype("<u4")
@@ -196,8 +197,12 @@ class Encoder:
         return b"".join([self.encode_pieces(first), *[known[word] for word in words]])
 
     def _encode_word(self, word: str) -> bytes:
-        """Ids of a space and ``word``, which are one piece if the word has only letters."""
-        return self.pieces.encode(" " + word) if word.isalpha() else self.encode_pieces(" " + word)
+        """Ids of a space and ``word``; one of only letters is one piece with the space, a stop after it another."""
+        if word.isalpha():
+            return self.pieces[" " + word]
+        if word[-1:] in STOPS and word[:-1].isalpha():
+            return self.pieces[" " + word[:-1]] + self.pieces[word[-1]]
+        return self.encode_pieces(" " + word)
 
     def encode_pieces(self, text: str) -> bytes:
         pieces = self.pieces

@@ -167,7 +167,9 @@ def train(others: list[str], seed: int = 7) -> Classifier:
 
 def sample_paragraphs(docs: DataFrame) -> list[str]:
     """Paragraphs of a fixed number of documents, the same at each run."""
-    some = docs.select("text").orderBy(F.xxhash64("text"), "text").limit(SAMPLE_DOCUMENTS)
+    place = F.xxhash64("doc_id").alias("place")
+    last = docs.select(place).orderBy("place").limit(SAMPLE_DOCUMENTS).agg(F.max("place")).first()[0]
+    some = docs.where(F.xxhash64("doc_id") <= F.lit(last)).limit(SAMPLE_DOCUMENTS)
     lines = some.select(F.explode(F.split("text", "\n")).alias("line")).select(F.substring("line", 1, 2_000))
     return sorted(row[0] for row in lines.limit(SAMPLE_PARAGRAPHS).collect())
 

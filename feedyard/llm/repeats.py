@@ -154,14 +154,19 @@ def _judged(parts: DataFrame, twice: Column) -> DataFrame:
     ``twice`` tells from a group of parts whether it lies in two places.  A part
     whose whole does is repeated.  Of each whole one part is to be looked into,
     if others share its core.
+
+    What parts are joined with is written first: Spark can then split a core or
+    whole that very many parts have over several tasks.
     """
     parts = kept(parts, "parts")
     shared = parts.groupBy("core").agg(twice.alias("_twice")).where("_twice").select("core")
+    shared = kept(shared, "shared_cores")
     again = kept(parts.join(shared, "core"), "shared_parts")
     place = F.xxhash64("key", "at")
     wholes = again.groupBy("core", "whole").agg(twice.alias("repeated"), F.min(place).alias("_one"))
     ways = wholes.groupBy("core").agg(F.count("*").alias("_ways"))
-    judged = again.join(wholes.join(ways.where("_ways > 1"), "core", "left"), ["core", "whole"])
+    wholes = kept(wholes.join(ways.where("_ways > 1"), "core", "left"), "shared_wholes")
+    judged = again.join(wholes, ["core", "whole"])
     look = (F.col("_ways") > 1) & (F.col("_one") == place)
     return kept(
         judged.select("key", "at", "repeated", F.coalesce(look, F.lit(False)).alias("look")).where("repeated or look"),
