@@ -31,8 +31,8 @@ from feedyard.llm.text import documents
 #: How the rank files' vocabulary splits a text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: A space next to other white space, or at the end.
-BROAD_SPACE = re.compile(r"\s |\ \s| \Z")
+#: White space that is not a single space or line break between words.
+BROAD_SPACE = re.compile(r"\s\s|[^\S \n]|\s\Z")
 STOPS = (",", ".")
 #: Entries that each of a task's memories of encodings may hold before it starts afresh.
 REMEMBERED = 400_000
@@ -187,14 +187,16 @@ class Encoder:
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers.
 
-        A lone space always starts a piece, so text without other white space
-        beside its spaces is encoded by what stands between them.
+        A lone space always starts a piece and a lone line break is one, so text
+        without other white space is encoded by what stands between them.
         """
         if not text or BROAD_SPACE.search(text):
             return self.encode_pieces(text)
-        first, *words = text.split(" ")
-        known = self.words
-        return b"".join([self.encode_pieces(first), *[known[word] for word in words]])
+        known, out = self.words, []
+        for line in text.split("\n"):
+            first, *words = line.split(" ")
+            out += [self.pieces["\n"], self.encode_pieces(first), *[known[word] for word in words]]
+        return b"".join(out[1:])
 
     def _encode_word(self, word: str) -> bytes:
         """Ids of a space and ``word``; one of only letters is one piece with the space, a stop after it another."""

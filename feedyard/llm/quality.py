@@ -85,7 +85,8 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     values = ("_n", "_chars", "_symbols", "_dups", repeated, "_shouts")
     columns = [F.col(v) if isinstance(v, str) else v for v in values]
     measures = F.struct(*[c.cast("long").alias(name) for c, name in zip(columns, MEASURES)])
-    return found.select("_row", measures.alias("_measures"))
+    # As a one-row generator, the measures are not computed again for each use in a later filter.
+    return found.select("_row", F.explode(F.array(measures)).alias("_measures"))
 
 
 def rule_votes(measures: str = "_measures") -> dict[str, Column]:
