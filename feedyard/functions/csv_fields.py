@@ -38,8 +38,8 @@ def fields(line: Column, count: int) -> Column:
     """The first ``count`` fields of a line, unquoted, and whether it has exactly that many.
 
     A struct of ``values`` (``array<string>``, NULL for an empty or missing
-    field; two quotes alone are empty text) and ``complete``.  Quotes within an
-    unquoted field, and a quote that is never closed, are ordinary text.
+    field) and ``complete``.  Quotes within an unquoted field are ordinary text; one
+    that opens a field and is never closed quotes the rest of the line.
     """
     names = [f"_{i}" for i in range(count)]
     schema = ", ".join(f"{name} string" for name in [*names, "_rest"])

@@ -54,7 +54,8 @@ def run_once(
     are read, which lets Parquet statistics and landing-day partitions skip
     older ones.
 
-    A run is numbered after the last one, or by ``run_id``.  Returns the number of files the run committed (0 when there were none).
+    A run is numbered after the last one, or by ``run_id``.  Returns the number
+    of files the run committed (0 when there were none).
     """
     done = _ledger(spark, ledger)
     if run_id is None:

@@ -116,6 +116,8 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV landed by ``write_csv`` under a declared schema; the header must match it."""
     return (
         spark.read.options(**CSV_OPTIONS)
+        # What stands for nothing between commas must differ from the empty string; no text is a lone NUL.
+        .option("nullValue", "\0")
         .option("multiLine", "true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")

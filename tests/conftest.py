@@ -16,6 +16,8 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", ckpt)
+        # An API key made up for the tests, where tasks look for it.
+        .config("spark.executorEnv.TEST_SHOP_KEY", "made-up-key")
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")

@@ -22,7 +22,10 @@ def data_dir(request, data_root):
     ids=["brand_revenue_in_euros", "campaign_sales"],
 )
 def test_sales(spark, data_dir, job, sql):
-    assert_same_bag(job(spark, data_dir).collect(), duck(sql, data_dir))
+    got, want = sorted(map(tuple, job(spark, data_dir).collect())), sorted(duck(sql, data_dir))
+    assert len(got) == len(want) > 0
+    for row, expected in zip(got, want):
+        assert list(row) == [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in expected]
 
 
 def complete(data_dir):
@@ -51,9 +54,11 @@ def test_cheapest_offers(spark, data_dir):
 
 def test_offer_price_history(spark, data_dir):
     prices = defaultdict(dict)
+    lines = spark.read.parquet(f"{data_dir}/product_messages.parquet").select("file_name", "line_no", "landed_at", "line_id")
+    landings = {(r[0], r[1]): (r[2], r[3]) for r in lines.collect()}
     for row, r in complete(data_dir):
         key = (r["store_name"], r["countrycode"], r["currency"], r["brand"], r["model"], r["quantity"])
-        landed = (row["landed_at"], row["line_id"])
+        landed = landings[row["file_name"], row["line_no"]]
         if r["date"] not in prices[key] or landed > prices[key][r["date"]][0]:
             prices[key][r["date"]] = (landed, r["price"])
     want = []

@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from collections import Counter, defaultdict
 
 import pytest
@@ -192,17 +193,19 @@ def test_fanout_with_retries_replays_calls_in_order(spark, data_dir, retries, de
     assert_same_bag(got, want)
 
 
-def test_live_tap_uses_one_request_per_listed_shop(spark, data_dir, tmp_path, monkeypatch):
-    # A fake transport answers from the recorded replies; the API key is made up for the test.
+def test_live_tap_uses_one_request_per_listed_shop(spark, data_dir, tmp_path):
+    # A fake transport answers from the recorded replies; the session's API key is made up for the test.
     from feedyard.sources.rest import HttpShopApi
 
-    monkeypatch.setenv("TEST_SHOP_KEY", "made-up-key")
+    requests = tmp_path / "requests"
+    requests.mkdir()
     best = {s: r["body"] for s, (_, r, _) in _latest_ok(data_dir).items()}
 
     def fake_get(url, timeout):
         from urllib.parse import unquote
 
         shop = unquote(url.rsplit("/", 1)[1])
+        (requests / uuid.uuid4().hex).write_text(shop)
         return (200, best[shop]) if shop in best else (404, '{"error": "not found"}')
 
     api = HttpShopApi("http://api.example", api_key_env="TEST_SHOP_KEY", retries=0, delay=0.0, partitions=4, get=fake_get)
@@ -211,3 +214,5 @@ def test_live_tap_uses_one_request_per_listed_shop(spark, data_dir, tmp_path, mo
     want = [(s, i, _canon(rec)) for s, i, rec in _tapped(data_dir)]
     assert_same_bag([(r[0], r[1], _canon(json.loads(r[2]))) for r in rows], want)
     assert all("made-up-key" not in str(r) for r in rows)
+    asked = [path.read_text() for path in requests.iterdir()]
+    assert asked and len(asked) == len(set(asked))

@@ -1,6 +1,7 @@
 """Streaming and incremental runs over landing folders the tests build: batches, restarts, replays."""
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -94,3 +95,35 @@ def test_incremental_run_repairs_an_interrupted_run(spark, sf001, tmp_path):
     incremental.run_once(spark, lines, rt.well_formed, target, ledger)
     assert incremental.run_once(spark, lines, rt.well_formed, target, ledger) == 0
     assert_same_bag(incremental.read_target(spark, target, rt.TYPED_SCHEMA).collect(), rt.well_formed(lines).collect())
+
+
+def test_ratings_stream_starts_without_any_header(spark, sf001, tmp_path):
+    lines = read_table(spark, sf001, "rating_lines")
+    landing = str(tmp_path / "landing")
+    _land(lines.where(F.col("line_no") > 1), landing, "a")
+    _land(lines.where(F.col("line_no") == 1), landing, "b")
+    path = jobs.clean_ratings_stream(spark, jobs.landing_stream(spark, landing, lines.schema, 1), str(tmp_path / "out"))
+    assert_same_bag(jobs.read_appended(spark, path, rt.TYPED_SCHEMA).collect(), rt.well_formed(lines).collect())
+
+
+def test_daily_counts_go_on_after_a_restart(spark, sf001, tmp_path):
+    lines = read_table(spark, sf001, "product_messages")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for part in (0, 1):
+        _land(lines.where(F.col("line_no") % 2 == part), landing, f"part{part}")
+        table = jobs.store_daily_counts(spark, jobs.landing_stream(spark, landing, lines.schema, 1), out)
+    want = Counter()
+    for _, record in brute.product_lines(sf001):
+        if not brute.violations(record) and record.get("store_name") is not None and record.get("date") is not None:
+            want[record["store_name"], record["date"]] += 1
+    got = {(r.store_name, str(r.date)): r.records for r in table.read(spark).collect()}
+    assert got == dict(want)
+
+
+def test_a_file_registered_months_late_is_still_taken(spark, sf001, tmp_path):
+    lines = read_table(spark, sf001, "rating_lines")
+    target, ledger = str(tmp_path / "ratings"), str(tmp_path / "ledger")
+    newest = lines.agg(F.max("landed_at")).first()[0]
+    assert incremental.run_once(spark, lines.where(F.col("landed_at") == F.lit(newest)), rt.well_formed, target, ledger) > 0
+    assert incremental.run_once(spark, lines, rt.well_formed, target, ledger) > 0
+    assert_same_bag(incremental.read_target(spark, target, rt.TYPED_SCHEMA).collect(), rt.well_formed(lines).collect())

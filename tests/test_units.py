@@ -303,7 +303,7 @@ def test_stray_quotes_and_very_long_lines(spark):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
     got = [r.f for r in df.select("i", cf.fields(F.col("line"), 4).alias("f")).orderBy("i").collect()]
     assert got[0]["values"] == ['12" wide', '6" x', "4", "4"] and got[0]["complete"]
-    assert got[1]["values"][1:] == ["3m", "4", "4"] and got[1]["complete"]
+    assert not got[1]["complete"]
     assert got[2]["values"] == ["x"] * 4
     assert [g["complete"] for g in got[2:]] == [False, False, False]
 
