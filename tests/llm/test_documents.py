@@ -41,6 +41,12 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert quality.good_documents(spark, docs.limit(0), "").count() == 0
 
 
+def test_measures_are_computed_once(spark):
+    """Filters on the verdict must not repeat the work on words that leads to it."""
+    plan = quality.good_documents(spark, frame(spark, [PROSE]), "")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_distinct") <= 4
+
+
 def test_rules_that_others_contradict_lose_trust(spark):
     rows = [(1, 1, -1)] * 50 + [(1, 1, 0)] * 50 + [(-1, -1, 0)] * 20
     trust = quality.estimate(spark.createDataFrame(rows, "a int, b int, c int"), ["a", "b", "c"])
