@@ -35,7 +35,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 BROAD_SPACE = re.compile(r"\s\s|[^\S \n]|\s\Z")
 STOPS = (",", ".")
 #: Entries that each of a task's memories of encodings may hold before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 ID = np.dtype("<u4")
 
 
