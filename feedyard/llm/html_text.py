@@ -29,14 +29,16 @@ LEAST_PAGES = 3
 
 #: Elements whose text is never shown.
 UNSEEN = frozenset("head script style template noscript iframe object svg canvas audio video map datalist".split())
-#: Elements and words in a class, id or role that mark what surrounds an article.
+#: Elements, and whole names in a class, id or role, that mark what surrounds an article.
 AROUND = frozenset("nav header footer aside form button select textarea dialog menu".split())
 AROUND_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent "
-    "disclaimer discussion footer header login menu nav navbar navigation newsletter notice notices popup promo "
+    "disclaimer footer header login menu nav navbar navigation newsletter notice notices popup promo "
     "related replies search share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
 ARTICLE = frozenset(("article", "main"))
+#: Elements whose names tell of the page or of a section, not of what surrounds an article.
+NEVER_AROUND = ARTICLE | frozenset("html body h1 h2 h3 h4 h5 h6".split())
 #: Elements within a line of text; all others start a new block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small "
@@ -131,16 +133,18 @@ def _close_same(open_: list[Element], name: str) -> None:
 
 def _element(name: str, attributes: str, parent: Element) -> Element:
     words = " ".join(next(filter(None, m.groups()), "") for m in NAMES.finditer(attributes)).lower() if attributes else ""
-    named = set(re.split(r"[^a-z]+", words)) if words else set()
-    path = f"{parent.path}/{'.'.join([name, *sorted(set(words.split()))])}"
+    named = set(words.split())
+    path = f"{parent.path}/{'.'.join([name, *sorted(named)])}"
     article = name in ARTICLE or "main" in named
-    around = (name in AROUND or bool(named & AROUND_WORDS)) and not (name == "header" and parent.in_article)
+    listed = bool(named & AROUND_WORDS)
+    around = (name in AROUND or (listed and name not in NEVER_AROUND)) and not (name == "header" and parent.in_article)
     apart = article or around or bool(words)
     return Element(
         name,
         path,
         path if apart else parent.branch,
-        around or (parent.around and not article),
+        # A comment may be an article of its own, among the others.
+        around or (parent.around and (listed or not article)),
         article or parent.in_article,
     )
 

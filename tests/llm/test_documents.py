@@ -155,6 +155,21 @@ def test_page_texts(spark):
     assert html_text.with_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "page,expected",
+    [
+        ('<body class="single no-sidebar"><p>Text</p></body>', "Text"),
+        ('<body class="search"><p>Text</p></body>', "Text"),
+        ('<article class="post comments-open"><p>Text</p></article>', "Text"),
+        ('<article><h2 id="social-impact">Impact</h2><h2 id="related">Others</h2><p>Text</p></article>', "Impact\nOthers\nText"),
+        ('<article><section id="discussion"><p>Text</p></section></article>', "Text"),
+        ('<p>Text</p><div class="wide sidebar">Links</div><div id="comments"><article class="comment">Nice!</article></div>', "Text"),
+    ],
+)
+def test_names_that_only_contain_a_listed_word_keep_their_text(page, expected):
+    assert html_text.main_text(page) == expected
+
+
 def test_pipeline(spark, tmp_path):
     texts = [f"{PROSE}Chapter {i}: {chr(97 + i) * 5} went to see {chr(98 + i) * 6} and wrote to me{i}@mail.org." for i in range(12)]
     texts += [texts[0], "junk", None]
