@@ -59,6 +59,8 @@ class Element(NamedTuple):
     path: str
     #: Path of the nearest element that has a name or sets a part of the page apart.
     branch: str
+    #: Whether that element is an article itself.
+    article_itself: bool
     #: Whether it stands around the article, and whether in one; the nearest says.
     around: bool
     in_article: bool
@@ -73,7 +75,7 @@ class Block(NamedTuple):
 
 def blocks(page: str) -> Iterator[Block]:
     """Blocks of the body of ``page`` in order; unclosed, stray and cut-off tags are taken as browsers do."""
-    open_: list[Element] = [Element("", "", "", False, False)]
+    open_: list[Element] = [Element("", "", "", False, False, False)]
     parts: list[str] = []
     owner = open_[0]
     at = 0
@@ -143,6 +145,7 @@ def _element(name: str, attributes: str, parent: Element) -> Element:
         name,
         path,
         path if apart else parent.branch,
+        article if apart else parent.article_itself,
         # A comment may be an article of its own, among the others.
         around or (parent.around and (listed or not article)),
         article or parent.in_article,
@@ -157,12 +160,19 @@ def _code(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def page_branches(page: str | None) -> list[dict[str, int]]:
-    """Codes of each branch of a page, of its text there, and of the paths of its blocks."""
+def _chosen(page: str | None) -> list[Block]:
+    """Blocks of the article, or of the page if it marks none, without what surrounds it."""
+    found = [block for block in blocks(page or "") if not block.element.around]
+    return [block for block in found if block.element.in_article] or found
+
+
+def page_branches(page: str | None) -> dict[str, int | list[dict[str, int]]]:
+    """Code of a page's text, and for each branch with a part of it the codes of branch, text there and block paths."""
+    chosen = _chosen(page)
     found: dict[str, list[Block]] = {}
-    for block in blocks(page or ""):
+    for block in chosen:
         found.setdefault(block.element.branch, []).append(block)
-    return [
+    branches = [
         {
             "branch": _code(branch),
             "content": _code("\n".join(block.text for block in there)),
@@ -170,20 +180,18 @@ def page_branches(page: str | None) -> list[dict[str, int]]:
         }
         for branch, there in found.items()
     ]
+    return {"text": _code("\n".join(block.text for block in chosen)), "branches": branches}
 
 
 def main_text(page: str | None, removed: frozenset[int] = frozenset()) -> str:
     """Blocks of the article, or of the page if it marks none, without the ``removed`` branches.
 
     What stands in an article outside any named part of it always stays: on a
-    host with many copies of one article, it would look like the site's own.
+    host with many near copies of one article, it would look like the site's own.
     """
-    found = [block for block in blocks(page or "") if not block.element.around]
-    chosen = [block for block in found if block.element.in_article] or found
+    chosen = _chosen(page)
     important = [
-        block
-        for block in chosen
-        if block.element.branch.rpartition("/")[2] in ARTICLE or _code(block.element.branch) not in removed
+        block for block in chosen if block.element.article_itself or _code(block.element.branch) not in removed
     ]
     return "\n".join(block.text for block in important or chosen)
 
@@ -191,18 +199,24 @@ def main_text(page: str | None, removed: frozenset[int] = frozenset()) -> str:
 def unimportant_branches(pages: DataFrame) -> DataFrame:
     """(host, branches): codes of the branches of each host in ``pages`` (host, html) that are its own, not content.
 
+    Pages of a host with the same text count once, so that copies of an article
+    don't make it look like a part of the site.
     A branch's content importance is the entropy of its text over the pages that
     have it, as a share of the largest possible; its layout's is the
     presentation importance.  A branch is as important as the higher of the two
     says, where layout counts half, as menus too vary in length.
     """
 
-    @F.arrow_udf("array<struct<branch:bigint,content:bigint,layout:bigint>>")
+    @F.arrow_udf("struct<text:bigint,branches:array<struct<branch:bigint,content:bigint,layout:bigint>>>")
     def branches(texts: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("branch", "content", "layout")]))
+        codes = pa.list_(pa.struct([(name, pa.int64()) for name in ("branch", "content", "layout")]))
+        kind = pa.struct([("text", pa.int64()), ("branches", codes)])
         return pa.array((page_branches(text.as_py()) for text in texts), kind)
 
-    seen = pages.select(F.xxhash64("host").alias("site"), F.explode(branches("html")).alias("_b"))
+    coded = pages.select(F.xxhash64("host").alias("site"), branches("html").alias("_p"))
+    # Copies may differ in layout; the least is the same at each run.
+    distinct = coded.groupBy("site", "_p.text").agg(F.min("_p.branches").alias("_branches"))
+    seen = distinct.select("site", F.explode("_branches").alias("_b"))
     parts = [F.struct(F.lit(part).alias("part"), F.col(f"_b.{part}").alias("code")) for part in ("content", "layout")]
     codes = seen.select("site", "_b.branch", F.explode(F.array(*parts)).alias("_p")).select("site", "branch", "_p.*")
     alike = codes.groupBy("site", "branch", "part", "code").agg(F.count("*").alias("n"))

@@ -170,6 +170,20 @@ def test_names_that_only_contain_a_listed_word_keep_their_text(page, expected):
     assert html_text.main_text(page) == expected
 
 
+def test_copies_of_an_article_do_not_make_it_part_of_the_site(spark):
+    article = '<article class="post"><div class="byline">By {i}</div><p>{text}</p></article>'
+    plain = '<div class="top">Always here</div><div class="content"><p>{text}</p></div>'
+    rows = [
+        (1000 * k + i, f"http://{k}.org/", page.format(i=i, text="Copied" if i < 80 else f"Story {i}"))
+        for k, page in enumerate((article, plain))
+        for i in range(100)
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    text = {r.page_id: r.text for r in html_text.with_main_text(pages).collect()}
+    assert (text[3], text[90]) == ("By 3\nCopied", "By 90\nStory 90")
+    assert (text[1003], text[1090]) == ("Copied", "Story 90")
+
+
 def test_pipeline(spark, tmp_path):
     texts = [f"{PROSE}Chapter {i}: {chr(97 + i) * 5} went to see {chr(98 + i) * 6} and wrote to me{i}@mail.org." for i in range(12)]
     texts += [texts[0], "junk", None]
