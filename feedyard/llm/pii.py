@@ -3,7 +3,7 @@
 Addresses, cards and phone numbers are found by their form.  Each value so
 found is an entity to protect.  A word discloses an entity as far as seeing the
 word tells of the entity: their pointwise mutual information over all
-documents, as a share of the entity's own information.  In documents that hold
+different texts, as a share of the entity's own information.  In documents that hold
 the entity, words above a first threshold are generalised, above a second
 removed.
 """
@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 
 from feedyard.llm.text import documents, kept
 
-#: A word that stands this many characters or fewer from an entity occurs with it.
-NEARBY = 80
-#: Different surroundings in which a word must occur with an entity; copies of a text count once.
-LEAST_SUPPORT = 3
+#: Texts that each word is taken to stand in besides those seen, which hold an entity as often as any text does.
+PRIOR_TEXTS = 0.5
 #: Shares of the entity's information from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.9, 0.98
-TERM = r"\p{L}{4,}"
+TERM = r"\p{L}+"
 
 
 @dataclass(frozen=True)
@@ -124,34 +122,61 @@ def _valid_spans(kind: Kind) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
+    """The different words of ``text``."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+
+
+def disclosed_share(together: Column, alone: Column, seen: Column, texts: int) -> Column:
+    """Share of an entity's information that a word gives, from numbers of different texts.
+
+    ``together`` hold both, ``alone`` the word, ``seen`` the entity, out of all ``texts``.
+    Null for an entity that every text holds, as there is nothing to tell.
+    """
+    usual = seen / F.lit(float(texts or 1))
+    given = (together + PRIOR_TEXTS * usual) / (alone + PRIOR_TEXTS)
+    return F.when(usual < 1, 1 - F.log2(given) / F.log2(usual))
 
 
 def disclosing_terms(based: DataFrame) -> DataFrame:
-    """(entity, term, share): words that reveal an entity, with the share of its information they give.
+    """(_code, _doc_id, _terms, _removed): words of each document that reveal an entity in it, and those to remove.
 
-    ``based`` comes from :func:`with_base_spans`.  Words are counted over all
-    documents, those near an entity once for each different surroundings.
+    ``based`` comes from :func:`with_base_spans`.  Words and entities are both
+    counted by the different texts that hold them.  ``_code`` tells apart texts with one doc_id.
     """
-    around = based.where(F.size("_base") > 0).select("_text", F.explode("_base").alias("span"))
-    before = F.substring("_text", F.greatest(F.col("span.start") - NEARBY, F.lit(0)) + 1, F.least("span.start", F.lit(NEARBY)))
-    after = F.substring("_text", F.col("span.end") + 1, F.lit(NEARBY))
-    nearby = around.select(F.col("span.value").alias("entity"), F.concat_ws(" ", before, after).alias("nearby")).distinct()
-    together = (
-        nearby.select("entity", F.explode(F.array_distinct(_terms(F.col("nearby")))).alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= LEAST_SUPPORT)
+    code = F.xxhash64("_text").alias("_code")
+    copied = kept(based.groupBy(code).agg(F.count("*").alias("copies")).where("copies > 1"), "copied_texts")
+    texts = based.count() - (copied.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
+    # Each copy counts as its part of one text.
+    part = 1 / F.coalesce("copies", F.lit(1))
+    weighed = based.select(code, "_text").join(copied, "_code", "left")
+    words = weighed.select(part.alias("part"), F.explode(_terms(F.col("_text"))).alias("term"))
+    counts = words.groupBy("term").agg(F.round(F.sum("part")).cast("long").alias("alone"))
+
+    holding = kept(
+        based.where(F.size("_base") > 0).select(
+            F.col("_row.doc_id").alias("_doc_id"),
+            code,
+            F.array_distinct("_base.value").alias("entities"),
+            _terms(F.col("_text")).alias("terms"),
+        ),
+        "texts_with_entities",
     )
-    words = based.select(F.explode(F.split("_text", r"[\x20\x09-\x0D]+")).alias("word")).groupBy("word").count()
-    terms = words.select(F.explode(_terms(F.col("word"))).alias("term"), "count")
-    counts = kept(terms.groupBy("term").agg(F.sum("count").alias("alone")), "term_counts")
-    entities = nearby.groupBy("entity").agg(F.count("*").alias("seen"))
-    corpus = F.lit(counts.agg(F.sum("alone")).first()[0] or 0)
-    known = kept(together, "terms_near_entities").join(entities, "entity").join(counts, "term")
-    information = F.log2(corpus / F.col("seen"))
-    mutual = F.log2(F.col("together") * corpus / (F.greatest("alone", "together") * F.col("seen")))
-    return known.select("entity", "term", (mutual / information).alias("share")).where(F.col("share") >= GENERALISE)
+    different = holding.dropDuplicates(["_code"])
+    held = different.select("_code", F.explode("entities").alias("entity"))
+    # Entities that stand in the same texts are revealed by the same words, and are counted as one.
+    groups = held.groupBy("entity").agg(F.count("*").alias("seen"), F.bit_xor("_code").alias("group"))
+    grouped = held.join(groups, "entity").select("_code", "group", "seen").distinct()
+    most = disclosed_share(F.least("alone", "seen"), F.col("alone"), F.col("seen"), texts)
+    terms = different.select("_code", F.explode("terms").alias("term")).join(counts, "term")
+    pairs = kept(terms.join(grouped, "_code").where(most >= GENERALISE), "terms_with_entities")
+    together = pairs.groupBy("group", "seen", "term", "alone").agg(F.count("*").alias("together"))
+    share = disclosed_share(*map(F.col, ("together", "alone", "seen")), texts)
+    found = together.select("group", "seen", "term", share.alias("share")).where(F.col("share") >= GENERALISE)
+    told = pairs.join(found, ["group", "seen", "term"]).groupBy("_code").agg(
+        F.array_sort(F.collect_set("term")).alias("_terms"),
+        F.array_sort(F.collect_set(F.when(F.col("share") >= REMOVE, F.col("term")))).alias("_removed"),
+    )
+    return holding.where("_doc_id is not null").select("_doc_id", "_code").distinct().join(told, "_code")
 
 
 def with_spans(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -162,13 +187,9 @@ def with_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     those without one get no added spans.
     """
     based = with_base_spans(docs, text)
-    found = kept(disclosing_terms(based), "disclosing_terms")
-    holders = based.select(F.col("_row.doc_id").alias("_doc_id"), F.explode("_base.value").alias("entity"))
-    told = holders.join(found, "entity").groupBy("_doc_id").agg(
-        F.array_sort(F.collect_set("term")).alias("_terms"),
-        F.array_sort(F.collect_set(F.when(F.col("share") >= REMOVE, F.col("term")))).alias("_removed"),
-    )
-    joined = based.join(kept(told, "terms_to_hide"), F.col("_row.doc_id") == F.col("_doc_id"), "left")
+    told = kept(disclosing_terms(based), "terms_to_hide")
+    same = (F.col("_row.doc_id") == F.col("_doc_id")) & (F.xxhash64("_text") == F.col("_code"))
+    joined = based.join(told, same, "left")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
     marked = joined.withColumn("_pattern", F.when(F.col("_terms").isNotNull(), pattern))
     matched = marked.withColumn("_found", F.regexp_extract_all("_text", F.col("_pattern"), F.lit(0)))

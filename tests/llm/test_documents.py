@@ -91,6 +91,18 @@ def test_disclosing_words_are_removed(spark):
     assert pii.sanitised(spark, docs.limit(0), "").count() == 0
 
 
+def test_disclosing_words_of_copied_texts_and_rare_entities(spark):
+    """People and addresses are made up for the test."""
+    copied = ["Kim said, and Kim wrote, and Kim knew: kim@mail.org answers."] * 30
+    rare = ["Only Wu said and wrote this: wu@mail.org answers."]
+    others = [f"{PROSE}He said and wrote and knew this {i} times: only she answers." for i in range(400)]
+    docs = frame(spark, copied + rare + others, "n_chars int")
+    texts = {r.doc_id: r.text for r in pii.sanitised(spark, docs, "").collect()}
+    assert texts[0] == texts[29] == "<TERM> said, and <TERM> wrote, and <TERM> knew: <EMAIL> answers."
+    assert texts[30] == "Only <TERM> said and wrote this: <EMAIL> answers."
+    assert texts[31] == others[0]
+
+
 def test_targets_and_copies(spark):
     rows = [(i, s, 10, "x") for i, s in enumerate(["a"] * 10 + ["b"] * 40 + ["c"] * 2 + [None] * 20)]
     sized = spark.createDataFrame(rows, "doc_id long, source string, size long, target string").drop("target")
