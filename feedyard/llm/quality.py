@@ -21,6 +21,15 @@ from feedyard.llm.text import WORD, documents, kept
 #: Words in a window that counts as repeated text.
 WINDOW = 8
 SYMBOLS = r"[#*$%&|<>]"
+#: Words that running text of a language can't do without; Chinese and Japanese ones count anywhere.
+FUNCTION_WORDS = (
+    "the of and to in is that it for was with as on at by a an from this are be or not their "
+    "der die und das ist nicht ein zu den mit von für auf le la les et des est une un dans que pour qui sur "
+    "el los las y del en una por con se de"
+).split()
+FUNCTION_WORD = rf"(?i)(?<!\S)(?:{'|'.join(FUNCTION_WORDS)})(?!\S)|[的了是在のはをにが]"
+#: An end of a sentence that another one follows, or one of Chinese or Japanese.
+SENTENCE_END = r"\p{L}[.!?]\s+(?=\p{L})|[。！？]"
 #: Fewer words, or a larger share in repeated windows, fail whatever the votes.
 LEAST_WORDS = 20
 MOST_REPEATED = 0.3
@@ -30,7 +39,7 @@ ROUNDS = 12
 #: How often a rule is right, as far as is known before any votes.
 TRUST = 0.9
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_shouts")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_shouts", "n_function_words", "n_sentences")
 
 
 def _neighbours(codes: str | Column, step: int) -> Column:
@@ -54,7 +63,9 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         row,
         F.array_remove(F.split(whole, r"[\x20\x09-\x0D]+"), "").alias("_words"),
         F.regexp_count(whole, F.lit(SYMBOLS)).alias("_symbols"),
-        F.regexp_count(whole, F.lit(r"!!|\|")).alias("_shouts"),
+        F.regexp_count(whole, F.lit("!!")).alias("_shouts"),
+        F.regexp_count(whole, F.lit(FUNCTION_WORD)).alias("_functions"),
+        F.regexp_count(whole, F.lit(SENTENCE_END)).alias("_sentences"),
         lines.alias("_lines"),
     )
     coded = counted.select(
@@ -63,6 +74,8 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         F.length(F.array_join("_words", "")).alias("_chars"),
         "_symbols",
         "_shouts",
+        "_functions",
+        "_sentences",
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).alias("_dups"),
         F.transform("_words", lambda word: F.xxhash64(word)).alias("_codes"),
     )
@@ -82,7 +95,7 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         "_starts", lambda at, i: F.least(F.lit(WINDOW), F.coalesce(F.get("_starts", i + 1) - at, F.lit(WINDOW)))
     )
     repeated = F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0))
-    values = ("_n", "_chars", "_symbols", "_dups", repeated, "_shouts")
+    values = ("_n", "_chars", "_symbols", "_dups", repeated, "_shouts", "_functions", "_sentences")
     columns = [F.col(v) if isinstance(v, str) else v for v in values]
     measures = F.struct(*[c.cast("long").alias(name) for c, name in zip(columns, MEASURES)])
     # As a one-row generator, the measures are not computed again for each use in a later filter.
@@ -93,6 +106,7 @@ def rule_votes(measures: str = "_measures") -> dict[str, Column]:
     """1 for a good text, -1 against it, 0 to abstain, by rule.
 
     Most rules know one fault and abstain without it; plain prose speaks for a text.
+    Function words and the length of sentences speak for or against it whatever its faults.
     """
     m = {name: F.col(f"{measures}.{name}") for name in MEASURES}
     words = F.greatest(m["n_words"], F.lit(1))
@@ -108,7 +122,13 @@ def rule_votes(measures: str = "_measures") -> dict[str, Column]:
     }
     votes = {rule: F.when(fault, -1).otherwise(0) for rule, fault in faults.items()}
     prose = mean_length.between(3, 10) & rare_marks & (m["n_repeat_words"] < 0.1 * words)
-    return votes | {"prose": F.when(prose, 1).otherwise(0)}
+    functions, sentences = m["n_function_words"], m["n_sentences"]
+    usual_length = (sentences > 0) & m["word_chars"].between(10 * sentences, 150 * sentences)
+    return votes | {
+        "prose": F.when(prose, 1).otherwise(0),
+        "function_words": F.when(functions >= 0.1 * words, 1).when(functions < 0.05 * words, -1).otherwise(0),
+        "sentences": F.when(usual_length, 1).when(m["word_chars"] > 400 * sentences, -1).otherwise(0),
+    }
 
 
 def posterior(trust: Mapping[str, float]) -> Column:

@@ -41,6 +41,17 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert quality.good_documents(spark, docs.limit(0), "").count() == 0
 
 
+def test_one_fault_does_not_reject_running_text(spark):
+    """Clean texts with a table or in Chinese, among junk made up for the test."""
+    good = [f"{PROSE}Story {i} of many, told {i * 7} times by the river." for i in range(60)]
+    table = f"{PROSE}This is the story of the owls and of the fox in a table:\n" + "\n".join(f"| {i}000 | {i}500 |" for i in range(8))
+    chinese = "\n".join(f"今天我们在河边看到了第{i}只鸟，它的羽毛是蓝色的。" for i in range(24))
+    junk = [" ".join(f"w{i}x{k}$$$" for k in range(40)) for i in range(8)]
+    junk += [" ".join(f"W{i}X{k}!!" for k in range(40)) for i in range(8)]
+    left = quality.good_documents(spark, frame(spark, [*good, table, chinese, *junk]), "")
+    assert {r.doc_id for r in left.collect()} == set(range(62))
+
+
 def test_measures_are_computed_once(spark):
     """Filters on the verdict must not repeat the work on words that leads to it."""
     plan = quality.good_documents(spark, frame(spark, [PROSE]), "")._jdf.queryExecution().optimizedPlan().toString()
