@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "﻿"
+# A field up to its comma: quoted, with doubled quotes inside, or without a quote at its start.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|(?!")[^,]*+)'
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
@@ -44,8 +46,10 @@ def fields(line: Column, count: int) -> Column:
     names = [f"_{i}" for i in range(count)]
     schema = ", ".join(f"{name} string" for name in [*names, "_rest"])
     options = {"escape": '"', "columnNameOfCorruptRecord": "_rest"}
-    # The reader takes a limited number of fields; far fewer already show a line to have too many.
-    parsed = F.from_csv(F.substring_index(line, ",", 10_000), schema, options)
+    # The reader fails on very many fields.  Where a line begins with more than are asked for, commas
+    # and all, the rest of it adds nothing.
+    first = F.regexp_extract(line, f"^(?:{_FIELD},){{{count + 1}}}", 0)
+    parsed = F.from_csv(F.when(first != "", first).otherwise(line), schema, options)
     fields = F.transform(
         F.array(parsed),
         lambda row: F.struct(F.array(*[row[n] for n in names]).alias("values"), row["_rest"].isNull().alias("complete")),

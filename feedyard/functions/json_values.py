@@ -145,13 +145,13 @@ def as_array(v: Column | str) -> Column:
 # A JSON string or number within JSON text.
 _SCALAR = r'"(?:[^"\\]|\\.)*+"|-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?'
 # Numbers that can be written in a shorter or plainer way.
-_LONG_NUMBER = r"[0-9](?:\.[0-9]*0(?![0-9])|[eE])"
+_LONG_NUMBER = r"[0-9](?:\.[0-9]*0(?![0-9])|\.[0-9]{19}|[eE])"
 
 
 def canonical_json(v: Column | str) -> Column:
     """JSON text with object keys sorted and numbers written plainly, so equal parsed values give equal text.
 
-    Numbers of more than 20 digits before the point, or 18 after it, stay as Spark writes them.
+    Numbers that need more than 38 digits, or 18 after the point, are written as Spark writes doubles.
     """
     text = F.to_json(v)
     gaps = F.split(text, _SCALAR, -1)
@@ -161,7 +161,9 @@ def canonical_json(v: Column | str) -> Column:
 
 
 def _plain_number(scalar: Column) -> Column:
-    exact = scalar.try_cast("decimal(38,18)").cast("string")
-    short = F.regexp_replace(F.regexp_replace(exact, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    fits = scalar.try_cast("decimal(38,18)").isNotNull()
-    return F.when(scalar.startswith('"') | ~fits, scalar).otherwise(short)
+    value = scalar.try_cast("double")
+    exact, whole = scalar.try_cast("decimal(38,18)"), scalar.try_cast("decimal(38,0)")
+    short = F.regexp_replace(F.regexp_replace(exact.cast("string"), r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    # A cast rounds what has more places, so plain digits must still stand for the same number.
+    plain = F.when(exact.cast("double") == value, short).when(whole.cast("double") == value, whole.cast("string"))
+    return F.when(scalar.startswith('"'), scalar).otherwise(F.coalesce(plain, value.cast("string")))

@@ -314,6 +314,9 @@ def publish_products_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- daily runs -------------------------------------------------------------------------------
 
 
+TYPED_LINES = f"file_name string, line_no int, {ct.PRODUCTS.ddl()}"
+
+
 def typed_product_lines(lines: DataFrame) -> DataFrame:
     """One typed row per product RECORD line, with its file and line number."""
     return msg.records(lines, "products").select("file_name", "line_no", *prod.typed())
@@ -322,11 +325,11 @@ def typed_product_lines(lines: DataFrame) -> DataFrame:
 def daily_product_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the products table in daily-style incremental runs: two halves, then a no-op run."""
     lines = _feed(spark, data_dir)
-    target = posixpath.join(session.run_dir(spark, "daily_product_ingest"), "products")
-    ledger = target + "_ledger"
+    target = session.run_dir(spark, "daily_product_ingest")
+    feeds = {"products": incremental.Feed(lines, typed_product_lines)}
     for cutoff in (incremental.landing_midpoint(lines), None, None):
-        incremental.run_once(spark, lines, typed_product_lines, target, ledger, cutoff)
-    return incremental.read_target(spark, target, f"file_name string, line_no int, {ct.PRODUCTS.ddl()}")
+        incremental.take(spark, feeds, target, cutoff)
+    return incremental.read_taken(spark, target, "products", TYPED_LINES).drop(incremental.RUN)
 
 
 # --- name quality ---------------------------------------------------------------------------------

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,47 +10,41 @@ from pyspark.sql import functions as F
 from feedyard import session
 from feedyard.operators import incremental
 from feedyard.operators import ratings as rt
-from feedyard.plans.feed import typed_product_lines
-from feedyard.sources import sinks
+from feedyard.plans.feed import TYPED_LINES, typed_product_lines
 from feedyard.sources.catalog import read_table
 
-#: Per feed, its landed table and how lines become rows.
+#: Per feed, its landed table, how lines become rows, and the schema of these.
 FEEDS = {
-    "products": ("product_messages", typed_product_lines),
-    "ratings": ("rating_lines", rt.well_formed),
+    "products": ("product_messages", typed_product_lines, TYPED_LINES),
+    "ratings": ("rating_lines", rt.well_formed, rt.TYPED_SCHEMA),
 }
 
 
 def ingest(spark: SparkSession, data_dir: str, target: str, since: dt.datetime | None = None) -> int:
     """Add to the tables below ``target`` every file landed from ``since`` on that no earlier call took.
 
-    Everything a later call needs is kept below ``target``, so calls can come
-    from different sessions.  A call counts once it is complete; one that
-    stopped is repeated under its number and replaces what it left.  Returns
-    the number of the call, from 1.
+    Products and ratings count together, once the call is complete.  A call that
+    stopped anywhere is simply made again.  Returns the number of the call, from 1.
     """
-    calls = posixpath.join(target, "calls")
-    run = (sinks.read_parquet(spark, calls, "run int").agg(F.max("run")).first()[0] or 0) + 1
-    for feed, (table, transform) in FEEDS.items():
-        lines = read_table(spark, data_dir, table)
-        path = posixpath.join(target, feed)
-        incremental.run_once(spark, lines, transform, path, f"{path}_files", since=since, run_id=run)
-    spark.range(1).select(F.lit(run).alias("run")).write.mode("append").parquet(calls)
-    return run
+    feeds = {
+        name: incremental.Feed(read_table(spark, data_dir, table), transform)
+        for name, (table, transform, _) in FEEDS.items()
+    }
+    return incremental.take(spark, feeds, target, since=since).run
+
+
+def rows(spark: SparkSession, target: str, feed: str) -> DataFrame:
+    """The table of ``feed`` below ``target``, with the call that took each row as ``run``."""
+    return incremental.read_taken(spark, target, feed, FEEDS[feed][2])
 
 
 def taken_files(spark: SparkSession, target: str) -> DataFrame:
     """Each file taken so far: feed, file_name, the call that took it (run) and the records it gave."""
     out = None
     for feed in FEEDS:
-        path = posixpath.join(target, feed)
-        files = sinks.read_parquet(spark, f"{path}_files", f"file_name string, {incremental.RUN} int")
-        records = sinks.read_parquet(spark, path, "file_name string").groupBy("file_name").agg(F.count("*").alias("records"))
-        found = files.join(records, "file_name", "left").select(
-            F.lit(feed).alias("feed"),
-            "file_name",
-            F.col(incremental.RUN).cast("int").alias("run"),
-            F.coalesce("records", F.lit(0)).alias("records"),
+        records = rows(spark, target, feed).groupBy("file_name").agg(F.count("*").alias("records"))
+        found = incremental.taken_files(spark, target, feed).join(records, "file_name", "left").select(
+            F.lit(feed).alias("feed"), "file_name", "run", F.coalesce("records", F.lit(0)).alias("records")
         )
         out = found if out is None else out.unionByName(found)
     return out

@@ -97,11 +97,11 @@ def ratings_not_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the ratings table in incremental runs: first half of the landings, the rest, then a no-op run."""
     lines = _lines(spark, data_dir)
-    target = posixpath.join(session.run_dir(spark, "incremental_ratings_ingest"), "ratings")
-    ledger = target + "_ledger"
+    target = session.run_dir(spark, "incremental_ratings_ingest")
+    feeds = {"ratings": incremental.Feed(lines, rt.well_formed)}
     for cutoff in (incremental.landing_midpoint(lines), None, None):
-        incremental.run_once(spark, lines, rt.well_formed, target, ledger, cutoff)
-    return incremental.read_target(spark, target, rt.TYPED_SCHEMA)
+        incremental.take(spark, feeds, target, cutoff)
+    return incremental.read_taken(spark, target, "ratings", rt.TYPED_SCHEMA).drop(incremental.RUN)
 
 
 def ratings_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ Nothing here deletes files itself: every replacement is a Spark overwrite.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -116,8 +117,8 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV landed by ``write_csv`` under a declared schema; the header must match it."""
     return (
         spark.read.options(**CSV_OPTIONS)
-        # What stands for nothing between commas must differ from the empty string; no text is a lone NUL.
-        .option("nullValue", "\0")
+        # What the reader puts for nothing between commas, before it makes that null, must be no text of the data.
+        .option("nullValue", uuid.uuid4().hex)
         .option("multiLine", "true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")

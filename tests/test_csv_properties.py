@@ -30,3 +30,13 @@ def test_fields_match_python_csv(spark, rows):
             want = next(csv.reader([line]))
             assert [v or "" for v in got[i]["values"]] == (want + ["", ""])[:3], (line, got[i], want)
             assert got[i]["complete"] == (len(want) == 3), line
+
+
+def test_lines_with_very_many_commas(spark):
+    """A quoted field may hold any number; very many fields make a line malformed, not a failure."""
+    many = "," * 20_000
+    lines = [f'"{many}",m,1,2', f'a,"""{many}""",1,2', f'"{many}",m,1,2,3,4', ",".join("x" * 100_000), f'a,b,1,2,"{many}"']
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = {r["i"]: r["f"] for r in df.select("i", cf.fields(F.col("line"), 4).alias("f")).collect()}
+    assert [got[i]["complete"] for i in range(5)] == [True, True, False, False, False]
+    assert got[0]["values"] == [many, "m", "1", "2"] and got[1]["values"] == ["a", f'"{many}"', "1", "2"]

@@ -92,7 +92,7 @@ def test_shop_listing_changes(spark, data_dir):
 def test_lake_takes_every_file_once(spark, data_dir):
     taken = lake.daily_lake_ingest(spark, data_dir).collect()
     assert len({(r.feed, r.file_name) for r in taken}) == len(taken)
-    for feed, (table, transform) in lake.FEEDS.items():
+    for feed, (table, transform, _) in lake.FEEDS.items():
         lines = spark.read.parquet(f"{data_dir}/{table}.parquet")
         assert {r.file_name for r in taken if r.feed == feed} == {r[0] for r in lines.select("file_name").distinct().collect()}
         assert sum(r.records for r in taken if r.feed == feed) == transform(lines).count()

@@ -5,7 +5,6 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from feedyard.operators import incremental
 from feedyard.operators import ratings as rt
 from feedyard.plans import purchases as pp
 from feedyard.sources.catalog import read_table
@@ -85,18 +84,6 @@ def test_ratings_stream_binds_lines_whose_header_lands_later(spark, sf001, tmp_p
     assert any(r["file_name"] == first for r in got)
 
 
-def test_incremental_run_repairs_an_interrupted_run(spark, sf001, tmp_path):
-    lines = read_table(spark, sf001, "rating_lines")
-    target, ledger = str(tmp_path / "ratings"), str(tmp_path / "ledger")
-    # An earlier attempt of run 0 wrote part of its output and stopped before committing.
-    partial = rt.well_formed(lines).limit(7).withColumn(incremental.RUN, F.lit(0))
-    partial.write.partitionBy(incremental.RUN).parquet(target)
-    assert incremental.run_once(spark, lines, rt.well_formed, target, ledger, incremental.landing_midpoint(lines)) > 0
-    incremental.run_once(spark, lines, rt.well_formed, target, ledger)
-    assert incremental.run_once(spark, lines, rt.well_formed, target, ledger) == 0
-    assert_same_bag(incremental.read_target(spark, target, rt.TYPED_SCHEMA).collect(), rt.well_formed(lines).collect())
-
-
 def test_ratings_stream_starts_without_any_header(spark, sf001, tmp_path):
     lines = read_table(spark, sf001, "rating_lines")
     landing = str(tmp_path / "landing")
@@ -118,12 +105,3 @@ def test_daily_counts_go_on_after_a_restart(spark, sf001, tmp_path):
             want[record["store_name"], record["date"]] += 1
     got = {(r.store_name, str(r.date)): r.records for r in table.read(spark).collect()}
     assert got == dict(want)
-
-
-def test_a_file_registered_months_late_is_still_taken(spark, sf001, tmp_path):
-    lines = read_table(spark, sf001, "rating_lines")
-    target, ledger = str(tmp_path / "ratings"), str(tmp_path / "ledger")
-    newest = lines.agg(F.max("landed_at")).first()[0]
-    assert incremental.run_once(spark, lines.where(F.col("landed_at") == F.lit(newest)), rt.well_formed, target, ledger) > 0
-    assert incremental.run_once(spark, lines, rt.well_formed, target, ledger) > 0
-    assert_same_bag(incremental.read_target(spark, target, rt.TYPED_SCHEMA).collect(), rt.well_formed(lines).collect())

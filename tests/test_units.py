@@ -14,6 +14,7 @@ from feedyard.operators import contract as ct
 from feedyard.operators import messages as msg
 from feedyard.operators.aggregate import exact_sum
 from feedyard.operators.compare import bag_difference, same_rows
+from feedyard.operators import upsert
 from feedyard.operators.upsert import UpsertTable
 from feedyard.operators.versions import latest
 from feedyard.sources import message_io, sinks
@@ -178,13 +179,43 @@ def test_a_merge_leaves_existing_files_alone_and_can_be_repeated(spark, tmp_path
     before = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("part-*.parquet")}
     late = spark.createDataFrame([(7, 2, "b"), (900, 1, "c")], UPSERT_SCHEMA)
     # The first attempt writes half of its rows and stops before it is recorded.
-    late.limit(1).write.parquet(str(tmp_path / "t" / "merges" / "merge=1"))
+    late.limit(1).write.parquet(str(tmp_path / "t" / "merges" / "place=1"))
     table.merge(late, 1)
     assert all(p.stat().st_mtime_ns == at for p, at in before.items())
     rows = {r.purchase_id: r.v for r in table.read(spark).collect()}
     assert len(rows) == 501 and rows[7] == "b" and rows[900] == "c" and rows[8] == "a"
 
 
+def test_an_upsert_table_stays_bounded_and_readers_keep_their_version(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "COMPACT_AFTER", 3)
+    monkeypatch.setattr(upsert, "MERGES_KEPT", 12)
+    table = _upserts(spark, tmp_path / "t")
+    files = []
+    for number in range(0, 28, 2):
+        table.merge(spark.createDataFrame([(number % 5, number, "x")], UPSERT_SCHEMA), number)
+        if number == 14:
+            early = table.read(spark)
+        if number == 18:
+            assert {r.recorded_at for r in early.collect()} == {6, 8, 10, 12, 14}
+        files.append(sum(1 for _ in tmp_path.rglob("part-*.parquet")))
+    assert max(files[10:]) <= max(files[:10]) + 2
+    assert {r.recorded_at for r in table.read(spark).collect()} == {18, 20, 22, 24, 26}
+
+
+def test_a_batch_opens_only_files_that_can_hold_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "ROWS_PER_FILE", 500)
+    table = _upserts(spark, tmp_path / "t")
+    table.merge(spark.range(20_000).selectExpr("id AS purchase_id", "1 AS recorded_at", "'a' AS v"))
+    table.merge(spark.createDataFrame([(7, 2, "b"), (30_000, 1, "c")], UPSERT_SCHEMA))
+    keys = spark.range(19_000, 20_000).selectExpr("id AS purchase_id").union(spark.createDataFrame([(7,), (None,), (-1,)], "x long"))
+    found = table.rows_for(spark, keys)
+    assert found.count() == 1001 and found.where("v = 'b'").count() == 1
+    opened = [f for f in found.inputFiles() if "/bases/" in f]
+    assert 3 <= len(opened) <= 6 < 40 <= len(list((tmp_path / "t" / "bases").rglob("part-*.parquet")))
+    monkeypatch.setattr(upsert, "MANY_KEYS", 10)
+    assert sorted(table.rows_for(spark, keys).collect()) == sorted(found.collect())
+
+
 def test_bag_difference(spark):
     left = spark.createDataFrame([(1, None), (1, None), (2, "x")], "a int, b string")
     right = spark.createDataFrame([(1, None), (3, "y")], "a int, b string")
@@ -194,7 +225,8 @@ def test_bag_difference(spark):
 
 
 def test_csv_round_trip_keeps_null_apart_from_empty(spark, tmp_path):
-    df = spark.createDataFrame([("", None, " pad "), ("a,b", 'q"uote', "line\nbreak")], "x string, y string, z string")
+    rows = [("", None, " pad "), ("a,b", 'q"uote', "line\nbreak"), ("\0", "\\N", "\0\0"), (None, "null", "\t")]
+    df = spark.createDataFrame(rows, "x string, y string, z string")
     path = str(tmp_path / "csv")
     sinks.write_csv(df, path)
     back = sinks.read_csv(spark, path, "x string, y string, z string")
