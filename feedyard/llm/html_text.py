@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,7 +29,7 @@ THRESHOLD = 0.3
 LEAST_PAGES = 3
 
 #: Elements whose text is never shown.
-UNSEEN = frozenset("head script style template noscript iframe object svg canvas audio video map datalist".split())
+UNSEEN = frozenset("title script style template noscript iframe object svg canvas audio video map datalist".split())
 #: Elements, and whole names in a class, id or role, that mark what surrounds an article.
 AROUND = frozenset("nav header footer aside form button select textarea dialog menu".split())
 AROUND_WORDS = frozenset(
@@ -36,6 +37,18 @@ AROUND_WORDS = frozenset(
     "disclaimer footer header login menu nav navbar navigation newsletter notice notices popup promo "
     "related replies search share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
+#: Those that also tell at the end of a longer name, such as site-footer, and what may follow them there.
+HEAD_WORDS = frozenset(
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer header nav navbar "
+    "navigation newsletter popup promo sidebar".split()
+)
+HOLDERS = frozenset("area bar block box container list panel section slot thread unit wrap wrapper".split())
+#: A name with one of these tells of the page, or of the top of the article.
+NOT_AROUND = frozenset("has hide no with without".split())
+TOPPED = frozenset("article content entry page post section story".split())
+#: Elements and names within which another article is none of the page's own.
+FIRMLY_AROUND = frozenset("aside dialog footer menu nav".split())
+FIRM_WORDS = frozenset("comment comments replies sidebar".split())
 ARTICLE = frozenset(("article", "main"))
 #: Elements whose names tell of the page or of a section, not of what surrounds an article.
 NEVER_AROUND = ARTICLE | frozenset("html body h1 h2 h3 h4 h5 h6".split())
@@ -51,6 +64,9 @@ CLOSES_SAME = {"li": "li", "p": "p", "dt": "dt dd", "dd": "dt dd", "tr": "tr td
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>""", re.DOTALL
 )
+#: For the rest of a page in which a quote is never closed.
+UNQUOTED_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>", re.DOTALL)
+TAG_START = re.compile(r"<[/!?]?[a-zA-Z]")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
@@ -61,8 +77,8 @@ class Element(NamedTuple):
     branch: str
     #: Whether that element is an article itself.
     article_itself: bool
-    #: Whether it stands around the article, and whether in one; the nearest says.
-    around: bool
+    #: Whether it stands around the article (firmly: 2), and whether in one; the nearest says.
+    around: int
     in_article: bool
 
 
@@ -75,13 +91,14 @@ class Block(NamedTuple):
 
 def blocks(page: str) -> Iterator[Block]:
     """Blocks of the body of ``page`` in order; unclosed, stray and cut-off tags are taken as browsers do."""
-    open_: list[Element] = [Element("", "", "", False, False, False)]
+    open_: list[Element] = [Element("", "", "", False, 0, False)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     owner = open_[0]
-    at = 0
+    at, last_end, pattern = 0, page.rfind(">"), TAG
     while True:
-        tag = TAG.search(page, at)
-        found = page[at : tag.start() if tag else _cut_tag(page, at)]
+        tag, pattern = _next_tag(page, at, last_end, pattern)
+        found = page[at : tag.start() if tag else _cut_tag(page, at, last_end)]
         if found:
             if not parts:
                 owner = open_[-1]
@@ -100,46 +117,81 @@ def blocks(page: str) -> Iterator[Block]:
                 yield Block(text, owner)
             parts = []
         if tag[1]:
-            for depth in range(len(open_) - 1, 0, -1):
-                if open_[depth].tag == name:
-                    del open_[depth:]
-                    break
+            if opened[name]:
+                while (closed := open_.pop()).tag != name:
+                    opened[closed.tag] -= 1
+                opened[name] -= 1
         elif name in UNSEEN:
-            end = re.compile(rf"</{re.escape(name)}\s*>" + (r"|(?=<body\b)" if name == "head" else ""), re.IGNORECASE)
-            closing = end.search(page, at)
+            closing = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
             at = closing.end() if closing else len(page)
         elif name not in VOID and name not in INLINE:
-            _close_same(open_, name)
+            for closed in _closed_by(open_, name):
+                opened[closed.tag] -= 1
             open_.append(_element(name, tag[3], open_[-1]))
+            opened[name] += 1
     if text := _clean(parts):
         yield Block(text, owner)
 
 
-def _cut_tag(page: str, at: int) -> int:
+def _next_tag(page: str, at: int, last_end: int, pattern: re.Pattern) -> tuple[re.Match | None, re.Pattern]:
+    """The next tag or comment from ``at`` on, and the pattern to look for later ones with.
+
+    ``last_end`` is where the page's last tag can end.  No part of the page is
+    searched through more than once for the end of a tag, however broken it is.
+    """
+    while (at := page.find("<", at)) >= 0 and (at < last_end or page.startswith("<!--", at)):
+        if found := pattern.match(page, at):
+            return found, pattern
+        if pattern is TAG and TAG_START.match(page, at):
+            pattern = UNQUOTED_TAG
+        else:
+            at += 1
+    return None, pattern
+
+
+def _cut_tag(page: str, at: int, last_end: int) -> int:
     """Where text ends if the page breaks off within a tag."""
-    cut = re.compile(r"<[/!a-zA-Z][^>]*\Z").search(page, max(at, len(page) - 4096))
+    cut = TAG_START.search(page, max(at, last_end + 1))
     return cut.start() if cut else len(page)
 
 
-def _close_same(open_: list[Element], name: str) -> None:
+def _closed_by(open_: list[Element], name: str) -> list[Element]:
+    """Elements that a new one called ``name`` ends, taken off ``open_``."""
     closes = CLOSES_SAME.get(name, "").split()
-    if open_[-1].tag == "p":
-        open_.pop()
+    closed = [open_.pop()] if open_[-1].tag == "p" else []
     for depth in range(len(open_) - 1, 0, -1):
         if open_[depth].tag in closes:
+            closed += open_[depth:]
             del open_[depth:]
             break
-        if open_[depth].tag in ("ul", "ol", "dl", "table", "div", "section", "article"):
+        if not closes or open_[depth].tag in ("ul", "ol", "dl", "table", "div", "section", "article"):
             break
+    return closed
+
+
+def _stands_around(name: str) -> str:
+    """The word by which a class, id or role says that its element surrounds the article, or nothing."""
+    if name in AROUND_WORDS:
+        return name
+    words = re.split(r"[-_]+", name)
+    while len(words) > 1 and words[-1] in HOLDERS:
+        words.pop()
+    head = words[-1]
+    if head not in HEAD_WORDS or NOT_AROUND.intersection(words) or (head == "header" and TOPPED.intersection(words)):
+        return ""
+    return head
 
 
 def _element(name: str, attributes: str, parent: Element) -> Element:
     words = " ".join(next(filter(None, m.groups()), "") for m in NAMES.finditer(attributes)).lower() if attributes else ""
     named = set(words.split())
-    path = f"{parent.path}/{'.'.join([name, *sorted(named)])}"
+    # Of the path so far, its hash is enough, so that deep pages take no longer.
+    path = xxhash.xxh64_hexdigest(f"{parent.path}/{'.'.join([name, *sorted(named)])}".encode("utf-8", "surrogatepass"))
     article = name in ARTICLE or "main" in named
-    listed = bool(named & AROUND_WORDS)
-    around = (name in AROUND or (listed and name not in NEVER_AROUND)) and not (name == "header" and parent.in_article)
+    listed = set(filter(None, map(_stands_around, named)))
+    around = int((name in AROUND or (bool(listed) and name not in NEVER_AROUND)) and not (name == "header" and parent.in_article))
+    if around and (name in FIRMLY_AROUND or listed & FIRM_WORDS):
+        around = 2
     apart = article or around or bool(words)
     return Element(
         name,
@@ -147,7 +199,7 @@ def _element(name: str, attributes: str, parent: Element) -> Element:
         path if apart else parent.branch,
         article if apart else parent.article_itself,
         # A comment may be an article of its own, among the others.
-        around or (parent.around and (listed or not article)),
+        max(around, parent.around if parent.around == 2 or listed or not article else 0),
         article or parent.in_article,
     )
 

@@ -48,8 +48,6 @@ def usable(vector: str = "vector") -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-
-
 def places(orders: np.ndarray, pivots: int) -> np.ndarray:
     """Place of each pivot in each order; those not in it share the one after its last."""
     out = np.full((len(orders), pivots), orders.shape[1], np.int16)
@@ -80,7 +78,7 @@ def nearest_neighbours(
     Both have vec_id and vector, an array of numbers.  A query's own id is no
     candidate; of equal distances the smaller id comes first.  Vectors that are
     null, zero or not finite take no part, nor do those without an id or with
-    another number of components than the first pivot.  Of equal vectors only
+    another number of components than most (of numbers equally common, the smallest).  Of equal vectors only
     the ``k`` + 1 with the smallest ids can be found, so only they are posted.
     A query that finds fewer than ``k`` reads all files instead.
     """
@@ -88,9 +86,11 @@ def nearest_neighbours(
     copies = Window.partitionBy("vector").orderBy("vec_id")
     posted = good.distinct().withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k + 1)
     posted = kept(posted, "vectors")
-    sample = posted.where("_copy = 1").orderBy(F.xxhash64("vector"), "vec_id").limit(index.pivots).collect()
-    size = len(sample[0].vector) if sample else 1
-    pivots = np.array([row.vector for row in sample if len(row.vector) == size], np.float64).reshape(-1, size)
+    sizes = posted.groupBy(F.size("vector").alias("size")).count()
+    size = (sizes.orderBy(F.desc("count"), "size").first() or [1])[0]
+    usual = posted.where((F.col("_copy") == 1) & (F.size("vector") == size))
+    sample = usual.orderBy(F.xxhash64("vector"), "vec_id").limit(index.pivots).collect()
+    pivots = np.array([row.vector for row in sample], np.float64).reshape(-1, size)
     order = min(index.order, len(pivots))
 
     @F.arrow_udf("array<int>")

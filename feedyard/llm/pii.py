@@ -22,6 +22,8 @@ from feedyard.llm.text import documents, kept
 PRIOR_TEXTS = 0.5
 #: Shares of the entity's information from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.9, 0.98
+#: Characters on each side of an entity within which a word stands near it.
+NEAR = 40
 TERM = r"\p{L}+"
 
 
@@ -126,6 +128,20 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
+def _surroundings() -> Column:
+    """Each entity of ``_text`` with the whole words that stand within NEAR characters of it."""
+    edge = F.lit(" " * NEAR)
+    padded = F.concat(edge, F.col("_text"), edge)
+
+    def around(span: Column) -> Column:
+        window = F.substring(padded, span["start"] + 1, span["end"] - span["start"] + 2 * NEAR)
+        # Words that the window may cut through are left out.
+        whole = F.regexp_replace(window, r"^\p{L}+|\p{L}+\z", "")
+        return F.struct(span["value"].alias("entity"), _terms(whole).alias("terms"))
+
+    return F.transform("_base", around)
+
+
 def disclosed_share(together: Column, alone: Column, seen: Column, texts: int) -> Column:
     """Share of an entity's information that a word gives, from numbers of different texts.
 
@@ -141,7 +157,9 @@ def disclosing_terms(based: DataFrame) -> DataFrame:
     """(_code, _doc_id, _terms, _removed): words of each document that reveal an entity in it, and those to remove.
 
     ``based`` comes from :func:`with_base_spans`.  Words and entities are both
-    counted by the different texts that hold them.  ``_code`` tells apart texts with one doc_id.
+    counted by the different texts that hold them, and as standing together only
+    where a word is near the entity: a rare word elsewhere in a long text tells
+    nothing about it.  ``_code`` tells apart texts with one doc_id.
     """
     code = F.xxhash64("_text").alias("_code")
     copied = kept(based.groupBy(code).agg(F.count("*").alias("copies")).where("copies > 1"), "copied_texts")
@@ -153,22 +171,17 @@ def disclosing_terms(based: DataFrame) -> DataFrame:
     counts = words.groupBy("term").agg(F.round(F.sum("part")).cast("long").alias("alone"))
 
     holding = kept(
-        based.where(F.size("_base") > 0).select(
-            F.col("_row.doc_id").alias("_doc_id"),
-            code,
-            F.array_distinct("_base.value").alias("entities"),
-            _terms(F.col("_text")).alias("terms"),
-        ),
+        based.where(F.size("_base") > 0).select(F.col("_row.doc_id").alias("_doc_id"), code, _surroundings().alias("around")),
         "texts_with_entities",
     )
-    different = holding.dropDuplicates(["_code"])
-    held = different.select("_code", F.explode("entities").alias("entity"))
+    different = holding.dropDuplicates(["_code"]).select("_code", F.explode("around").alias("_at"))
+    near = different.select("_code", "_at.entity", F.explode("_at.terms").alias("term")).distinct()
     # Entities that stand in the same texts are revealed by the same words, and are counted as one.
+    held = different.select("_code", "_at.entity").distinct()
     groups = held.groupBy("entity").agg(F.count("*").alias("seen"), F.bit_xor("_code").alias("group"))
-    grouped = held.join(groups, "entity").select("_code", "group", "seen").distinct()
     most = disclosed_share(F.least("alone", "seen"), F.col("alone"), F.col("seen"), texts)
-    terms = different.select("_code", F.explode("terms").alias("term")).join(counts, "term")
-    pairs = kept(terms.join(grouped, "_code").where(most >= GENERALISE), "terms_with_entities")
+    candidates = near.join(groups, "entity").join(counts, "term").where(most >= GENERALISE)
+    pairs = kept(candidates.select("_code", "group", "seen", "term", "alone").distinct(), "terms_with_entities")
     together = pairs.groupBy("group", "seen", "term", "alone").agg(F.count("*").alias("together"))
     share = disclosed_share(*map(F.col, ("together", "alone", "seen")), texts)
     found = together.select("group", "seen", "term", share.alias("share")).where(F.col("share") >= GENERALISE)

@@ -1,6 +1,7 @@
 """Quality, personal data, mixing, licences, page texts and the pipeline, on rows made up for the test."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -193,6 +194,32 @@ def test_names_that_only_contain_a_listed_word_keep_their_text(page, expected):
     assert html_text.main_text(page) == expected
 
 
+@pytest.mark.parametrize(
+    "page,expected",
+    [
+        ('<p>Text</p><section class="comment-list"><p>Nice!</p></section><div id="comments-area">More</div>', "Text"),
+        ('<p>Text</p><div class="site-footer">(c)</div><div id="cookie-banner">OK?</div><div class="ad-slot">Buy</div>', "Text"),
+        ('<article>Text</article><aside><article>Other story</article></aside>', "Text"),
+        ('<form><article>Text</article></form>', "Text"),
+        ('<div class="entry-header">Title</div><div class="market-share has-sidebar">Text</div>', "Title\nText"),
+        ("<head><title>Name</title><meta charset=utf-8><p>Text", "Text"),
+        ("<html><head><title>Name</title><body><p>Text", "Text"),
+        ('<p title="open>Text</p><p>More</p>', "Text\nMore"),
+        ("<p>1 < 2 and 3 > 2</p><p>Text <a hre", "1 < 2 and 3 > 2\nText"),
+    ],
+)
+def test_parts_of_pages_told_by_their_names_and_places(page, expected):
+    assert html_text.main_text(page) == expected
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a '", "<div>", "</div><b", "<p>x</i>", "<!x", '<a b="', "<div><li>"])
+def test_broken_pages_take_time_in_proportion(part):
+    """Pages made up for the test: 400,000 characters take seconds even where tags never end."""
+    started = time.process_time()
+    html_text.main_text(part * (400_000 // len(part)))
+    assert time.process_time() - started < 20
+
+
 def test_copies_of_an_article_do_not_make_it_part_of_the_site(spark):
     article = '<article class="post"><div class="byline">By {i}</div><p>{text}</p></article>'
     plain = '<div class="top">Always here</div><div class="content"><p>{text}</p></div>'

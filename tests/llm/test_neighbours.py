@@ -38,3 +38,12 @@ def test_odd_vectors_and_few_of_them(spark):
     assert found == [(1, 1, 2, 0.0), (1, 2, 3, far), (2, 1, 1, 0.0), (2, 2, 3, far), (3, 1, 1, far), (3, 2, 2, far)]
     assert neighbours.nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
     assert neighbours.nearest_neighbours(df.limit(0), df).count() == 0
+
+
+def test_a_vector_of_another_length_changes_nothing(spark):
+    rows = [(i, [float(i % 17), float(i % 23), 1.0]) for i in range(1, 60)]
+    schema = "vec_id long, vector array<double>"
+    usual = spark.createDataFrame(rows, schema)
+    odd = usual.union(spark.createDataFrame([(100, [5.0]), (200, [1.0, 2.0])], schema))
+    one, two = (sorted(neighbours.nearest_neighbours(v, v.where("vec_id % 10 = 0"), 3).collect()) for v in (usual, odd))
+    assert one == two and len(one) == 15
