@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import base64
 import functools
+import gc
+import itertools
 import math
 import os
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +33,15 @@ from feedyard.llm.text import documents
 #: How the rank files' vocabulary splits a text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: White space that is not a single space or line break between words.
-BROAD_SPACE = re.compile(r"\s\s|[^\S \n]|\s\Z")
-STOPS = (",", ".")
-#: Entries that each of a task's memories of encodings may hold before it starts afresh.
-REMEMBERED = 150_000
+#: White space other than spaces and line breaks, and those that do not stand alone.
+OTHER_SPACE = re.compile(r"[^\S \n]")
+SPACE_RUNS = ("  ", "\n\n", " \n", "\n ")
+#: Parts of text whose ids a task remembers.
+REMEMBERED = 500_000
+#: Pairs of tokens of which a task remembers whether they fit.
+REMEMBERED_PAIRS = 1_000_000
+#: Characters of text whose new parts are encoded together.
+TOGETHER = 4_000_000
 ID = np.dtype("<u4")
 
 
@@ -45,6 +51,7 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = {token: len(text) for token, text in self.tokens.items()}
         #: The token that each ending of a token is, or -1 if it is none itself.
         self.endings = {token[i:]: -1 for token in ranks for i in range(len(token))} | ranks
         #: For each token, which tokens are known to fit after it or not.
@@ -71,7 +78,7 @@ class Vocabulary:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether ``right`` can follow ``left`` in an encoding."""
-        if self.known_pairs >= REMEMBERED:
+        if self.known_pairs >= REMEMBERED_PAIRS:
             for known in self.known_after:
                 known.clear()
             self.known_pairs = 0
@@ -121,8 +128,14 @@ class PrefixTable:
         """Add bytes at the end; the prefixes that are there keep their tokens."""
         data = self.data = self.data + more
         last, vocabulary = self.last, self.vocabulary
-        token_of, known_after = vocabulary.endings.get, vocabulary.known_after
+        token_of, known_after, sizes = vocabulary.endings.get, vocabulary.known_after, vocabulary.sizes
         for end in range(len(last) + 1, len(data) + 1):
+            # Mostly the last token grows by the new byte.
+            start = end - 1 - sizes[last[-1]] if last else 0
+            token = token_of(data[start:end], -1)
+            if token >= 0 and (not start or known_after[last[start - 1]].get(token)):
+                last.append(token)
+                continue
             start = end - 1
             while (token := token_of(data[start:end])) is not None:
                 if token >= 0:
@@ -152,63 +165,67 @@ class PrefixTable:
         return out[::-1]
 
 
-class Memory(dict):
-    """Results by piece of text, in bounded room.
-
-    When it is full, entries not used since it was last full are dropped.
-    """
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
-        self.encode = encode
-        self.before: dict[str, bytes] = {}
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.before.get(piece)
-        if ids is None:
-            ids = self.encode(piece)
-        if len(piece) <= 64:
-            if len(self) >= REMEMBERED:
-                self.before = dict(self)
-                self.clear()
-            self[piece] = ids
-        return ids
-
-
 class Encoder:
-    """Encodes whole texts into packed ids."""
+    """Encodes whole texts into packed ids, each different piece of text once while it is remembered."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.split = regex.compile(SPLIT)
-        self.pieces = Memory(lambda piece: np.array(PrefixTable(vocabulary, piece.encode()).ids(), ID).tobytes())
-        self.words = Memory(self._encode_word)
+        self.packed = {token: np.array([token], ID).tobytes() for token in vocabulary.tokens}
+        self.table = PrefixTable(vocabulary)
+        self.known: dict[str, bytes] = {}
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        some, size = [], 0
+        for text in texts:
+            some.append(self._parts(text))
+            size += len(text)
+            if size >= TOGETHER:
+                yield from self._encode_parts(some)
+                some, size = [], 0
+        yield from self._encode_parts(some)
 
     def encode(self, text: str) -> bytes:
-        """Ids of ``text`` as little-endian unsigned 32-bit integers.
+        return next(self._encode_parts([self._parts(text)]))
+
+    def _parts(self, text: str) -> list[str]:
+        """``text`` in parts between which the split pattern divides it.
 
         A lone space always starts a piece and a lone line break is one, so text
-        without other white space is encoded by what stands between them.
+        without other white space needs no pattern to be cut there.
         """
-        if not text or BROAD_SPACE.search(text):
-            return self.encode_pieces(text)
-        known, out = self.words, []
-        for line in text.split("\n"):
-            first, *words = line.split(" ")
-            out += [self.pieces["\n"], self.encode_pieces(first), *[known[word] for word in words]]
-        return b"".join(out[1:])
-
-    def _encode_word(self, word: str) -> bytes:
-        """Ids of a space and ``word``; one of only letters is one piece with the space, a stop after it another."""
-        if word.isalpha():
-            return self.pieces[" " + word]
-        if word[-1:] in STOPS and word[:-1].isalpha():
-            return self.pieces[" " + word[:-1]] + self.pieces[word[-1]]
-        return self.encode_pieces(" " + word)
-
-    def encode_pieces(self, text: str) -> bytes:
-        pieces = self.pieces
-        return b"".join([pieces[piece] for piece in self.split.findall(text)])
+        alone = not any(run in text for run in SPACE_RUNS) and not text.endswith((" ", "\n"))
+        if "\0" in text or not alone or OTHER_SPACE.search(text):
+            return self.split.findall(text)
+        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+
+    def _encode_parts(self, texts: list[list[str]]) -> Iterator[bytes]:
+        known = self.known
+        new = set().union(*texts).difference(known)
+        if len(known) + len(new) > REMEMBERED:
+            # The first half was remembered first; common parts soon come back.
+            for part in [*itertools.islice(known, len(known) // 2)]:
+                del known[part]
+            new = set().union(*texts).difference(known)
+        # In order, most parts share their first bytes with the one before, which the table keeps.
+        for part in sorted(new):
+            pieces = [part] if part[1:].isalpha() and (part[0] == " " or part[0].isalpha()) else self.split.findall(part)
+            known[part] = b"".join([self.piece(piece) for piece in pieces])
+        for parts in texts:
+            yield b"".join(map(known.__getitem__, parts))
+
+    def piece(self, piece: str) -> bytes:
+        """Ids of text that the split pattern does not divide."""
+        if (ids := self.known.get(piece)) is not None:
+            return ids
+        data, table, same = piece.encode(), self.table, 0
+        for old, new in zip(table.data, data):
+            if old != new:
+                break
+            same += 1
+        table.replace(same, len(table.data), data[same:])
+        return b"".join([self.packed[token] for token in table.ids()])
 
     def decode(self, ids: bytes) -> bytes:
         tokens = self.vocabulary.tokens
@@ -226,7 +243,7 @@ class EncodedText:
             self.pieces.append(ids)
 
     def _from(self, text: str, at: int) -> Iterator[tuple[int, bytes]]:
-        return ((m.start(), self.encoder.pieces[m[0]]) for m in self.encoder.split.finditer(text, at))
+        return ((m.start(), self.encoder.piece(m[0])) for m in self.encoder.split.finditer(text, at))
 
     def ids(self) -> bytes:
         return b"".join(self.pieces)
@@ -255,7 +272,10 @@ class EncodedText:
 
 @functools.lru_cache(maxsize=2)
 def _encoder(lines: bytes) -> Encoder:
-    return Encoder(Vocabulary.parse(lines))
+    encoder = Encoder(Vocabulary.parse(lines))
+    # The tables stay for good, so the garbage collector need not go through them again and again.
+    gc.freeze()
+    return encoder
 
 
 def with_token_ids(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -270,7 +290,7 @@ def with_token_ids(docs: DataFrame, ranks_path: str, text: str = "text", ids: st
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(lines.value)
-        return pa.array((encoder.encode(t.as_py() or "") for t in texts), pa.binary())
+        return pa.array(encoder.encode_all(t.as_py() or "" for t in texts), pa.binary())
 
     return docs.withColumn(ids, encode(F.col(text)))
 
