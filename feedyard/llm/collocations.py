@@ -35,7 +35,7 @@ LISTED = 2000
 NO_LANGUAGE = "und"
 
 #: Bytes of text that are worked on at once.
-SLICE = 4 << 20
+SLICE = 1 << 20
 #: The bitmap has this many bits for each frequent fingerprint, up to a limit of 64 MB.
 BITS_EACH = 64
 MOST_BITS = 1 << 29
@@ -131,17 +131,17 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
     A text longer than that is cut at the ends of its pieces; only a single piece is never cut.
     """
     for batch in batches:
-        texts = pc.fill_null(batch.column("text"), "").cast(pa.large_binary())
+        texts = batch.column("text")
         seeds = np.array([xxhash.xxh64_intdigest(name or NO_LANGUAGE) for name in batch.column("lang").to_pylist()], np.uint64)
-        sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
         first = 0
         while first < len(sizes):
             last = first + max(1, int(np.searchsorted(np.cumsum(sizes[first:]), SLICE, "right")))
             rows = np.arange(first, last)
             if sizes[first] <= SLICE:
-                yield batch, rows, Words(texts[first:last], seeds[rows])
+                yield batch, rows, Words(texts[first:last].fill_null("").cast(pa.large_binary()), seeds[rows])
             else:
-                for part in _parts(texts[first].as_py()):
+                for part in _parts(texts[first].as_py().encode()):
                     yield batch, rows, Words(pa.array([part], pa.large_binary()), seeds[rows])
             first = last
 
