@@ -188,5 +188,6 @@ def corpus_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pipeline stage: the documents whose quality keeps them, columns unchanged."""
-    measured = with_measures(docs)
+    # The votes are counted over all rows before any is judged, so what was measured is written in between.
+    measured = kept(with_measures(docs), "measured_documents")
     return _judged(measured, _trust(measured)).where("_kept").select("_row.*")
