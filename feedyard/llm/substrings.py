@@ -1,10 +1,10 @@
-"""Removal of long passages that repeat, by a compacted De Bruijn graph of words.
+"""Removal of long passages that repeat, found by short runs of words that anchor them.
 
-Runs of words are the edges of the graph.  Those between two branchings have one
-way on, so they are compacted: all windows around one run are handled as one
-path, which Spark joins match with the same path elsewhere.  Where paths branch,
-because a copied passage begins, ends or was edited, the places in the source
-documents are looked up and compared window by window.
+Each window of words is anchored by the run in it with the smallest hash, so equal
+windows have equal anchors wherever they stand.  Spark joins bring the places of
+an anchor together, and all windows around it are compared at once.  Where
+passages part, because a copy begins, ends or was edited, the places in the
+source documents are looked up and compared window by window.
 """
 
 from __future__ import annotations
