@@ -68,6 +68,10 @@ class UpsertTable:
         last = rows.agg(F.max(F.struct("base", MERGE))).first()[0]
         return (-1, -1) if last is None else tuple(last)
 
+    def holds(self, spark: SparkSession, number: int) -> bool:
+        """True once merge ``number`` counts."""
+        return number <= max(self._last_merge(spark), self._last_base(spark)[1])
+
     def merge(self, updates: DataFrame, number: int | None = None) -> None:
         """Upsert ``updates``; ``number`` names the merge where it may be repeated, as a stream's batch is."""
         spark = updates.sparkSession

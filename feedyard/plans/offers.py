@@ -71,9 +71,12 @@ def value_for_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def euros_on(days: DataFrame, rates: DataFrame) -> DataFrame:
     """(currency, day, euros): the latest rate quoted on or before each of ``days`` (currency, day)."""
-    quoted = rates.where("euros is not null")
-    earlier = days.distinct().join(quoted, "currency").where("rate_date <= day")
-    return earlier.groupBy("currency", "day").agg(F.max_by("euros", "rate_date").alias("euros"))
+    asked = days.select("currency", "day", F.lit(None).cast("double").alias("euros"), F.lit(True).alias("asked"))
+    quoted = rates.where("euros is not null").select("currency", F.col("rate_date").alias("day"), "euros", F.lit(False).alias("asked"))
+    dates = asked.union(quoted).groupBy("currency", "day").agg(F.max("euros").alias("euros"), F.max("asked").alias("asked"))
+    so_far = Window.partitionBy("currency").orderBy("day")
+    carried = dates.withColumn("euros", F.last("euros", ignorenulls=True).over(so_far))
+    return carried.where("asked and euros is not null").select("currency", "day", "euros")
 
 
 def brand_revenue_in_euros(spark: SparkSession, data_dir: str) -> DataFrame:

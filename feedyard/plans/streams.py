@@ -13,6 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from feedyard import session
+from feedyard.operators import contract as ct
 from feedyard.operators import purchases as pu
 from feedyard.operators import ratings as rt
 from feedyard.plans.purchases import WEEKLY_EMEA_SCHEMA, weekly_emea_sales
@@ -36,6 +37,13 @@ def streaming_product_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.valid_products(spark, path)
 
 
+def streaming_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct valid product records, each appended when it first streams in."""
+    out = session.run_dir(spark, "streaming_distinct_products")
+    path = jobs.distinct_products(spark, _stream(spark, data_dir, "product_messages"), out)
+    return jobs.read_appended(spark, path, ct.PRODUCTS.ddl())
+
+
 def streaming_store_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of valid records per shop and record date."""
     out = session.run_dir(spark, "streaming_store_daily_counts")

@@ -5,9 +5,10 @@ every shop of a DataFrame.  Keys are repartitioned so requests spread over
 tasks; each request has a timeout and is retried after a delay.  The shop name
 is percent-encoded as one path segment (a space is ``%20``, ``/`` is ``%2F``).
 The API key is read from an environment variable on the executors and never
-appears in rows, logs or error messages.  Requests are GETs only, so a task
-that Spark reruns after losing an executor repeats nothing harmful; land the
-result before using it twice.
+appears in rows, logs or error messages.  With ``finished``, a shared folder, each
+good reply is kept there as soon as it arrives.  A task that Spark reruns after
+losing an executor, or a call made again after a failure, then asks only the
+shops that have not answered yet.  Without it, land the result before using it twice.
 
 ``RecordedShopApi`` answers the same calls from a table of recorded replies
 (one row per call made earlier), which is how a run is replayed or tested
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from feedyard import session
 from feedyard.functions import json_values as jv
 from feedyard.operators.versions import earliest, latest
+from feedyard.sources.replies import ReplyStore
 
 REPLY_SCHEMA = "shop_name string, attempts int, status_code int, body string"
 API_PATH = "diaper/api/v1.0"
@@ -78,6 +80,7 @@ class HttpShopApi:
         delay: float = 1.0,
         partitions: int = 64,
         get: Callable[[str, float], tuple[int | None, str | None]] | None = None,
+        finished: str | None = None,
     ):
         self.base_url = base_url
         self.api_key_env = api_key_env
@@ -86,18 +89,23 @@ class HttpShopApi:
         self.delay = delay
         self.partitions = partitions
         self.get = get or _urllib_get
+        self.finished = finished
 
     def _fetch_batches(self):
-        base, env, timeout, retries, delay, get = (
-            self.base_url, self.api_key_env, self.timeout, self.retries, self.delay, self.get)
+        base, env, timeout, retries, delay, get, finished = (
+            self.base_url, self.api_key_env, self.timeout, self.retries, self.delay, self.get, self.finished)
 
         def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             key = os.environ.get(env)
             if not key:
                 raise RuntimeError(f"the environment variable {env} with the API key is not set on this executor")
+            store = ReplyStore(finished) if finished else None
             for b in batches:
                 out = []
                 for shop in b["shop_name"]:
+                    if store and (kept := store.get(shop)):
+                        out.append((shop, *kept))
+                        continue
                     status, body, attempt = None, None, 0
                     while True:
                         attempt += 1
@@ -109,6 +117,8 @@ class HttpShopApi:
                         if _is_success(status, body) or attempt > retries:
                             break
                         time.sleep(delay * attempt)
+                    if store and _is_success(status, body):
+                        store.put(shop, (attempt, status, body))
                     out.append((shop, attempt, status, body))
                 yield pd.DataFrame(out, columns=["shop_name", "attempts", "status_code", "body"])
 

@@ -118,6 +118,22 @@ def quarantined(spark: SparkSession, path: str) -> DataFrame:
     return rows.select("file_name", "line_no", F.col("outcome").alias("reason"), "line")
 
 
+def distinct_products(spark: SparkSession, feed: DataFrame, out_dir: str, trigger: dict | None = None) -> str:
+    """Append each valid record the first time it arrives; returns the path, for :func:`read_appended`.
+
+    The records seen so far are kept in the state store, spread over its partitions, so
+    a new file is compared with them and the written table is not read.
+    """
+    valid = prod.product_lines(feed).where(prod.is_valid_col()).select(*prod.typed())
+    path = posixpath.join(out_dir, "distinct_products")
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        append_batch(batch, path, epoch)
+
+    run_available(valid.dropDuplicates(), handle, posixpath.join(out_dir, "_checkpoint"), trigger=trigger)
+    return path
+
+
 def store_daily_counts(
     spark: SparkSession,
     feed: DataFrame,

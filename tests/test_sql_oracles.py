@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedyard.plans import census, purchases, shops, streams
+from feedyard.plans import census, kept, purchases, shops, streams
 from tests.oracle import assert_same_bag, duck
 
 CASES = [
@@ -21,6 +21,9 @@ CASES = [
     (purchases.campaign_airtime_by_country, purchases.CAMPAIGN_AIRTIME_SQL),
     (shops.shop_response_status_summary, shops.SHOP_RESPONSE_STATUS_SUMMARY_SQL),
     (shops.latest_shop_responses, shops.LATEST_SHOP_RESPONSES_SQL),
+    (kept.salary_stats_from_summaries, purchases.SALARY_STATS_SQL),
+    (kept.daily_report_with_corrections, purchases.DAILY_PURCHASE_REPORT_SQL),
+    (kept.last_day_purchase_changes, kept.LAST_DAY_PURCHASE_CHANGES_SQL),
     (streams.streaming_purchase_upsert, purchases.CURRENT_PURCHASES_SQL),
     (streams.streaming_weekly_emea_sales, purchases.WEEKLY_EMEA_SALES_SQL),
 ]
