@@ -161,6 +161,38 @@ def test_licences_held_out():
     assert right > 0.85 * total
 
 
+@pytest.mark.parametrize(
+    "notice,family",
+    [
+        ("Licensed under the Apache License 2.0", "apache"), ("Licensed under Apache-2.0", "apache"), ("MIT License", "mit"),
+        ("GPLv2", "gpl"), ("This library is licensed under the LGPL v2.1 or later.", "lgpl"), ("# ISC License", "isc"),
+        ("This plugin is distributed under the EPL 2.0.", "epl"), ("All photos here are released under CC0.", "cc0"),
+        ("This is free and unencumbered software released into the public domain.", "unlicense"),
+        ("Our code is available under the terms of the GNU Affero General Public Licence v3.", "agpl"),
+        ("Text is available under the Creative Commons Attribution-ShareAlike License 3.0", "cc-by-sa"),
+        ("You may share it: it is licensed under CC-BY-4.0", "cc-by"), ("(c) 2019 Some Company. All rights reserved", "reserved"),
+        ("Licensed under the Python Software Foundation License", "unknown"),
+        ("She lost her driving license in the city of Apache.", None), ("He studied at MIT and has the right of way.", None),
+        ("The court gave permission to use the road.", None), ("Civil rights and free software were discussed.", None),
+    ],
+)
+def test_notices_in_words_of_their_own(classifier, notice, family):
+    found = [f["family"] for f in licences.find_notices(notice, classifier)]
+    assert found == ([family] if family else [])
+
+
+@pytest.fixture(scope="module")
+def classifier():
+    return licences.train([PROSE + str(i) for i in range(200)])
+
+
+def test_licences_of_an_empty_table_and_a_very_long_text(spark, classifier):
+    docs = frame(spark, [(PROSE + "\n") * 20_000 + "MIT License", PROSE * 20_000])
+    assert [(r.doc_id, r.paragraph) for r in licences.licence_notices(docs, classifier).collect()] == [(0, 20_000)]
+    assert licences.licence_notices(docs.limit(0), classifier).count() == 0
+    assert licences.sample_paragraphs(docs.limit(0)) == []
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/">Home</a></ul></nav><div class="x7">Site {site}</div>
 <article><h1>Title &amp; {i}</h1><p><b>First  {i}<br>line<p>Second<div class="comments"><p>Nice!</div></article>
