@@ -20,7 +20,12 @@ from feedyard.sources.catalog import read_table
 
 # --- salary statistics from daily summaries -----------------------------------------------------
 
-SUMMARY_DAY = "recorded_day"
+SUMMARIES = "recorded_day date, country string, n bigint, mean double, m2 double, highest double, call int"
+
+
+def salary_summaries(spark: SparkSession, path: str) -> DataFrame:
+    """The stored summaries per UTC day of recording and country; a day that two calls saw counts as the later saw it."""
+    return latest(sinks.read_parquet(spark, path, SUMMARIES), ["recorded_day", "country"], "call")
 
 
 def keep_salary_summaries(purchases: DataFrame, path: str) -> None:
@@ -28,15 +33,15 @@ def keep_salary_summaries(purchases: DataFrame, path: str) -> None:
 
     Rows are recorded as they arrive, so earlier days are complete and are not read again.
     """
-    spark = purchases.sparkSession
-    stored = sinks.read_parquet_if_exists(spark, path)
-    last = None if stored is None else stored.agg(F.max(F.col(SUMMARY_DAY).cast("date"))).first()[0]
+    stored = sinks.read_parquet(purchases.sparkSession, path, SUMMARIES)
+    last, call = stored.agg(F.max("recorded_day"), F.coalesce(F.max("call"), F.lit(0))).first()
     if last is not None:
         begin = dt.datetime(last.year, last.month, last.day, tzinfo=dt.timezone.utc)
         purchases = purchases.where(F.col("recorded_at") >= F.lit(begin))
-    day = periods.utc_day("recorded_at").cast("string")
-    parts = moments.moments(purchases.withColumn(SUMMARY_DAY, day), [SUMMARY_DAY, "country"], "salary")
-    sinks.overwrite_partitions(parts, path, SUMMARY_DAY)
+    dated = purchases.withColumn("recorded_day", periods.utc_day("recorded_at"))
+    parts = moments.moments(dated, ["recorded_day", "country"], "salary").withColumn("call", F.lit(call + 1))
+    # A row per day and country fits in one file, which is there as a whole or not at all.
+    parts.repartition(1).write.mode("append").parquet(path)
 
 
 def salary_stats_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,11 +49,11 @@ def salary_stats_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame
     purchases = read_table(spark, data_dir, "purchases")
     path = posixpath.join(session.run_dir(spark, "salary_stats_from_summaries"), "summaries")
     first, last = purchases.agg(F.min("recorded_at"), F.max("recorded_at")).first()
-    if first is None:
-        return moments.stats(moments.moments(purchases, ["country"], "salary"), ["country"], "salary")
-    keep_salary_summaries(purchases.where(F.col("recorded_at") <= F.lit(first + (last - first) / 2)), path)
-    keep_salary_summaries(purchases, path)
-    return moments.stats(spark.read.parquet(path), ["country"], "salary")
+    if first is not None:
+        keep_salary_summaries(purchases.where(F.col("recorded_at") <= F.lit(first + (last - first) / 2)), path)
+        keep_salary_summaries(purchases, path)
+    highest = F.col("highest").cast(purchases.schema["salary"].dataType)
+    return moments.stats(salary_summaries(spark, path).withColumn("highest", highest), ["country"], "salary")
 
 
 # --- daily report amended by corrections --------------------------------------------------------
@@ -114,7 +119,7 @@ class DailyReport:
 
 
 def daily_report_with_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily purchase report after the feed arrived in three batches, the middle one last and once more."""
+    """The daily purchase report after the feed arrived in three batches, the middle one last."""
     feed = read_table(spark, data_dir, "purchases").select(*pu.COLUMNS)
     report = DailyReport(session.run_dir(spark, "daily_report_with_corrections"), feed.schema)
     first, last = feed.agg(F.min("recorded_at"), F.max("recorded_at")).first()
@@ -125,7 +130,6 @@ def daily_report_with_corrections(spark: SparkSession, data_dir: str) -> DataFra
         report.add(feed.where(at <= F.lit(first + third)), 0)
         report.add(feed.where(at > F.lit(first + 2 * third)), 1)
         report.add(feed.where(middle), 2)
-        report.add(feed.where(middle), 3)
     return report.read(spark)
 
 

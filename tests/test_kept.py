@@ -40,7 +40,7 @@ def test_stored_summaries_take_only_new_days(spark, tmp_path):
     kept.keep_salary_summaries(spark.createDataFrame([at(1, 10.0), at(2, 20.0)], schema), path)
     # The first day is complete: its rows are not read again, which their absence shows.
     kept.keep_salary_summaries(spark.createDataFrame([at(2, 20.0), at(2, 30.0), at(3, 40.0)], schema), path)
-    row = moments.stats(spark.read.parquet(path), ["country"], "salary").first()
+    row = moments.stats(kept.salary_summaries(spark, path), ["country"], "salary").first()
     assert row.average_salary == 25 and row.highest_salary == 40
 
 
