@@ -109,7 +109,9 @@ def nearest_neighbours(
 
     def search(questions: DataFrame, read: Column, footrule: float) -> DataFrame:
         groups = _blocks(questions.withColumn("file", F.explode(read)), index.block)
-        pairs = files.join(groups.withColumnsRenamed({"_block": "_asked", "rows": "questions"}), "file")
+        # A question stands in each file it reads, so all of them are far more than Spark expects: never broadcast.
+        groups = groups.withColumnsRenamed({"_block": "_asked", "rows": "questions"}).hint("merge")
+        pairs = files.join(groups, "file")
         found = pairs.select(F.explode(_search("questions", "rows", k, len(pivots), footrule)).alias("_f")).select("_f.*")
         best = Window.partitionBy("query_id").orderBy("score", "vec_id")
         return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
@@ -117,10 +119,12 @@ def nearest_neighbours(
     first = kept(search(asked, F.slice("pivots", 1, index.probed), index.footrule), "neighbours")
     full = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     short = asked.join(full, "vec_id", "left_anti")
-    every = F.sequence(F.lit(0), F.lit(max(len(pivots) - 1, 0)))
-    found = first.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(
-        search(short, every, 1.0)
-    )
+    found = first
+    if not short.isEmpty():
+        every = F.sequence(F.lit(0), F.lit(max(len(pivots) - 1, 0)))
+        found = first.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(
+            search(short, every, 1.0)
+        )
     return found.select("query_id", "rank", "vec_id", "score")
 
 

@@ -47,3 +47,15 @@ def test_a_vector_of_another_length_changes_nothing(spark):
     odd = usual.union(spark.createDataFrame([(100, [5.0]), (200, [1.0, 2.0])], schema))
     one, two = (sorted(neighbours.nearest_neighbours(v, v.where("vec_id % 10 = 0"), 3).collect()) for v in (usual, odd))
     assert one == two and len(one) == 15
+
+
+def test_questions_do_not_pass_through_the_driver(spark):
+    values = np.random.default_rng(3).normal(size=(600, 16))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, vector array<double>")
+    most = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(most)
+    spark.conf.set(most, "4m")
+    try:
+        assert neighbours.nearest_neighbours(df, df).count() == 6000
+    finally:
+        spark.conf.set(most, before)
