@@ -22,19 +22,25 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 FLOAT_TYPES = ("FLOAT", "DOUBLE")
 
 
-def parse(text: Column | str) -> Column:
-    """Parse JSON text to a Variant; NULL unless the whole text is one JSON value.
+def sealed(text: Column | str) -> Column:
+    """JSON text parsed as the first element of an array that a number made of the text closes.
 
-    The parser stops after the first value, so the text is parsed as the first
-    element of an array that a number made of the text closes: only if nothing
-    else follows the value is that number the second element.  Objects that
-    repeat a key are not valid.
+    The parser stops after the first value; only if nothing else follows the text's
+    value is that number the second element.  Objects that repeat a key are not valid.
     """
     text = F.col(text) if isinstance(text, str) else text
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def is_whole(v: Column | str, text: Column | str) -> Column:
+    """Whether ``v``, the sealed ``text``, holds exactly one JSON value."""
+    return F.try_variant_get(v, "$[1]", "bigint") == F.xxhash64(text)
+
+
+def parse(text: Column | str) -> Column:
+    """Parse JSON text to a Variant; NULL unless the whole text is one JSON value."""
     # The one-element array keeps the optimizer from parsing again for each use.
-    whole = F.filter(F.array(sealed), lambda v: F.try_variant_get(v, "$[1]", "bigint") == seal)
+    whole = F.filter(F.array(sealed(text)), lambda v: is_whole(v, text))
     return F.variant_get(F.get(whole, 0), "$[0]", "variant")
 
 
@@ -117,19 +123,20 @@ def as_text(v: Column | str) -> Column:
     )
 
 
+def real_date(s: Column) -> Column:
+    """Text exactly of the form YYYY-MM-DD that names a real calendar date, as date; else NULL."""
+    # There is no year 0.
+    return F.when(s.rlike(r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), s.try_cast("date"))
+
+
 def is_real_date_text(s: Column) -> Column:
     """Text exactly of the form YYYY-MM-DD that names a real calendar date."""
-    return (
-        (F.length(s) == 10)
-        & s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
-        & F.try_to_date(s, "yyyy-MM-dd").isNotNull()
-    )
+    return real_date(s).isNotNull()
 
 
 def as_date(v: Column | str) -> Column:
     """A JSON string naming a real YYYY-MM-DD date, as date; else NULL."""
-    s = as_string(v)
-    return F.when(is_real_date_text(s), F.try_to_date(s, "yyyy-MM-dd"))
+    return real_date(as_string(v))
 
 
 def as_object_map(v: Column | str) -> Column:

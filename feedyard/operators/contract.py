@@ -95,12 +95,18 @@ def _java_pattern(pattern: str) -> str:
     return pattern[:-1] + r"\z" if pattern.endswith("$") and not pattern.endswith(r"\$") else pattern
 
 
+def value(contract: Contract, record: Column, name: str) -> Column:
+    """The Variant of a declared property; all of them are taken from the record in one pass."""
+    fields = ", ".join(f"`{p}`: variant" for p in contract.properties)
+    return F.try_variant_get(record, "$", f"struct<{fields}>")[name]
+
+
 def rules(contract: Contract, record: Column) -> list[tuple[str, Column]]:
     """(label, broken) pairs; ``broken`` is true when the record breaks the rule."""
     contract.check()
     out: list[tuple[str, Column]] = []
     for name, spec in contract.schema["properties"].items():
-        v = jv.field(record, name)
+        v = value(contract, record, name)
         present = v.isNotNull()
         t = spec["type"]
         if t == "string":
@@ -124,8 +130,9 @@ def rules(contract: Contract, record: Column) -> list[tuple[str, Column]]:
 
 def violations(contract: Contract, record: Column) -> Column:
     """Sorted labels of the rules the record breaks; empty when it is valid."""
-    labels = [F.when(broken, F.lit(label)) for label, broken in rules(contract, record)]
-    return F.array_sort(F.filter(F.array(*labels), lambda x: x.isNotNull()))
+    by_label = sorted(rules(contract, record), key=lambda rule: rule[0])
+    labels = [F.when(broken, F.lit(label)) for label, broken in by_label]
+    return F.array_except(F.array(*labels), F.array(F.lit(None).cast("string")))
 
 
 def is_valid(contract: Contract, record: Column) -> Column:
@@ -137,7 +144,7 @@ def is_valid(contract: Contract, record: Column) -> Column:
 def typed_value(contract: Contract, record: Column, name: str) -> Column:
     """A property's value in its Spark type; NULL when missing or of another JSON type."""
     spec = contract.schema["properties"][name]
-    v = jv.field(record, name)
+    v = value(contract, record, name)
     if spec.get("format") == "date":
         return jv.as_date(v)
     if spec["type"] == "string":

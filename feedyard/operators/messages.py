@@ -31,24 +31,37 @@ def once(expr, name: str):
     return F.inline(F.array(F.struct(expr.alias(name))))
 
 
+def settled(df: DataFrame, **columns) -> DataFrame:
+    """Add ``columns``, evaluated together in one projection that no later filter repeats.
+
+    Parts that they share are computed once, which a generator alone does not do.
+    """
+    held = df.withColumns({f"_settled_{name}": column for name, column in columns.items()})
+    return held.select(*df.columns, F.inline(F.array(F.struct(*[F.col(f"_settled_{n}").alias(n) for n in columns]))))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed message and its parts to each line.
 
     Adds ``_msg`` (variant; NULL when the line is not JSON), ``is_object``,
     ``msg_type`` and ``stream`` (JSON strings, else NULL) and ``_rec`` (the
-    ``record`` value when it is an object, else NULL).
+    ``record`` value when it is an object, else NULL).  The parts are read from
+    the parsed line in place; ``_msg``, a copy of it, is made only where it is used.
     """
-    parsed = lines.select(*lines.columns, once(jv.parse(F.col("line")), MSG))
-    m = F.col(MSG)
-    rec = F.when(jv.is_object(jv.field(m, "record")), jv.field(m, "record"))
-    return parsed.select(
-        *lines.columns,
-        m.alias(MSG),
-        F.coalesce(jv.is_object(m), F.lit(False)).alias("is_object"),
-        jv.as_string(jv.field(m, "type")).alias("msg_type"),
-        jv.as_string(jv.field(m, "stream")).alias("stream"),
-        once(rec, REC),
+    sealed = lines.select(*lines.columns, once(jv.sealed("line"), "_sealed"))
+    whole = jv.is_whole("_sealed", "line")
+
+    def part(path: str):
+        return F.when(whole, F.variant_get("_sealed", f"$[0]{path}", "variant"))
+
+    parts = settled(
+        sealed,
+        is_object=F.coalesce(whole & F.try_variant_get("_sealed", "$[0]", "struct<>").isNotNull(), F.lit(False)),
+        msg_type=jv.as_string(part(".type")),
+        stream=jv.as_string(part(".stream")),
+        **{REC: F.when(jv.is_object(part(".record")), part(".record"))},
     )
+    return parts.select(*lines.columns, part("").alias(MSG), "is_object", "msg_type", "stream", REC)
 
 
 def is_record_of(stream: str):

@@ -20,10 +20,9 @@ CONTRACT = ct.PRODUCTS
 def with_violations(parsed: DataFrame) -> DataFrame:
     """Add the sorted ``violations`` of each record, computed once per row.
 
-    The rules run in one projection behind a one-row generator, so a later
-    validity filter reads the array instead of re-evaluating every rule.
+    A later validity filter reads the array instead of re-evaluating every rule.
     """
-    return parsed.select(*parsed.columns, msg.once(ct.violations(CONTRACT, F.col(msg.REC)), "violations"))
+    return msg.settled(parsed, violations=ct.violations(CONTRACT, F.col(msg.REC)))
 
 
 def is_valid_col() -> Column:
@@ -41,18 +40,27 @@ def typed(record: Column | None = None) -> list[Column]:
     return ct.typed_columns(CONTRACT, F.col(msg.REC) if record is None else record)
 
 
+def _typed_and_checked(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Columns ``keep`` of parsed lines, the typed values and the sorted ``violations``.
+
+    Rules and typed values read the same parts of a record, so one projection makes both.
+    """
+    checked = parsed.select(*keep, *typed(), ct.violations(CONTRACT, F.col(msg.REC)).alias("_broken"))
+    return checked.select(*keep, *CONTRACT.properties, msg.once(F.col("_broken"), "violations"))
+
+
 def valid_typed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of the valid product records, repeats kept."""
-    return product_lines(lines).where(is_valid_col()).select(*keep, *typed())
+    checked = _typed_and_checked(msg.records(lines, CONTRACT.stream), keep)
+    return checked.where(is_valid_col()).drop("violations")
 
 
-def contract_record_json(record: Column) -> Column:
-    """The record reduced to its contract keys that hold a non-null value, as canonical JSON.
+def contract_record_json() -> Column:
+    """A typed row as the canonical JSON of its record: contract keys that hold a non-null value.
 
-    Typed values are used, so numbers compare by value (35 and 35.0 are one
-    record); NULL fields are omitted, as ``to_json`` omits them.
+    NULL fields are omitted, as ``to_json`` omits them.
     """
-    return F.to_json(F.struct(*ct.typed_columns(CONTRACT, record)))
+    return F.to_json(F.struct(*CONTRACT.properties))
 
 
 def record_json(record: Column) -> Column:
@@ -62,8 +70,9 @@ def record_json(record: Column) -> Column:
 
 def classify(lines: DataFrame) -> DataFrame:
     """Each line's outcome (valid, invalid, unparsable or NULL for other messages), typed values and raw text."""
-    parsed = with_violations(msg.parse_lines(lines))
-    product = msg.is_record_of("products")
+    parsed = msg.parse_lines(lines).withColumn("_product", msg.is_record_of("products"))
+    parsed = _typed_and_checked(parsed, ("file_name", "line_no", "line", "is_object", "_product"))
+    product = F.col("_product")
     valid = product & is_valid_col()
     outcome = (
         F.when(~F.col("is_object"), F.lit("unparsable"))
@@ -72,4 +81,4 @@ def classify(lines: DataFrame) -> DataFrame:
     )
     # Raw text is kept only where a quarantine needs it, not for valid records.
     line = F.when(outcome != F.lit("valid"), F.col("line")).alias("line")
-    return parsed.select("file_name", "line_no", outcome.alias("outcome"), *typed(), line)
+    return parsed.select("file_name", "line_no", outcome.alias("outcome"), *CONTRACT.properties, line)

@@ -279,9 +279,11 @@ def products_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_valid_records(lines: DataFrame) -> DataFrame:
-    """Distinct valid product records as canonical JSON of their non-null contract keys."""
-    recs = prod.product_lines(lines).where(prod.is_valid_col())
-    return recs.select(prod.contract_record_json(F.col(msg.REC)).alias("record")).distinct()
+    """Distinct valid product records as canonical JSON of their non-null contract keys.
+
+    Typed rows are compared, so numbers compare by value (35 and 35.0 are one record).
+    """
+    return prod.valid_typed(lines).distinct().select(prod.contract_record_json().alias("record"))
 
 
 def republish_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:

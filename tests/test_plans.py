@@ -43,6 +43,12 @@ def test_feed_line_parsed_once_in_validity_filter(spark, sf01):
     assert plan_of(df).count("parseJson(") == 1
 
 
+def test_lines_are_parsed_and_checked_by_compiled_code(spark, sf01):
+    for job in (feed.product_records_dedup, feed.distinct_valid_records, feed.quarantine):
+        rows = job(spark, sf01) if job is feed.product_records_dedup else job(spark.read.parquet(f"{sf01}/product_messages.parquet"))
+        assert "lambda" not in plan_of(rows)
+
+
 def test_latest_version_is_an_aggregate_not_a_window(spark, sf01):
     p = plan_of(purchases.daily_purchase_report(spark, sf01))
     assert "Window" not in p
