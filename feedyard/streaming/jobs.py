@@ -124,7 +124,7 @@ def distinct_products(spark: SparkSession, feed: DataFrame, out_dir: str, trigge
     The records seen so far are kept in the state store, spread over its partitions, so
     a new file is compared with them and the written table is not read.
     """
-    valid = prod.product_lines(feed).where(prod.is_valid_col()).select(*prod.typed())
+    valid = prod.valid_typed(feed)
     path = posixpath.join(out_dir, "distinct_products")
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -146,8 +146,7 @@ def store_daily_counts(
     batch merges them into a result table keyed by (store_name, date).
     Counts only grow, so the newest value of a key is its largest.
     """
-    recs = prod.product_lines(feed).where(prod.is_valid_col())
-    typed = recs.select(*prod.typed()).where(F.col("store_name").isNotNull() & F.col("date").isNotNull())
+    typed = prod.valid_typed(feed).where(F.col("store_name").isNotNull() & F.col("date").isNotNull())
     counts = typed.groupBy("store_name", "date").agg(F.count(F.lit(1)).alias("records"))
     path = posixpath.join(out_dir, "store_daily_counts")
     table = UpsertTable(path, ["store_name", "date"], "records", counts.schema)
