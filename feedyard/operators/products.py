@@ -43,10 +43,12 @@ def typed(record: Column | None = None) -> list[Column]:
 def _typed_and_checked(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """Columns ``keep`` of parsed lines, the typed values and the sorted ``violations``.
 
-    Rules and typed values read the same parts of a record, so one projection makes both.
+    Rules and typed values read the same parts of a record, so one projection makes
+    both, and later filters on values do not make them again.
     """
-    checked = parsed.select(*keep, *typed(), ct.violations(CONTRACT, F.col(msg.REC)).alias("_broken"))
-    return checked.select(*keep, *CONTRACT.properties, msg.once(F.col("_broken"), "violations"))
+    values = dict(zip(CONTRACT.properties, typed()))
+    rows = msg.settled(parsed.select(*keep, msg.REC), **values, violations=ct.violations(CONTRACT, F.col(msg.REC)))
+    return rows.drop(msg.REC)
 
 
 def valid_typed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
