@@ -11,6 +11,10 @@ JSON-type rules follow JSON Schema:
 * a key that is absent is "missing" (the Variant path gives SQL NULL);
 * an explicit JSON ``null`` is present, with type ``VOID``;
 * a number is integral when its value has no fractional part (``35.0`` is).
+
+Casting a Variant to a plain type is slow, several times a look at its JSON type.
+Where the text of a value is at hand (``from_json`` reads those of an object
+together), pass it as ``text``, and the value is made from that.
 """
 
 from __future__ import annotations
@@ -80,28 +84,34 @@ def is_integral(v: Column | str) -> Column:
     t = json_type(v)
     dec = F.try_variant_get(v, "$", "decimal(38,18)")
     dbl = F.try_variant_get(v, "$", "double")
+    # Spark works out both sides of an "or" for each row, but a case only when it gets there.
     return (
-        t.isin(*INTEGER_TYPES)
-        | (t.startswith("DECIMAL") & (t.endswith(",0)") | F.coalesce(dec == F.floor(dec), F.lit(False))))
+        F.when(t.isin(*INTEGER_TYPES), True)
+        .when(t.startswith("DECIMAL"), t.endswith(",0)") | F.coalesce(dec == F.floor(dec), F.lit(False)))
         # floor() of a double is a bigint and saturates beyond 2^63; the remainder does not.
-        | (t.isin(*FLOAT_TYPES) & ~F.isnan(dbl) & ((dbl % F.lit(1.0)) == F.lit(0.0)))
+        .when(t.isin(*FLOAT_TYPES), ~F.isnan(dbl) & ((dbl % F.lit(1.0)) == F.lit(0.0)))
+        .when(t.isNotNull(), False)
     )
 
 
-def as_string(v: Column | str) -> Column:
+def as_string(v: Column | str, text: Column | None = None) -> Column:
     """The JSON string value unchanged; NULL for any other type."""
-    return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
+    return F.when(is_string(v), F.try_variant_get(v, "$", "string") if text is None else text)
 
 
-def as_double(v: Column | str) -> Column:
+def as_double(v: Column | str, text: Column | None = None) -> Column:
     """A JSON number as double; NULL for text such as "6,30" or any other type."""
-    return F.when(is_number(v), F.try_variant_get(v, "$", "double"))
+    number = F.try_variant_get(v, "$", "double")
+    if text is not None:
+        # Adding 0 makes the text -0.0 the number 0.0, as in a Variant.  Numbers beyond a double have no such text.
+        number = F.coalesce(text.try_cast("double") + F.lit(0.0), number)
+    return F.when(is_number(v), number)
 
 
 TWO_TO_63 = 9.223372036854775808e18
 
 
-def as_long(v: Column | str) -> Column:
+def as_long(v: Column | str, text: Column | None = None) -> Column:
     """An integral JSON number that fits 64 bits, as bigint; else NULL.
 
     Floating values are range-checked first: casting 2^63 to bigint would
@@ -109,7 +119,8 @@ def as_long(v: Column | str) -> Column:
     """
     dbl = F.try_variant_get(v, "$", "double")
     fits = ~json_type(v).isin(*FLOAT_TYPES) | ((dbl >= F.lit(-TWO_TO_63)) & (dbl < F.lit(TWO_TO_63)))
-    return F.when(is_integral(v) & fits, F.try_variant_get(v, "$", "bigint"))
+    value = F.when(is_integral(v) & fits, F.try_variant_get(v, "$", "bigint"))
+    return value if text is None else F.when(json_type(v).isin(*INTEGER_TYPES), text.try_cast("bigint")).otherwise(value)
 
 
 def as_text(v: Column | str) -> Column:
@@ -134,9 +145,9 @@ def is_real_date_text(s: Column) -> Column:
     return real_date(s).isNotNull()
 
 
-def as_date(v: Column | str) -> Column:
+def as_date(v: Column | str, text: Column | None = None) -> Column:
     """A JSON string naming a real YYYY-MM-DD date, as date; else NULL."""
-    return real_date(as_string(v))
+    return real_date(as_string(v, text))
 
 
 def as_object_map(v: Column | str) -> Column:
@@ -160,7 +171,11 @@ def canonical_json(v: Column | str) -> Column:
 
     Numbers that need more than 38 digits, or 18 after the point, are written as Spark writes doubles.
     """
-    text = F.to_json(v)
+    return plain_numbers(F.to_json(v))
+
+
+def plain_numbers(text: Column) -> Column:
+    """JSON text with its numbers written plainly."""
     gaps = F.split(text, _SCALAR, -1)
     scalars = F.transform(F.regexp_extract_all(text, F.lit(_SCALAR), F.lit(0)), _plain_number)
     plain = F.array_join(F.zip_with(gaps, scalars, lambda gap, s: F.concat(gap, F.coalesce(s, F.lit("")))), "")

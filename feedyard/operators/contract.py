@@ -95,18 +95,31 @@ def _java_pattern(pattern: str) -> str:
     return pattern[:-1] + r"\z" if pattern.endswith("$") and not pattern.endswith(r"\$") else pattern
 
 
-def value(contract: Contract, record: Column, name: str) -> Column:
-    """The Variant of a declared property; all of them are taken from the record in one pass."""
-    fields = ", ".join(f"`{p}`: variant" for p in contract.properties)
-    return F.try_variant_get(record, "$", f"struct<{fields}>")[name]
+@dataclass(frozen=True)
+class Parts:
+    """A record's declared properties, already taken from it: as Variants and as text."""
+    variants: Column
+    texts: Column
+
+
+def struct_of(contract: Contract, kind: str) -> str:
+    """The Spark type of a struct with all declared properties as ``kind``."""
+    return f"struct<{', '.join(f'`{p}`: {kind}' for p in contract.properties)}>"
+
+
+def value(contract: Contract, record: Column | Parts, name: str) -> tuple[Column, Column | None]:
+    """The Variant of a declared property and its text, if at hand; all are taken from the record in one pass."""
+    if isinstance(record, Parts):
+        return record.variants[name], record.texts[name]
+    return F.try_variant_get(record, "$", struct_of(contract, "variant"))[name], None
 
 
-def rules(contract: Contract, record: Column) -> list[tuple[str, Column]]:
+def rules(contract: Contract, record: Column | Parts) -> list[tuple[str, Column]]:
     """(label, broken) pairs; ``broken`` is true when the record breaks the rule."""
     contract.check()
     out: list[tuple[str, Column]] = []
     for name, spec in contract.schema["properties"].items():
-        v = value(contract, record, name)
+        v, text = value(contract, record, name)
         present = v.isNotNull()
         t = spec["type"]
         if t == "string":
@@ -117,44 +130,44 @@ def rules(contract: Contract, record: Column) -> list[tuple[str, Column]]:
             type_ok = jv.is_integral(v)
         out.append((f"{name}:type", present & ~type_ok))
         if "minimum" in spec:
-            num = F.try_variant_get(v, "$", "double")
+            num = jv.as_double(v, text)
             out.append((f"{name}:minimum", present & type_ok & (num < F.lit(float(spec["minimum"])))))
         if spec.get("format") == "date":
-            s = jv.as_string(v)
+            s = jv.as_string(v, text)
             out.append((f"{name}:format", present & jv.is_string(v) & ~jv.is_real_date_text(s)))
         if "pattern" in spec:
-            s = jv.as_string(v)
+            s = jv.as_string(v, text)
             out.append((f"{name}:pattern", present & jv.is_string(v) & ~s.rlike(_java_pattern(spec["pattern"]))))
     return out
 
 
-def violations(contract: Contract, record: Column) -> Column:
+def violations(contract: Contract, record: Column | Parts) -> Column:
     """Sorted labels of the rules the record breaks; empty when it is valid."""
     by_label = sorted(rules(contract, record), key=lambda rule: rule[0])
     labels = [F.when(broken, F.lit(label)) for label, broken in by_label]
     return F.array_except(F.array(*labels), F.array(F.lit(None).cast("string")))
 
 
-def is_valid(contract: Contract, record: Column) -> Column:
+def is_valid(contract: Contract, record: Column | Parts) -> Column:
     """True when the record breaks no rule."""
     broken = [b for _, b in rules(contract, record)]
     return ~F.greatest(*[F.coalesce(b, F.lit(False)) for b in broken]) if len(broken) > 1 else ~broken[0]
 
 
-def typed_value(contract: Contract, record: Column, name: str) -> Column:
+def typed_value(contract: Contract, record: Column | Parts, name: str) -> Column:
     """A property's value in its Spark type; NULL when missing or of another JSON type."""
     spec = contract.schema["properties"][name]
-    v = value(contract, record, name)
+    v, text = value(contract, record, name)
     if spec.get("format") == "date":
-        return jv.as_date(v)
+        return jv.as_date(v, text)
     if spec["type"] == "string":
-        return jv.as_string(v)
+        return jv.as_string(v, text)
     if spec["type"] == "number":
-        return jv.as_double(v)
-    return jv.as_long(v)
+        return jv.as_double(v, text)
+    return jv.as_long(v, text)
 
 
-def typed_columns(contract: Contract, record: Column) -> list[Column]:
+def typed_columns(contract: Contract, record: Column | Parts) -> list[Column]:
     """All properties as typed columns, in contract order."""
     return [typed_value(contract, record, p).alias(p) for p in contract.properties]
 

@@ -64,6 +64,34 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parts.select(*lines.columns, part("").alias(MSG), "is_object", "msg_type", "stream", REC)
 
 
+def typed_lines(lines: DataFrame, contract: ct.Contract, keep: tuple[str, ...] = (), check: bool = True) -> DataFrame:
+    """Columns ``keep`` of each line and what it says as a record of the contract's stream.
+
+    Adds ``is_object``, ``is_record`` (whether it is such a record), the typed
+    properties and, with ``check``, the sorted ``violations``.  The line is parsed once
+    for its JSON types and once for its texts.  Values and checks are made in two steps:
+    Spark compiles each step to one method, and Java leaves long methods uncompiled.
+    """
+    parts = "struct<type: {0}, stream: {0}, record: {1}>"
+    texts = F.from_json("line", parts.format("string", ct.struct_of(contract, "string")))
+    types = F.try_variant_get("_sealed", "$[0]", parts.format("variant", ct.struct_of(contract, "variant")))
+    parsed = lines.select(*dict.fromkeys([*keep, "line"]), jv.sealed("line").alias("_sealed"), texts.alias("_texts"))
+    held = parsed.select(*keep, "_texts", F.when(jv.is_whole("_sealed", "line"), types).alias("_types"))
+    type_, text = F.col("_types"), F.col("_texts")
+    is_record = (
+        (jv.as_string(type_["type"], text["type"]) == F.lit("RECORD"))
+        & (jv.as_string(type_["stream"], text["stream"]) == F.lit(contract.stream))
+        & type_["record"].isNotNull()
+    )
+    record = ct.Parts(type_["record"], text["record"])
+    columns = {"is_object": type_.isNotNull(), "is_record": F.coalesce(is_record, F.lit(False))}
+    columns |= {p: ct.typed_value(contract, record, p) for p in contract.properties}
+    rows = settled(held, **columns)
+    if check:
+        rows = settled(rows, violations=ct.violations(contract, record))
+    return rows.drop("_texts", "_types")
+
+
 def is_record_of(stream: str):
     """True for RECORD messages of ``stream`` whose ``record`` is an object."""
     return (F.col("msg_type") == F.lit("RECORD")) & (F.col("stream") == F.lit(stream)) & F.col(REC).isNotNull()
@@ -80,8 +108,7 @@ def typed_records(
     keep: tuple[str, ...] = ("file_name", "line_no"),
 ) -> DataFrame:
     """One typed row per RECORD line of the contract's stream, repeats kept."""
-    recs = records(lines, contract.stream)
-    return recs.select(*keep, *ct.typed_columns(contract, F.col(REC)))
+    return typed_lines(lines, contract, keep, check=False).where("is_record").select(*keep, *contract.properties)
 
 
 def extra_keys(contract: ct.Contract):

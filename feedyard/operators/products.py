@@ -40,29 +40,18 @@ def typed(record: Column | None = None) -> list[Column]:
     return ct.typed_columns(CONTRACT, F.col(msg.REC) if record is None else record)
 
 
-def _typed_and_checked(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """Columns ``keep`` of parsed lines, the typed values and the sorted ``violations``.
-
-    Rules and typed values read the same parts of a record, so one projection makes
-    both, and later filters on values do not make them again.
-    """
-    values = dict(zip(CONTRACT.properties, typed()))
-    rows = msg.settled(parsed.select(*keep, msg.REC), **values, violations=ct.violations(CONTRACT, F.col(msg.REC)))
-    return rows.drop(msg.REC)
-
-
 def valid_typed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of the valid product records, repeats kept."""
-    checked = _typed_and_checked(msg.records(lines, CONTRACT.stream), keep)
-    return checked.where(is_valid_col()).drop("violations")
+    checked = msg.typed_lines(lines, CONTRACT, keep)
+    return checked.where(F.col("is_record") & is_valid_col()).select(*keep, *CONTRACT.properties)
 
 
 def contract_record_json() -> Column:
-    """A typed row as the canonical JSON of its record: contract keys that hold a non-null value.
+    """A typed row as the JSON of its record: contract keys that hold a non-null value, sorted.
 
     NULL fields are omitted, as ``to_json`` omits them.
     """
-    return F.to_json(F.struct(*CONTRACT.properties))
+    return F.to_json(F.struct(*sorted(CONTRACT.properties)))
 
 
 def record_json(record: Column) -> Column:
@@ -72,9 +61,8 @@ def record_json(record: Column) -> Column:
 
 def classify(lines: DataFrame) -> DataFrame:
     """Each line's outcome (valid, invalid, unparsable or NULL for other messages), typed values and raw text."""
-    parsed = msg.parse_lines(lines).withColumn("_product", msg.is_record_of("products"))
-    parsed = _typed_and_checked(parsed, ("file_name", "line_no", "line", "is_object", "_product"))
-    product = F.col("_product")
+    parsed = msg.typed_lines(lines, CONTRACT, ("file_name", "line_no", "line"))
+    product = F.col("is_record")
     valid = product & is_valid_col()
     outcome = (
         F.when(~F.col("is_object"), F.lit("unparsable"))

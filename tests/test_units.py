@@ -361,3 +361,18 @@ def test_equal_numbers_give_equal_text(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [r.j for r in df.select("i", jv.canonical_json(jv.parse(F.col("t"))).alias("j")).orderBy("i").collect()]
     assert len(set(got[:4])) == 1 and got[4] == got[5] and got[6] == got[7]
+
+
+def test_values_made_from_text_are_those_of_the_variant(spark):
+    numbers = ["35", "35.0", "3.5", "-0.0", "-0", "1e2", "1e400", "9223372036854775807", "9223372036854775808", "0.1234567890123456789",
+               '"35"', '"6,30"', "null", "true", "[1]", '{"a": 1}']
+    texts = ['"2024-02-29"', '"2023-02-29"', r'"ü\n\"x\""', '""', "5", "null", "{}", '["2024-01-01"]']
+    records = [f'{{"price": {n}, "quantity": {n}, "brand": {n}}}' for n in numbers] + [f'{{"date": {t}, "brand": {t}}}' for t in texts]
+    lines = [f'{{"type": "RECORD", "stream": "products", "record": {r}}}' for r in [*records, '{"price": 1e400, "model": "M", "store_name": "S"}', "{}", "5", "null", "[]"]]
+    lines += [lines[0] + " {}", lines[0][:-1], '{"type": 5, "stream": "products", "record": {}}', "[]", "5", ""]
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no int, line string")
+    cast = msg.records(df).select("file_name", "line_no", *ct.typed_columns(ct.PRODUCTS, F.col(msg.REC)), ct.violations(ct.PRODUCTS, F.col(msg.REC)))
+    made = msg.typed_lines(df, ct.PRODUCTS, ("file_name", "line_no")).where("is_record").drop("is_object", "is_record")
+    assert [str(r) for r in sorted(map(tuple, made.collect()), key=lambda r: r[1])] == [
+        str(r) for r in sorted(map(tuple, cast.collect()), key=lambda r: r[1])
+    ]
