@@ -279,7 +279,7 @@ def products_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_valid_records(lines: DataFrame) -> DataFrame:
-    """Distinct valid product records as canonical JSON of their non-null contract keys.
+    """Distinct valid product records as JSON of their non-null contract keys.
 
     Typed rows are compared, so numbers compare by value (35 and 35.0 are one record).
     """
@@ -290,8 +290,8 @@ def republish_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write distinct valid records as a clean products message stream and read its records back."""
     out = session.run_dir(spark, "republish_clean_stream")
     message_io.write_stream(distinct_valid_records(_feed(spark, data_dir)), ct.PRODUCTS, out)
-    written = msg.records(spark.read.text(out).withColumnRenamed("value", "line"), "products")
-    return written.select(jv.canonical_json(F.col(msg.REC)).alias("record"))
+    written = message_io.read_record_texts(spark, out)
+    return written.select(jv.plain_numbers(F.col("record")).alias("record"))
 
 
 def publish_by_date(records: DataFrame, path: str, dates: list | None = None) -> None:
@@ -321,7 +321,7 @@ TYPED_LINES = f"file_name string, line_no int, {ct.PRODUCTS.ddl()}"
 
 def typed_product_lines(lines: DataFrame) -> DataFrame:
     """One typed row per product RECORD line, with its file and line number."""
-    return msg.records(lines, "products").select("file_name", "line_no", *prod.typed())
+    return msg.typed_records(lines)
 
 
 def daily_product_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

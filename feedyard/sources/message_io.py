@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.operators import contract as ct
@@ -43,6 +43,15 @@ def write_stream(records: DataFrame, contract: ct.Contract, path: str, record_co
     lines.write.mode("errorifexists").options(**LINE_OPTIONS).csv(path)
 
 
+def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The record of each RECORD message that ``write_stream`` wrote to ``path``, as the JSON text it was given.
+
+    These lines are known to be whole messages of one stream, so nothing in a record is looked at.
+    """
+    message = F.from_json("value", "type string, record string")
+    return spark.read.text(path).select(F.inline(F.array(message))).where("type = 'RECORD'").select("record")
+
+
 def land_stream_as_csv(lines: DataFrame, contract: ct.Contract, path: str) -> None:
     """Land the RECORD messages of a stream as CSV with the contract's properties as text columns."""
     recs = msg.records(lines, contract.stream)

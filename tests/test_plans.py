@@ -53,6 +53,10 @@ def test_typed_values_are_not_cast_from_variants_one_by_one(spark, sf01):
     assert "$, StringType" not in plan_of(feed.product_records_dedup(spark, sf01))
 
 
+def test_written_records_are_not_taken_apart_again(spark, sf001):
+    assert "parseJson(" not in plan_of(feed.republish_clean_stream(spark, sf001))
+
+
 def test_latest_version_is_an_aggregate_not_a_window(spark, sf01):
     p = plan_of(purchases.daily_purchase_report(spark, sf01))
     assert "Window" not in p
