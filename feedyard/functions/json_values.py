@@ -19,6 +19,8 @@ together), pass it as ``text``, and the value is made from that.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,9 +55,26 @@ def field(v: Column | str, key: str) -> Column:
     return F.variant_get(v, f"$.{key}", "variant")
 
 
-def json_type(v: Column | str) -> Column:
+class Known(NamedTuple):
+    """A JSON value whose type name is at hand; its Variant may be NULL if name and text say all about it."""
+
+    variant: Column
+    kind: Column
+
+
+def json_type(v: Column | str | Known) -> Column:
     """Type name of a Variant value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID, OBJECT<..>, ..."""
-    return F.schema_of_variant(v)
+    return v.kind if isinstance(v, Known) else F.schema_of_variant(v)
+
+
+def is_present(v: Column | Known) -> Column:
+    """True unless the value is missing; an explicit JSON null is there."""
+    return (v.kind if isinstance(v, Known) else v).isNotNull()
+
+
+def _read(v: Column | str | Known, spark_type: str) -> Column:
+    """The value cast to a plain type; NULL if it is no such value."""
+    return F.try_variant_get(v.variant if isinstance(v, Known) else v, "$", spark_type)
 
 
 def is_object(v: Column | str) -> Column:
@@ -68,22 +87,22 @@ def is_array(v: Column | str) -> Column:
     return F.try_variant_get(v, "$", "array<variant>").isNotNull()
 
 
-def is_string(v: Column | str) -> Column:
+def is_string(v: Column | str | Known) -> Column:
     """True when the value is a JSON string."""
     return json_type(v) == F.lit("STRING")
 
 
-def is_number(v: Column | str) -> Column:
+def is_number(v: Column | str | Known) -> Column:
     """True when the value is a JSON number (integer, decimal or floating)."""
     t = json_type(v)
     return t.isin(*INTEGER_TYPES, *FLOAT_TYPES) | t.startswith("DECIMAL")
 
 
-def is_integral(v: Column | str) -> Column:
+def is_integral(v: Column | str | Known) -> Column:
     """A JSON number whose value is whole (35 and 35.0 are, 3.5 is not)."""
     t = json_type(v)
-    dec = F.try_variant_get(v, "$", "decimal(38,18)")
-    dbl = F.try_variant_get(v, "$", "double")
+    dec = _read(v, "decimal(38,18)")
+    dbl = _read(v, "double")
     # Spark works out both sides of an "or" for each row, but a case only when it gets there.
     return (
         F.when(t.isin(*INTEGER_TYPES), True)
@@ -94,14 +113,14 @@ def is_integral(v: Column | str) -> Column:
     )
 
 
-def as_string(v: Column | str, text: Column | None = None) -> Column:
+def as_string(v: Column | str | Known, text: Column | None = None) -> Column:
     """The JSON string value unchanged; NULL for any other type."""
-    return F.when(is_string(v), F.try_variant_get(v, "$", "string") if text is None else text)
+    return F.when(is_string(v), _read(v, "string") if text is None else text)
 
 
-def as_double(v: Column | str, text: Column | None = None) -> Column:
+def as_double(v: Column | str | Known, text: Column | None = None) -> Column:
     """A JSON number as double; NULL for text such as "6,30" or any other type."""
-    number = F.try_variant_get(v, "$", "double")
+    number = _read(v, "double")
     if text is not None:
         # Adding 0 makes the text -0.0 the number 0.0, as in a Variant.  Numbers beyond a double have no such text.
         number = F.coalesce(text.try_cast("double") + F.lit(0.0), number)
@@ -111,15 +130,15 @@ def as_double(v: Column | str, text: Column | None = None) -> Column:
 TWO_TO_63 = 9.223372036854775808e18
 
 
-def as_long(v: Column | str, text: Column | None = None) -> Column:
+def as_long(v: Column | str | Known, text: Column | None = None) -> Column:
     """An integral JSON number that fits 64 bits, as bigint; else NULL.
 
     Floating values are range-checked first: casting 2^63 to bigint would
     saturate to the largest long instead of failing.
     """
-    dbl = F.try_variant_get(v, "$", "double")
+    dbl = _read(v, "double")
     fits = ~json_type(v).isin(*FLOAT_TYPES) | ((dbl >= F.lit(-TWO_TO_63)) & (dbl < F.lit(TWO_TO_63)))
-    value = F.when(is_integral(v) & fits, F.try_variant_get(v, "$", "bigint"))
+    value = F.when(is_integral(v) & fits, _read(v, "bigint"))
     return value if text is None else F.when(json_type(v).isin(*INTEGER_TYPES), text.try_cast("bigint")).otherwise(value)
 
 
@@ -145,7 +164,7 @@ def is_real_date_text(s: Column) -> Column:
     return real_date(s).isNotNull()
 
 
-def as_date(v: Column | str, text: Column | None = None) -> Column:
+def as_date(v: Column | str | Known, text: Column | None = None) -> Column:
     """A JSON string naming a real YYYY-MM-DD date, as date; else NULL."""
     return real_date(as_string(v, text))
 

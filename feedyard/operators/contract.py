@@ -42,6 +42,8 @@ SHOPS_SCHEMA = {
 
 SUPPORTED_KEYWORDS = {"type", "minimum", "format", "pattern"}
 SPARK_TYPES = {"string": "string", "number": "double", "integer": "bigint"}
+# What a Variant would call a value of such a type.
+USUAL_KINDS = {"string": "STRING", "number": "DOUBLE", "integer": "BIGINT"}
 
 
 class UnsupportedContract(ValueError):
@@ -97,9 +99,10 @@ def _java_pattern(pattern: str) -> str:
 
 @dataclass(frozen=True)
 class Parts:
-    """A record's declared properties, already taken from it: as Variants and as text."""
+    """A record's declared properties, already taken from it: as Variants, as text and by the name of their JSON type."""
     variants: Column
     texts: Column
+    kinds: Column
 
 
 def struct_of(contract: Contract, kind: str) -> str:
@@ -107,10 +110,10 @@ def struct_of(contract: Contract, kind: str) -> str:
     return f"struct<{', '.join(f'`{p}`: {kind}' for p in contract.properties)}>"
 
 
-def value(contract: Contract, record: Column | Parts, name: str) -> tuple[Column, Column | None]:
+def value(contract: Contract, record: Column | Parts, name: str) -> tuple[Column | jv.Known, Column | None]:
     """The Variant of a declared property and its text, if at hand; all are taken from the record in one pass."""
     if isinstance(record, Parts):
-        return record.variants[name], record.texts[name]
+        return jv.Known(record.variants[name], record.kinds[name]), record.texts[name]
     return F.try_variant_get(record, "$", struct_of(contract, "variant"))[name], None
 
 
@@ -120,7 +123,7 @@ def rules(contract: Contract, record: Column | Parts) -> list[tuple[str, Column]
     out: list[tuple[str, Column]] = []
     for name, spec in contract.schema["properties"].items():
         v, text = value(contract, record, name)
-        present = v.isNotNull()
+        present = jv.is_present(v)
         t = spec["type"]
         if t == "string":
             type_ok = jv.is_string(v)

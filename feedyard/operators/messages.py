@@ -10,7 +10,10 @@ per-row projection: no shuffle, and the scan reads only the columns a job uses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedyard.functions import json_values as jv
@@ -64,32 +67,84 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parts.select(*lines.columns, part("").alias(MSG), "is_object", "msg_type", "stream", REC)
 
 
+# Text, between line breaks, that a JSON value other than a string can have.
+_OTHER_VALUE = r"\n(?:-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\n|true\n|false\n|[\[\x7B])"
+
+
+def _count(char: str) -> Column:
+    """How often a character of one byte stands in ``line``."""
+    return F.octet_length("line") - F.octet_length(F.replace("line", F.lit(char)))
+
+
+def is_usual_record(text: Column, contract: ct.Contract) -> Column:
+    """Whether ``line`` is surely a record message with all declared properties, each of its type, and no other key.
+
+    ``text`` holds the line's values as text, which alone does not tell "5" from 5, nor
+    that a key is repeated.  Both would change how many strings a line holds, and with
+    no quote inside a string those can be counted.  False only means that it takes a closer look.
+    """
+    record, time = text["record"], text["time_extracted"]
+    types = {p: spec["type"] for p, spec in contract.schema["properties"].items()}
+    strings = [record[p] for p, t in types.items() if t == "string"]
+    # Keys and string values of the message: type, stream, record, its properties, and mostly a time.
+    expected = 2 * (5 + len(types) + len(strings))
+    values = [part for value in [*strings, F.coalesce(time, F.lit(""))] for part in (F.lit("\n"), value)]
+    numbers = [record[p].try_cast(contract.spark_type(p)) for p, t in types.items() if t != "string"]
+    # All quotes belong to the message, so nothing follows it if it ends right after one; else two objects must end.
+    line_end = F.col("line").endswith("\x7d")
+    ends = F.when(F.col("line").endswith('"\x7d'), True).otherwise(line_end & (_count("\x7d") == 2))
+    tests = [
+        text["type"] == F.lit("RECORD"),
+        text["stream"] == F.lit(contract.stream),
+        _count('"') == F.when(time.isNull(), expected).otherwise(expected + 4),
+        ~F.col("line").contains('\\"'),
+        F.col("line").startswith("\x7b") & ends,
+        ~F.concat(*values, F.lit("\n")).rlike(_OTHER_VALUE),
+        *[number.isNotNull() for number in numbers],
+    ]
+    return F.coalesce(reduce(and_, tests), F.lit(False))
+
+
 def typed_lines(lines: DataFrame, contract: ct.Contract, keep: tuple[str, ...] = (), check: bool = True) -> DataFrame:
     """Columns ``keep`` of each line and what it says as a record of the contract's stream.
 
     Adds ``is_object``, ``is_record`` (whether it is such a record), the typed
-    properties and, with ``check``, the sorted ``violations``.  The line is parsed once
-    for its JSON types and once for its texts.  Values and checks are made in two steps:
-    Spark compiles each step to one method, and Java leaves long methods uncompiled.
+    properties and, with ``check``, the sorted ``violations``.  A line is parsed once for
+    its texts and, unless these show that it is a usual record, once more for its JSON
+    types.  Values and checks are made in two steps: Spark compiles each step to one
+    method, and Java leaves long methods uncompiled.
     """
-    parts = "struct<type: {0}, stream: {0}, record: {1}>"
-    texts = F.from_json("line", parts.format("string", ct.struct_of(contract, "string")))
-    types = F.try_variant_get("_sealed", "$[0]", parts.format("variant", ct.struct_of(contract, "variant")))
-    parsed = lines.select(*dict.fromkeys([*keep, "line"]), jv.sealed("line").alias("_sealed"), texts.alias("_texts"))
-    held = parsed.select(*keep, "_texts", F.when(jv.is_whole("_sealed", "line"), types).alias("_types"))
-    type_, text = F.col("_types"), F.col("_texts")
+    parts = "type: {0}, stream: {0}, record: {1}"
+    texts = F.from_json(
+        "line",
+        f"struct<{parts.format('string', ct.struct_of(contract, 'string'))}, time_extracted: string>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    variants = f"struct<{parts.format('variant', ct.struct_of(contract, 'variant'))}>"
+    text, type_, usual = F.col("_texts"), F.col("_types"), F.col("_usual")
+    read = lines.select(*dict.fromkeys([*keep, "line"]), texts.alias("_texts"))
+    told = read.withColumn("_usual", is_usual_record(text, contract))
+    parsed = told.withColumn("_sealed", F.when(~usual, jv.sealed("line")))
+    types = F.when(jv.is_whole("_sealed", "line"), F.try_variant_get("_sealed", "$[0]", variants))
+    held = settled(parsed, _types=types).select(*keep, "_texts", "_usual", "_types")
+    usual_kinds = [F.lit(ct.USUAL_KINDS[spec["type"]]).alias(p) for p, spec in contract.schema["properties"].items()]
+    kinds = [jv.json_type(type_["record"][p]).alias(p) for p in contract.properties]
+    held = settled(held, _kinds=F.when(usual, F.struct(*usual_kinds)).otherwise(F.struct(*kinds)))
     is_record = (
         (jv.as_string(type_["type"], text["type"]) == F.lit("RECORD"))
         & (jv.as_string(type_["stream"], text["stream"]) == F.lit(contract.stream))
         & type_["record"].isNotNull()
     )
-    record = ct.Parts(type_["record"], text["record"])
-    columns = {"is_object": type_.isNotNull(), "is_record": F.coalesce(is_record, F.lit(False))}
+    record = ct.Parts(type_["record"], text["record"], F.col("_kinds"))
+    columns = {
+        "is_object": usual | type_.isNotNull(),
+        "is_record": F.when(usual, True).otherwise(F.coalesce(is_record, F.lit(False))),
+    }
     columns |= {p: ct.typed_value(contract, record, p) for p in contract.properties}
     rows = settled(held, **columns)
     if check:
         rows = settled(rows, violations=ct.violations(contract, record))
-    return rows.drop("_texts", "_types")
+    return rows.drop("_texts", "_usual", "_types", "_kinds")
 
 
 def is_record_of(stream: str):

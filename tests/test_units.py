@@ -376,3 +376,31 @@ def test_values_made_from_text_are_those_of_the_variant(spark):
     assert [str(r) for r in sorted(map(tuple, made.collect()), key=lambda r: r[1])] == [
         str(r) for r in sorted(map(tuple, cast.collect()), key=lambda r: r[1])
     ]
+
+
+def test_usual_records_are_told_from_those_that_only_look_alike(spark):
+    # Messages made up for the test, some of them damaged on purpose.
+    record = ('{"countrycode": "AT", "brand": "Ü", "model": "1month", "price": 8.84, "currency": "EUR", '
+              '"quantity": 36, "date": "2023-07-01", "store_name": "S / 1"}')
+    line = f'{{"type": "RECORD", "stream": "products", "record": {record}, "time_extracted": "2023-07-01T00:06:41Z"}}'
+    untimed = f'{{"type": "RECORD", "stream": "products", "record": {record}}}'
+    usual = [line, untimed, line.replace("Ü", "\\u00dc"), line.replace("36", "0"), line.replace("07-01", "02-30"),
+             line.replace("AT", "at"), line.replace("8.84", "-0.0"), line.replace("8.84", "1e2"), line.replace("Ü", ""), line.replace("Ü", "}")]
+    changes = [
+        ("8.84", '"8.84"'), ("36", '"36"'), ("36", "36.0"), ("36", "true"), ("8.84", "NaN"), ("8.84", "08.84"),
+        ('"Ü"', "5"), ('"Ü"', "null"), ('"Ü"', "[1]"), ('"Ü"', "{}"), ('"Ü"', "true"), ('"Ü"', '"5"'), ("Ü", r"\"x\""),
+        ('"quantity": 36', '"price": 9'), ('"quantity": 36', '"quantity": 36, "quantity": 37'),
+        ('"quantity": 36', '"quantity": 36, "more": 1'), ('"brand": "Ü", ', ""), ('"2023-07-01T00:06:41Z"', "5"),
+        ('"2023-07-01T00:06:41Z"', '5, "record": 6'), ('"type": "RECORD"', '"type": "STATE"'),
+        (record, f"[{record}]"), ('"', "'"), ('"brand"', "brand"),
+    ]
+    others = [line.replace(a, b) for a, b in changes] + [line.replace('"Ü"', "5").replace("8.84", '"8.84"')]
+    others += [s + junk for s in (line, untimed) for junk in ("}", " 5", " {}", ' "}')] + [f"[{line}]", line[:-1], untimed[:-1]]
+    lines = usual + others
+    df = spark.createDataFrame([("f", i, text) for i, text in enumerate(lines)], "file_name string, line_no int, line string")
+    texts = F.from_json("line", f"struct<type: string, stream: string, record: {ct.struct_of(ct.PRODUCTS, 'string')}, time_extracted: string>")
+    told = df.select("line_no", "line", texts.alias("t")).select("line_no", msg.is_usual_record(F.col("t"), ct.PRODUCTS).alias("usual"))
+    assert sorted(r.line_no for r in told.collect() if r.usual) == list(range(len(usual)))
+    cast = msg.records(df).select("line_no", *ct.typed_columns(ct.PRODUCTS, F.col(msg.REC)), ct.violations(ct.PRODUCTS, F.col(msg.REC)))
+    made = msg.typed_lines(df, ct.PRODUCTS, ("line_no",)).where("is_record").drop("is_object", "is_record")
+    assert [str(tuple(r)) for r in made.orderBy("line_no").collect()] == [str(tuple(r)) for r in cast.orderBy("line_no").collect()]
