@@ -137,15 +137,29 @@ def contract_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.contract_conflicts(_feed(spark, data_dir))
 
 
+# Record texts are long and mostly distinct, so this many are compared in one task.
+LINES_PER_TASK = 100_000
+
+
+def repeated_records(records: DataFrame, tasks: int) -> DataFrame:
+    """Texts found at least twice in rows of (record, file_name), with how many copies and files there are.
+
+    Rows are dealt to ``tasks`` before they are counted: a count ahead of that would hold
+    nearly all texts of a task's input.  Copies are first counted per file, so those of a
+    record that is everywhere do not meet in one task.
+    """
+    in_file = records.repartition(tasks, "record", "file_name").groupBy("record", "file_name")
+    counted = in_file.agg(F.count(F.lit(1)).alias("copies")).repartition(tasks, "record").groupBy("record")
+    found = counted.agg(F.sum("copies").alias("copies"), F.count("file_name").alias("files"))
+    return found.where(F.col("copies") >= 2)
+
+
 def duplicate_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record objects delivered at least twice, compared as parsed JSON."""
-    recs = msg.records(_feed(spark, data_dir), "products")
+    lines = _feed(spark, data_dir)
+    recs = msg.records(lines, "products")
     canon = recs.select(prod.record_json(F.col(msg.REC)).alias("record"), "file_name")
-    return (
-        canon.groupBy("record")
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("file_name").alias("files"))
-        .where(F.col("copies") >= 2)
-    )
+    return repeated_records(canon, 1 + lines.count() // LINES_PER_TASK)
 
 
 def preview_product_lines(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

@@ -17,6 +17,7 @@ from feedyard.operators.compare import bag_difference, same_rows
 from feedyard.operators import upsert
 from feedyard.operators.upsert import UpsertTable
 from feedyard.operators.versions import latest
+from feedyard.plans import feed
 from feedyard.sources import message_io, sinks
 from feedyard.sources.rest import HttpShopApi, item_url
 
@@ -404,3 +405,21 @@ def test_usual_records_are_told_from_those_that_only_look_alike(spark):
     cast = msg.records(df).select("line_no", *ct.typed_columns(ct.PRODUCTS, F.col(msg.REC)), ct.violations(ct.PRODUCTS, F.col(msg.REC)))
     made = msg.typed_lines(df, ct.PRODUCTS, ("line_no",)).where("is_record").drop("is_object", "is_record")
     assert [str(tuple(r)) for r in made.orderBy("line_no").collect()] == [str(tuple(r)) for r in cast.orderBy("line_no").collect()]
+
+
+def test_repeated_records_are_dealt_to_tasks_before_they_are_counted(spark):
+    rows = [("a", "f"), ("a", "f"), ("a", "g"), ("b", "f"), ("c", "f"), ("c", "g")]
+    found = feed.repeated_records(spark.createDataFrame(rows, "record string, file_name string"), 7)
+    assert sorted(map(tuple, found.collect())) == [("a", 3, 2), ("c", 2, 2)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("Exchange"):] and plan.count(", 7), REPARTITION_BY_NUM") == 2
+
+
+def test_more_lines_are_compared_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "LINES_PER_TASK", 10)
+    line = '{"type": "RECORD", "stream": "products", "record": {"model": "M"}}'
+    lines = spark.range(95).select(F.lit("f").alias("file_name"), F.lit(line).alias("line"))
+    lines.write.parquet(str(tmp_path / "product_messages.parquet"))
+    found = feed.duplicate_feed_records(spark, str(tmp_path))
+    assert [tuple(r)[1:] for r in found.collect()] == [(95, 1)]
+    assert ", 10), REPARTITION_BY_NUM" in found._jdf.queryExecution().sparkPlan().toString()
