@@ -35,6 +35,8 @@ log = logging.getLogger(__name__)
 
 RUN, ATTEMPT = "run", "attempt"
 COMMITS = "commits"
+# The names of so many files fit into every task, which spares a shuffle of all their lines.
+FEW_FILES = 500_000
 
 
 class Feed(NamedTuple):
@@ -112,7 +114,8 @@ def take(
         n, first = files.agg(F.count("*"), F.min("landed_at")).first()
         if n:
             near = feed.lines.where(F.col("landed_at") >= F.lit(first))
-            batch = near.join(files.select("file_name"), "file_name", "left_semi")
+            names = files.select("file_name")
+            batch = near.join(F.broadcast(names) if n <= FEW_FILES else names, "file_name", "left_semi")
             _store(feed.transform(batch), path, name, run, attempt)
             _store(files, path, f"{name}_files", run, attempt)
             total += n
